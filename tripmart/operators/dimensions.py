@@ -42,8 +42,17 @@ RATE_CODE_NAMES = {
 
 
 def code_table(spark: SparkSession, codes: dict[int, str], key: str, label: str) -> DataFrame:
-    """A two-column ``(key int, label string)`` table from a code map."""
-    return spark.createDataFrame(sorted(codes.items()), f"{key} int, {label} string")
+    """A two-column ``(key int, label string)`` table from a code map.
+
+    Built as a SQL ``VALUES`` relation, so the planner knows its (tiny) size
+    and broadcasts it in joins instead of shuffling the other side.
+    """
+    items = sorted(codes.items())
+    rows = ", ".join(f"(CAST(:k{i} AS INT), CAST(:v{i} AS STRING))" for i in range(len(items)))
+    args = {}
+    for i, (k, v) in enumerate(items):
+        args[f"k{i}"], args[f"v{i}"] = k, v
+    return spark.sql(f"SELECT * FROM VALUES {rows} AS codes({key}, {label})", args=args)
 
 
 def dim_vendor(spark: SparkSession) -> DataFrame:

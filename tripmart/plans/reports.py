@@ -474,3 +474,21 @@ def run_zone_pickup_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 def run_total_amount_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return total_amount_reconciliation(_facts(spark, root)[1])
+
+
+def stratified_trip_sample(facts: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    """Each fact kept independently with probability ``fraction``; ids assigned anew after sampling.
+
+    The draw is a seeded Bernoulli trial per row, so every month (and every
+    repeated fact) is sampled on its own, and the same seed over the same
+    input files gives the same rows.
+    """
+    from tripmart.operators.facts import assign_trip_ids
+    from tripmart.sources.contracts import FACT_COLUMN_NAMES
+
+    kept = facts.sample(withReplacement=False, fraction=fraction, seed=seed)
+    return assign_trip_ids(kept).select(*FACT_COLUMN_NAMES)
+
+
+def run_stratified_trip_sample(spark: SparkSession, root: str) -> DataFrame:
+    return stratified_trip_sample(_facts(spark, root)[1])

@@ -27,3 +27,17 @@ def with_valid_facts(body: str) -> str:
 def report_sql(name: str) -> str:
     """Reference SQL of a fact report in ``plans/``."""
     return with_valid_facts(sql_file(f"plans/{name}.sql"))
+
+
+def with_conformed_raw(body: str) -> str:
+    """``body`` with a ``raw`` relation: every raw row of both layouts, conformed."""
+    raw = sql_file("operators/conformed_raw.sql")
+    return f"WITH raw AS (\n{raw}\n)\nSELECT * FROM (\n{body}\n) AS result"
+
+
+def with_star_keys(body: str) -> str:
+    """``body`` with ``facts`` and ``star_keys`` (fact keys per role with matching dimension rows)."""
+    keys = sql_file("plans/star_keys.sql")
+    facts = sql_file("operators/valid_facts.sql")
+    return (f"WITH facts AS (\n{facts}\n), star_keys AS (\n{keys}\n)\n"
+            f"SELECT * FROM (\n{body}\n) AS result")

@@ -74,3 +74,9 @@ def assert_same_rows(df, sql: str, folder: str, drop: tuple[str, ...] = (), rel:
         ok = all(close(x, y, rel=rel) for x, y in zip(a, b))
         assert ok, f"rows differ:\n spark  {a}\n duckdb {b}"
     return len(s)
+
+
+def normalized_rows(df, drop: tuple[str, ...] = ()) -> list[tuple]:
+    """Rows of ``df`` with NaN, decimals and zones normalised, sorted, for multiset comparison."""
+    cols = [c for c in df.columns if c not in drop]
+    return sorted((tuple(_norm(v) for v in r) for r in df.select(*cols).collect()), key=_key)

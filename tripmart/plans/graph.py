@@ -41,46 +41,53 @@ def _cut(df: DataFrame) -> DataFrame:
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING, tol: float = TOLERANCE,
-             max_iter: int = 1000, check_every: int = 5) -> DataFrame:
+             max_iter: int = 1000, steps_per_checkpoint: int = 10) -> DataFrame:
     """PageRank with dangling mass spread evenly; iterates until no score moves more than ``tol``.
 
     Dangling nodes (no outgoing trips) send their rank to one spread node,
-    which passes ``1/N`` of it to every node in the same step; both hops are
-    equi-joins, so no pairs of nodes are ever formed.  Convergence is
-    checked every ``check_every`` steps; steps taken after the scores settle
-    move them by less than ``tol``.
+    which passes ``1/N`` of what it holds to every node on the next step; the
+    fixed point is the usual PageRank with dangling mass spread evenly, and
+    no pairs of nodes are ever formed.  Every node also keeps a zero-weight
+    edge to itself that carries its previous score through the same
+    aggregate, so each step reads the score table once: steps chain in one
+    plan between checkpoints, and convergence is read off the checkpointed
+    table (the last step's move).
     """
     n = nodes.count()
     out = edges.groupBy("src").agg(F.sum("w").alias("out"))
-    real = edges.join(out, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p"))
+    real = edges.join(out, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p"),
+                                         F.lit(0.0).alias("keep"))
     dangling = nodes.join(out.select(F.col("src").alias("id")), "id", "left_anti")
-    to_spread = dangling.select(F.col("id").alias("src"), F.lit(SPREAD_NODE).alias("dst"), F.lit(1.0).alias("p"))
-    from_spread = nodes.select(F.lit(SPREAD_NODE).alias("src"), F.col("id").alias("dst"), F.lit(1.0 / n).alias("p"))
-    links = _cut(real.unionByName(to_spread).unionByName(from_spread))
-    ranks = _cut(nodes.select("id", F.lit(1.0 / n).alias("r")))
+    to_spread = dangling.select(F.col("id").alias("src"), F.lit(SPREAD_NODE).alias("dst"), F.lit(1.0).alias("p"),
+                                F.lit(0.0).alias("keep"))
+    from_spread = nodes.select(F.lit(SPREAD_NODE).alias("src"), F.col("id").alias("dst"), F.lit(1.0 / n).alias("p"),
+                               F.lit(0.0).alias("keep"))
+    ids = nodes.select("id").unionByName(nodes.sparkSession.range(1).select(F.lit(SPREAD_NODE).cast(nodes.schema["id"].dataType).alias("id")))
+    memory = ids.select(F.col("id").alias("src"), F.col("id").alias("dst"), F.lit(0.0).alias("p"), F.lit(1.0).alias("keep"))
+    links = _cut(real.unionByName(to_spread).unionByName(from_spread).unionByName(memory))
+    start = dangling.count() / n
+    ranks = _cut(ids.select("id", F.when(F.col("id") == SPREAD_NODE, F.lit(start)).otherwise(F.lit(1.0 / n)).alias("r"),
+                            F.lit(None).cast("double").alias("prev")))
     base = (1.0 - damping) / n
-    for step in range(1, max_iter + 1):
-        # Mass held by the spread node in this step: all dangling nodes' rank.
-        spread = (links.where(F.col("dst") == SPREAD_NODE).join(ranks, F.col("src") == F.col("id"))
-                  .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("r") * F.col("p")).alias("r")))
-        current = ranks.unionByName(spread)
-        incoming = (links.where(F.col("dst") != SPREAD_NODE)
-                    .join(current.withColumnRenamed("id", "src"), "src")
-                    .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("r") * F.col("p")).alias("c")))
-        updated = _cut(nodes.join(incoming, "id", "left").select(
-            "id", (F.lit(base) + F.lit(damping) * F.coalesce(F.col("c"), F.lit(0.0))).alias("r")))
-        previous, ranks = ranks, updated
-        if step % check_every == 0:
-            moved = (updated.join(previous.withColumnRenamed("r", "old"), "id")
-                     .agg(F.max(F.abs(F.col("r") - F.col("old")))).first()[0])
-            if moved is None or moved <= tol:
-                break
-    return ranks
+    steps = 0
+    while steps < max_iter:
+        for _ in range(min(steps_per_checkpoint, max_iter - steps)):
+            sums = (links.join(ranks.select(F.col("id").alias("src"), "r"), "src")
+                    .groupBy(F.col("dst").alias("id"))
+                    .agg(F.sum(F.col("r") * F.col("p")).alias("s"), F.sum(F.col("r") * F.col("keep")).alias("prev")))
+            ranks = sums.select("id", F.when(F.col("id") == SPREAD_NODE, F.col("s"))
+                                .otherwise(F.lit(base) + F.lit(damping) * F.col("s")).alias("r"), "prev")
+            steps += 1
+        ranks = _cut(ranks)
+        moved = ranks.where(F.col("id") != SPREAD_NODE).agg(F.max(F.abs(F.col("r") - F.col("prev")))).first()[0]
+        if moved is None or moved <= tol:
+            break
+    return ranks.where(F.col("id") != SPREAD_NODE).select("id", "r")
 
 
 def zone_flow_rank(facts: DataFrame) -> DataFrame:
     """Zones scored by trip-weighted PageRank, with their rank (1 = highest)."""
-    ranks = pagerank(flow_nodes(facts), flow_edges(facts))
+    ranks = pagerank(_cut(flow_nodes(facts)), _cut(flow_edges(facts)))
     w = Window.partitionBy().orderBy(F.col("r").desc())
     return ranks.select(F.col("id").cast("int").alias("location_id"), F.col("r").alias("score"),
                         F.rank().over(w).cast("int").alias("score_rank"))
@@ -111,7 +118,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100
 
 def zone_connected_components(facts: DataFrame) -> DataFrame:
     """Zones grouped into sets connected by trips in either direction."""
-    comps = connected_components(flow_nodes(facts), flow_edges(facts))
+    comps = connected_components(_cut(flow_nodes(facts)), _cut(flow_edges(facts)))
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return comps.join(sizes, "component").select(
         F.col("id").cast("int").alias("location_id"), F.col("component").cast("int").alias("component_id"),

@@ -50,7 +50,7 @@ def bronze_rows(spark, wh):
 
 def test_backfill_counts_clears_stray_months_and_keeps_others(spark, warehouse):
     ingest_window(spark, layouts(spark), warehouse, "2023-12", "2023-12", load_time=T1)
-    report = ingest_window(spark, layouts(spark), warehouse, "2024-01", "2024-03", load_time=T2)
+    report = ingest_window(spark, layouts(spark), warehouse, "2024-01", "2024-03", load_time=T2, files_per_month=4)
     got = {r.ingestion_month: (r.raw_rows, r.bronze_rows, r.outcome) for r in report.collect()}
     assert got == {"2024-01": (3, 2, "loaded"), "2024-02": (2, 2, "loaded"), "2024-03": (2, 0, "cleared")}
     bronze = bronze_rows(spark, warehouse)

@@ -62,12 +62,13 @@ def counts_frame(spark: SparkSession, window: list[str], counts: dict[str, tuple
 
 def ingest_window(spark: SparkSession, layouts: list[DataFrame], warehouse: Warehouse, start: str, end: str,
                   mode: str = "replace_months", load_time: _dt.datetime | None = None,
-                  files_per_month: int = 4) -> DataFrame:
+                  files_per_month: int | None = None) -> DataFrame:
     """Ingest every month of ``[start, end]`` into bronze; returns per-month counts.
 
     ``layouts`` are raw DataFrames (one per file layout) whose rows carry
     ``source_file``.  Months are replaced under ``replace_months``; the other
-    tripmart write modes apply to the whole bronze table.
+    tripmart write modes apply to the whole bronze table.  ``files_per_month``
+    caps the files of each month in the ``year=/month=`` file sink.
     """
     window = months.month_window(start, end)
     sinks.check_mode(mode)

@@ -54,21 +54,24 @@ def write_partitions(df: DataFrame, root: str, partition_cols: Sequence[str], mo
 
 
 def write_month_files(bronze: DataFrame, root: str, mode: str = "replace_months",
-                      files_per_month: int = 4, clear_months: Sequence[str] = ()) -> None:
-    """Bronze rows as ``year=YYYY/month=MM`` Parquet files, at most ``files_per_month`` each.
-
-    Rows are hash-bucketed on their own values (deterministic, so a retried
-    task produces the same split) and shuffled on ``(month, bucket)``: every
-    month is written by ``files_per_month`` tasks in parallel, however long the
-    window is.
+                      files_per_month: int | None = None, clear_months: Sequence[str] = ()) -> None:
+    """Bronze rows as ``year=YYYY/month=MM`` Parquet files.
+
+    By default files follow the input splits (no shuffle), which keeps file
+    sizes near the split size however large a month is.  With
+    ``files_per_month`` set, rows are hash-bucketed on their own values
+    (deterministic, so a retried task produces the same split) and shuffled on
+    ``(month, bucket)``, giving at most that many files per month, each
+    month written by that many tasks in parallel.
     """
     ym = (bronze
           .withColumn("year", F.substring("ingestion_month", 1, 4))
           .withColumn("month", F.substring("ingestion_month", 6, 2)))
-    bucket = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in bronze.columns]), F.lit(files_per_month))
-    laid_out = ym.repartition(F.col("ingestion_month"), bucket)
+    if files_per_month:
+        bucket = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in bronze.columns]), F.lit(files_per_month))
+        ym = ym.repartition(F.col("ingestion_month"), bucket)
     clear = [{"year": m[:4], "month": m[5:7]} for m in clear_months]
-    write_partitions(laid_out, root, ["year", "month"], mode, clear)
+    write_partitions(ym, root, ["year", "month"], mode, clear)
 
 
 def write_month_table(bronze: DataFrame, root: str, mode: str = "replace_months",
@@ -89,14 +92,18 @@ CLUSTER_KEYS = ("pickup_location_id", "dropoff_location_id", "vendor_id")
 
 
 def cluster_by_month(facts: DataFrame, keys: Sequence[str] = CLUSTER_KEYS,
-                     month_col: str = "ingestion_month") -> DataFrame:
+                     month_col: str = "ingestion_month", tiebreak: str | None = "trip_id") -> DataFrame:
     """Range-partition on month plus the clustering keys and sort within partitions.
 
     Ranging on the keys as well as the month splits a hot month, or a hot
-    pickup zone, across many tasks; each task's rows come out sorted by
-    month, then the keys (NULLs first).
+    pickup zone, across many tasks.  A hash of the unique ``tiebreak`` column
+    comes last, so even one key combination holding a large share of all rows
+    (or a group of identical trips) is spread over several tasks; each task's
+    rows come out sorted by month, then the keys (NULLs first).
     """
     order = [F.col(month_col).asc_nulls_first()] + [F.col(k).asc_nulls_first() for k in keys]
+    if tiebreak and tiebreak in facts.columns:
+        order.append(F.xxhash64(F.col(tiebreak)).asc())
     return facts.repartitionByRange(*order).sortWithinPartitions(*order)
 
 

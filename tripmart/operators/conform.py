@@ -89,7 +89,7 @@ def filter_event_month(df: DataFrame, month: Column | str | None = None,
         month_col = F.lit(months.check_month(month))
     else:
         month_col = month
-    cond = in_file_month(F.col(pickup), month if isinstance(month, str) else month_col)
+    cond = months.in_month(F.col(pickup), month if isinstance(month, str) else month_col)
     return df.where(cond).withColumn("ingestion_month", month_col)
 
 

@@ -4,7 +4,7 @@ import pytest
 
 from tests.compare import assert_same_rows
 from tripmart.plans import checks, gold, graph, star
-from tripmart.sqltext import sql_file, with_conformed_raw, with_star_keys, with_valid_facts
+from tripmart.sqltext import dq_threshold_breaches_sql, sql_file, with_conformed_raw, with_star_keys, with_valid_facts
 
 CASES = {
     "conform_schema": (checks.run_conform_schema, lambda: with_conformed_raw(sql_file("operators/conform_schema.sql"))),
@@ -18,6 +18,7 @@ CASES = {
                              lambda: with_conformed_raw(sql_file("operators/rejected_trip_report.sql"))),
     "pending_months": (checks.run_pending_months, lambda: with_conformed_raw(sql_file("operators/pending_months.sql"))),
     "column_null_rates": (checks.run_column_null_rates, lambda: sql_file("operators/column_null_rates.sql")),
+    "dq_threshold_breaches": (checks.run_dq_threshold_breaches, dq_threshold_breaches_sql),
     "duplicate_trip_report": (checks.run_duplicate_trip_report, lambda: sql_file("operators/duplicate_trip_report.sql")),
     "zone_lookup_audit": (checks.run_zone_lookup_audit, lambda: sql_file("operators/zone_lookup_audit.sql")),
     "dim_date": (checks.run_dim_date, lambda: sql_file("operators/dim_date.sql")),

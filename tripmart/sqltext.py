@@ -41,3 +41,12 @@ def with_star_keys(body: str) -> str:
     facts = sql_file("operators/valid_facts.sql")
     return (f"WITH facts AS (\n{facts}\n), star_keys AS (\n{keys}\n)\n"
             f"SELECT * FROM (\n{body}\n) AS result")
+
+
+def dq_threshold_breaches_sql() -> str:
+    """Reference SQL of the threshold report over ``facts`` and the column NULL rates."""
+    facts = sql_file("operators/valid_facts.sql")
+    nulls = sql_file("operators/column_null_rates.sql")
+    body = sql_file("operators/dq_threshold_breaches.sql")
+    return (f"WITH facts AS (\n{facts}\n), null_rates AS (\n{nulls}\n)\n"
+            f"SELECT * FROM (\n{body}\n) AS result")

@@ -17,7 +17,7 @@ from tripmart.functions import months
 from tripmart.functions.trip import MONEY_SUM_TYPE
 from tripmart.operators import dimensions
 from tripmart.operators.dates import dim_date, new_dates, repair_dim_date
-from tripmart.operators.facts import fact_trips, project_fact, valid_trip
+from tripmart.operators.facts import assign_trip_ids, project_fact, valid_facts, valid_trip
 from tripmart.sources import contracts, sinks
 from tripmart.sources.tables import scan_month_range
 from tripmart.sources.warehouse import Warehouse
@@ -65,6 +65,11 @@ def extend_dim_date(spark: SparkSession, window_bronze: DataFrame, warehouse: Wa
     sinks.write_table(fresh, warehouse.gold("dim_date"), "append")
 
 
+def finish_facts(clustered: DataFrame) -> DataFrame:
+    """Add trip ids to clustered facts and check the fact contract (run in the writing stage)."""
+    return contracts.enforce_contract(assign_trip_ids(clustered), contracts.FACT_TRIPS)
+
+
 def load_gold_window(spark: SparkSession, bronze: DataFrame, zone_lookup: DataFrame, warehouse: Warehouse,
                      start: str, end: str, mode: str = "replace_months") -> DataFrame:
     """Rebuild gold for ``[start, end]``; returns one report row per window month.
@@ -82,9 +87,9 @@ def load_gold_window(spark: SparkSession, bronze: DataFrame, zone_lookup: DataFr
     replace_dimensions(spark, zone_lookup, warehouse)
     if loaded:
         extend_dim_date(spark, window_bronze, warehouse, mode)
-        facts = contracts.enforce_contract(fact_trips(window_bronze), contracts.FACT_TRIPS)
         emptied = [m for m in loaded if counts[m][1] == 0] if mode == "replace_months" else []
-        sinks.write_clustered(facts, warehouse.gold("fact_trips"), mode, clear_months=emptied)
+        sinks.write_clustered(valid_facts(window_bronze), warehouse.gold("fact_trips"), mode,
+                              clear_months=emptied, finish=finish_facts)
     return report_frame(spark, window, counts)
 
 
@@ -149,7 +154,7 @@ def run_write_clustered_facts(spark: SparkSession, root: str) -> DataFrame:
     from tripmart.session import fresh_location
     from tripmart.sources.tables import TripTables
 
-    facts = contracts.enforce_contract(fact_trips(TripTables(spark, root).bronze()), contracts.FACT_TRIPS)
+    facts = valid_facts(TripTables(spark, root).bronze())
     path = fresh_location(spark, "facts")
-    sinks.write_clustered(facts, path, "replace_months")
+    sinks.write_clustered(facts, path, "replace_months", finish=finish_facts)
     return spark.read.parquet(path).select(*contracts.FACT_COLUMN_NAMES)

@@ -8,7 +8,7 @@ overwritten with an empty frame of the table's schema.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -92,23 +92,32 @@ CLUSTER_KEYS = ("pickup_location_id", "dropoff_location_id", "vendor_id")
 
 
 def cluster_by_month(facts: DataFrame, keys: Sequence[str] = CLUSTER_KEYS,
-                     month_col: str = "ingestion_month", tiebreak: str | None = "trip_id") -> DataFrame:
+                     month_col: str = "ingestion_month") -> DataFrame:
     """Range-partition on month plus the clustering keys and sort within partitions.
 
     Ranging on the keys as well as the month splits a hot month, or a hot
-    pickup zone, across many tasks.  A hash of the unique ``tiebreak`` column
-    comes last, so even one key combination holding a large share of all rows
-    (or a group of identical trips) is spread over several tasks; each task's
-    rows come out sorted by month, then the keys (NULLs first).
+    pickup zone, across many tasks.  A hash of each row's own values comes
+    last, so one key combination holding a large share of all rows is spread
+    over several tasks too; the hash is deterministic, so a retried map task
+    sends every row to the same place.  Each task's rows come out sorted by
+    month, then the keys (NULLs first).
     """
-    order = [F.col(month_col).asc_nulls_first()] + [F.col(k).asc_nulls_first() for k in keys]
-    if tiebreak and tiebreak in facts.columns:
-        order.append(F.xxhash64(F.col(tiebreak)).asc())
+    row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in facts.columns])
+    order = [F.col(month_col).asc_nulls_first()] + [F.col(k).asc_nulls_first() for k in keys] + [row_hash.asc()]
     return facts.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
 def write_clustered(facts: DataFrame, root: str, mode: str = "replace_months",
-                    keys: Sequence[str] = CLUSTER_KEYS, clear_months: Sequence[str] = ()) -> None:
-    """Store facts partitioned by month, each file sorted by the clustering keys."""
+                    keys: Sequence[str] = CLUSTER_KEYS, clear_months: Sequence[str] = (),
+                    finish: Callable[[DataFrame], DataFrame] | None = None) -> None:
+    """Store facts partitioned by month, each file sorted by the clustering keys.
+
+    ``finish`` runs after the shuffle, inside the writing stage: surrogate ids
+    drawn there never decide where a row goes, so a retried task cannot move
+    or repeat rows.
+    """
+    clustered = cluster_by_month(facts, keys)
+    if finish is not None:
+        clustered = finish(clustered)
     clear = [{"ingestion_month": m} for m in clear_months]
-    write_partitions(cluster_by_month(facts, keys), root, ["ingestion_month"], mode, clear)
+    write_partitions(clustered, root, ["ingestion_month"], mode, clear)

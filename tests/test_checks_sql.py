@@ -16,6 +16,8 @@ CASES = {
                             lambda: with_conformed_raw(sql_file("operators/late_arrival_report.sql"))),
     "rejected_trip_report": (checks.run_rejected_trip_report,
                              lambda: with_conformed_raw(sql_file("operators/rejected_trip_report.sql"))),
+    "monthly_load_audit": (checks.run_monthly_load_audit,
+                           lambda: with_conformed_raw(sql_file("operators/monthly_load_audit.sql"))),
     "pending_months": (checks.run_pending_months, lambda: with_conformed_raw(sql_file("operators/pending_months.sql"))),
     "column_null_rates": (checks.run_column_null_rates, lambda: sql_file("operators/column_null_rates.sql")),
     "dq_threshold_breaches": (checks.run_dq_threshold_breaches, dq_threshold_breaches_sql),

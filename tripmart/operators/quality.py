@@ -76,6 +76,24 @@ def rejected_trip_report(conformed: DataFrame) -> DataFrame:
             .where(F.col("reason").isNotNull()))
 
 
+def monthly_load_audit(conformed: DataFrame) -> DataFrame:
+    """Per raw file month: rows in, facts out, and every other row under its first rejection reason.
+
+    ``balanced`` says the file's rows are all accounted for exactly once
+    (facts plus rejected rows equal rows in).  One aggregation pass.
+    """
+    file_month = months.file_month(F.col("source_file"))
+    reason = rejection_reason(file_month)
+    rows = conformed.select(file_month.alias("file_month"), reason.alias("reason"))
+    counts = [F.count_if(F.col("reason") == r).alias(r) for r in REJECT_REASONS]
+    agg = rows.groupBy("file_month").agg(F.count(F.lit(1)).alias("raw_rows"),
+                                         F.count_if(F.col("reason").isNull()).alias("fact_rows"), *counts)
+    rejected = sum((F.col(r) for r in REJECT_REASONS[1:]), F.col(REJECT_REASONS[0]))
+    bronze = F.col("raw_rows") - F.col("no_pickup") - F.col("out_of_month")
+    return agg.select("file_month", "raw_rows", bronze.alias("bronze_rows"), "fact_rows", *REJECT_REASONS,
+                      (F.col("raw_rows") == F.col("fact_rows") + rejected).alias("balanced"))
+
+
 def pending_months(conformed: DataFrame, bronze: DataFrame) -> DataFrame:
     """Months whose raw files differ from what bronze holds: new, changed, same, empty or bronze only."""
     files = (conformed.withColumn("month", months.file_month(F.col("source_file")))

@@ -53,6 +53,10 @@ def run_rejected_trip_report(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(warehouse.quarantine)
 
 
+def run_monthly_load_audit(spark: SparkSession, root: str) -> DataFrame:
+    return quality.monthly_load_audit(conform_layouts(TripTables(spark, root).raw_layouts()))
+
+
 def run_pending_months(spark: SparkSession, root: str) -> DataFrame:
     tables = TripTables(spark, root)
     return quality.pending_months(conform_layouts(tables.raw_layouts()), tables.bronze())

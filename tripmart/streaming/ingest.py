@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tripmart.functions.trip import MONEY_SUM_TYPE
 from tripmart.operators.conform import conform_schema, filter_event_month
 from tripmart.operators.facts import fact_trips
 from tripmart.session import use_utc
@@ -99,6 +98,3 @@ def latest_window_counts(spark: SparkSession, out_path: str) -> DataFrame:
             .select("window_start", "PULocationID", F.col("v.pickups").alias("pickups"),
                     F.col("v.revenue").cast("double").alias("revenue")))
 
-
-__all__ = ["MONEY_SUM_TYPE", "bronze_rows", "fact_rows", "hourly_zone_counts", "latest_window_counts",
-           "read_arriving_files", "start_bronze_ingest", "start_fact_load", "start_hourly_zone_counts"]

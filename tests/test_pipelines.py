@@ -171,3 +171,12 @@ def test_write_modes_on_partitions(spark):
     assert [tuple(r) for r in spark.read.parquet(root + "/t").collect()] == [(3, "2024-02")]
     with pytest.raises(ValueError):
         sinks.write_month_table(df, root + "/t", mode="upsert")
+
+
+def test_gold_window_without_bronze_rows_writes_nothing(spark, warehouse):
+    bronze = loaded_bronze(spark, warehouse)
+    report = load_gold_window(spark, bronze, zones(spark), warehouse, "2024-03", "2024-04").collect()
+    assert [(r.ingestion_month, r.skipped, r.total_amount) for r in report] == [("2024-03", True, None),
+                                                                               ("2024-04", True, None)]
+    assert warehouse.read_gold(spark, "dim_vendor") is None
+    assert stored_facts(spark, warehouse).count() == 0

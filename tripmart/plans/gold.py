@@ -77,15 +77,16 @@ def load_gold_window(spark: SparkSession, bronze: DataFrame, zone_lookup: DataFr
     ``replace_months`` replaces the window's months and keeps the rest;
     ``overwrite`` makes the fact table exactly the window (applied once, not
     month by month); ``append`` adds rows, so a rerun duplicates them.  A
-    month without bronze rows is skipped and left as it was.
+    month without bronze rows is skipped and left as it was; a window without
+    any bronze rows writes nothing at all.
     """
     window = months.month_window(start, end)
     sinks.check_mode(mode)
     window_bronze = scan_month_range(bronze, start, end)
     counts = month_counts(window_bronze)
     loaded = [m for m in window if counts.get(m, (0, 0, None))[0] > 0]
-    replace_dimensions(spark, zone_lookup, warehouse)
     if loaded:
+        replace_dimensions(spark, zone_lookup, warehouse)
         extend_dim_date(spark, window_bronze, warehouse, mode)
         emptied = [m for m in loaded if counts[m][1] == 0] if mode == "replace_months" else []
         sinks.write_clustered(valid_facts(window_bronze), warehouse.gold("fact_trips"), mode,
@@ -100,8 +101,12 @@ def load_gold_month(spark: SparkSession, bronze: DataFrame, zone_lookup: DataFra
 
 
 def stored_facts(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
-    """The stored fact table in fact column order."""
-    return spark.read.parquet(warehouse.gold("fact_trips")).select(*contracts.FACT_COLUMN_NAMES)
+    """The stored fact table in fact column order (no rows when nothing is stored yet)."""
+    stored = warehouse.read_gold(spark, "fact_trips")
+    if stored is None:
+        schema = ", ".join(f"{name} {dtype}" for name, dtype in contracts.FACT_COLUMNS)
+        return spark.createDataFrame([], schema)
+    return stored.select(*contracts.FACT_COLUMN_NAMES)
 
 
 def stored_fact_month(spark: SparkSession, warehouse: Warehouse, month: str) -> DataFrame:

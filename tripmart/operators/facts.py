@@ -44,15 +44,21 @@ def project_fact(bronze: DataFrame) -> DataFrame:
     return bronze.select(*fact_columns())
 
 
+def _validity(pickup: Column, dropoff: Column, distance: Column, total: Column) -> Column:
+    return (pickup.isNotNull() & dropoff.isNotNull() & (distance > 0) & (total > 0)
+            & (whole_seconds(dropoff) > whole_seconds(pickup)))
+
+
 def valid_trip(prefix: str = "") -> Column:
     """The validity rule over projected fact columns."""
-    p, d = F.col(prefix + "pickup_timestamp"), F.col(prefix + "dropoff_timestamp")
-    return (
-        p.isNotNull() & d.isNotNull()
-        & (F.col(prefix + "trip_distance") > 0)
-        & (F.col(prefix + "total_amount") > 0)
-        & (whole_seconds(d) > whole_seconds(p))
-    )
+    return _validity(F.col(prefix + "pickup_timestamp"), F.col(prefix + "dropoff_timestamp"),
+                     F.col(prefix + "trip_distance"), F.col(prefix + "total_amount"))
+
+
+def valid_bronze_row() -> Column:
+    """The same rule over bronze (or conformed raw) columns, through the fact projection."""
+    return F.coalesce(_validity(F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime"),
+                                to_float(F.col("trip_distance")), to_money(F.col("total_amount"))), F.lit(False))
 
 
 def filter_valid_trips(projected: DataFrame) -> DataFrame:

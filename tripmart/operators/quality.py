@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tripmart.functions import months
 from tripmart.functions.trip import to_float, to_money, whole_seconds
-from tripmart.operators.conform import conform_layouts, filter_event_month, in_file_month
-from tripmart.operators.facts import valid_facts
+from tripmart.operators.conform import conform_layouts, in_file_month
+from tripmart.operators.facts import valid_bronze_row
 from tripmart.sources.contracts import TRIP_COLUMNS, TRIP_COLUMN_NAMES
 
 
@@ -23,17 +23,17 @@ def conformed_raw(layouts: list[DataFrame]) -> DataFrame:
 
 
 def stage_row_counts(conformed: DataFrame) -> DataFrame:
-    """Per raw file month: rows that arrived, survived the month filter and became facts."""
-    with_month = conformed.withColumn("file_month", months.file_month(F.col("source_file")))
-    kept = filter_event_month(with_month, F.col("file_month"))
-    valid = valid_facts(kept).groupBy(F.col("ingestion_month").alias("file_month")).agg(
-        F.count(F.lit(1)).alias("valid_rows"))
-    arrived = with_month.groupBy("file_month").agg(
-        F.count(F.lit(1)).alias("raw_rows"),
-        F.count_if(in_file_month(F.col("tpep_pickup_datetime"), F.col("file_month"))).alias("in_month_rows"))
-    return (arrived.join(valid, "file_month", "left")
-            .select("file_month", "raw_rows", "in_month_rows",
-                    F.coalesce("valid_rows", F.lit(0)).cast("bigint").alias("valid_rows"))
+    """Per raw file month: rows that arrived, survived the month filter and became facts.
+
+    One aggregation pass: the validity rule is evaluated on the conformed
+    columns through the fact projection.
+    """
+    file_month = months.file_month(F.col("source_file"))
+    kept = in_file_month(F.col("tpep_pickup_datetime"), file_month)
+    return (conformed.groupBy(file_month.alias("file_month"))
+            .agg(F.count(F.lit(1)).alias("raw_rows"),
+                 F.count_if(kept).alias("in_month_rows"),
+                 F.count_if(kept & valid_bronze_row()).alias("valid_rows"))
             .withColumn("strays", F.col("raw_rows") - F.col("in_month_rows"))
             .withColumn("invalid", F.col("in_month_rows") - F.col("valid_rows")))
 
@@ -118,36 +118,44 @@ def _is_nan(name: str, dtype: str) -> Column:
     return F.lit(False)
 
 
-def column_null_rates(bronze: DataFrame) -> DataFrame:
-    """Per bronze month and trip column: rows, NULLs, NaNs and the NULL rate."""
+def _month_profile(bronze: DataFrame) -> DataFrame:
+    """One row per bronze month: rows, valid facts, and NULL and NaN counts of every trip column."""
     types = {f.name: f.dataType.simpleString() for f in bronze.schema.fields}
-    aggs = [F.count(F.lit(1)).alias("rows")]
+    aggs = [F.count(F.lit(1)).alias("rows"), F.count_if(valid_bronze_row()).alias("valid")]
     for i, (name, _) in enumerate(TRIP_COLUMNS):
         aggs.append(F.count_if(F.col(f"`{name}`").isNull()).alias(f"null{i}"))
         aggs.append(F.count_if(F.coalesce(_is_nan(name, types[name]), F.lit(False))).alias(f"nan{i}"))
-    per_month = bronze.groupBy("ingestion_month").agg(*aggs)
+    return bronze.groupBy("ingestion_month").agg(*aggs)
+
+
+def _column_cells(profile: DataFrame) -> DataFrame:
     cells = F.array(*[F.struct(F.lit(name).alias("column_name"),
                                F.col(f"null{i}").alias("null_rows"),
                                F.col(f"nan{i}").alias("nan_rows"))
                       for i, (name, _) in enumerate(TRIP_COLUMNS)])
-    long = per_month.select("ingestion_month", "rows", F.inline(cells))
-    return long.select("ingestion_month", "column_name", "rows", "null_rows", "nan_rows",
-                       (F.col("null_rows") / F.col("rows")).cast("double").alias("null_rate"))
+    long = profile.select("ingestion_month", "rows", "valid", F.inline(cells))
+    return long.withColumn("null_rate", (F.col("null_rows") / F.col("rows")).cast("double"))
+
+
+def column_null_rates(bronze: DataFrame) -> DataFrame:
+    """Per bronze month and trip column: rows, NULLs, NaNs and the NULL rate (one pass)."""
+    return _column_cells(_month_profile(bronze)).select(
+        "ingestion_month", "column_name", "rows", "null_rows", "nan_rows", "null_rate")
 
 
 def dq_threshold_breaches(bronze: DataFrame, max_reject_rate: float = 0.02,
                           max_null_rate: float = 0.02) -> DataFrame:
-    """Months whose rejection rate or a column's NULL rate is above its threshold."""
-    valid = valid_facts(bronze).groupBy("ingestion_month").agg(F.count(F.lit(1)).alias("valid"))
-    nulls = column_null_rates(bronze)
-    rows = nulls.select("ingestion_month", "rows").distinct()
-    reject = (rows.join(valid, "ingestion_month", "left")
-              .select("ingestion_month", F.lit("reject_rate").alias("metric"),
-                      (1 - F.coalesce(F.col("valid"), F.lit(0)) / F.col("rows")).cast("double").alias("value"),
-                      F.lit(float(max_reject_rate)).alias("threshold")))
-    null_metrics = nulls.select("ingestion_month", F.concat(F.lit("null_rate:"), "column_name").alias("metric"),
-                                F.col("null_rate").alias("value"), F.lit(float(max_null_rate)).alias("threshold"))
-    return reject.unionByName(null_metrics).where(F.col("value") > F.col("threshold"))
+    """Months whose rejection rate or a column's NULL rate is above its threshold (one pass)."""
+    profile = _month_profile(bronze)
+    reject = F.struct(F.lit("reject_rate").alias("metric"),
+                      (1 - F.col("valid") / F.col("rows")).cast("double").alias("value"),
+                      F.lit(float(max_reject_rate)).alias("threshold"))
+    nulls = [F.struct(F.lit(f"null_rate:{name}").alias("metric"),
+                      (F.col(f"null{i}") / F.col("rows")).cast("double").alias("value"),
+                      F.lit(float(max_null_rate)).alias("threshold"))
+             for i, (name, _) in enumerate(TRIP_COLUMNS)]
+    metrics = profile.select("ingestion_month", F.inline(F.array(reject, *nulls)))
+    return metrics.where(F.col("value") > F.col("threshold"))
 
 
 def duplicate_trip_report(bronze: DataFrame) -> DataFrame:

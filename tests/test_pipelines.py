@@ -12,7 +12,7 @@ from pyspark.sql.utils import AnalysisException
 
 from tests.rows import at, raw_frame, raw_row
 from tripmart.plans.bronze import MissingMonthFile, ingest_window
-from tripmart.plans.gold import load_gold_window, stored_facts
+from tripmart.plans.gold import compact_fact_months, load_gold_window, stored_facts
 from tripmart.sources import contracts, sinks
 from tripmart.sources.warehouse import Warehouse
 
@@ -180,3 +180,17 @@ def test_gold_window_without_bronze_rows_writes_nothing(spark, warehouse):
                                                                                ("2024-04", True, None)]
     assert warehouse.read_gold(spark, "dim_vendor") is None
     assert stored_facts(spark, warehouse).count() == 0
+
+
+def test_compaction_keeps_rows_and_ids_and_clusters_files(spark, warehouse):
+    bronze = loaded_bronze(spark, warehouse)
+    load_gold_window(spark, bronze, zones(spark), warehouse, "2023-12", "2024-02")
+    load_gold_window(spark, bronze, zones(spark), warehouse, "2024-01", "2024-02", mode="append")
+    before = sorted(tuple(r) for r in stored_facts(spark, warehouse).collect())
+    compacted = compact_fact_months(spark, warehouse, "2024-01", "2024-02")
+    assert compacted.count() == 6
+    assert sorted(tuple(r) for r in stored_facts(spark, warehouse).collect()) == before
+    keys = ["pickup_location_id", "dropoff_location_id", "vendor_id"]
+    for path in glob.glob(os.path.join(warehouse.gold("fact_trips"), "ingestion_month=2024-0*", "*.parquet")):
+        rows = list(pq.read_table(path).to_pandas()[keys].itertuples(index=False, name=None))
+        assert rows == sorted(rows)

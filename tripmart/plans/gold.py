@@ -125,6 +125,21 @@ def repair_stored_dim_date(spark: SparkSession, warehouse: Warehouse) -> DataFra
     return spark.read.parquet(warehouse.gold("dim_date"))
 
 
+def compact_fact_months(spark: SparkSession, warehouse: Warehouse, start: str, end: str) -> DataFrame:
+    """Rewrite the window's fact months as freshly clustered files; rows and trip ids are kept.
+
+    Appends and reloads leave many small or unsorted files; compaction reads
+    the window's partitions, checkpoints them (the table is overwritten
+    next), and writes them back clustered, replacing only those months.
+    Returns the window's stored facts afterwards.
+    """
+    months.check_window(start, end)
+    window = stored_facts(spark, warehouse).where(F.col("ingestion_month").between(start, end))
+    staged = contracts.enforce_contract(window, contracts.FACT_TRIPS).checkpoint()
+    sinks.write_clustered(staged, warehouse.gold("fact_trips"), "replace_months")
+    return stored_facts(spark, warehouse).where(F.col("ingestion_month").between(start, end))
+
+
 # Jobs over a warehouse folder ------------------------------------------------
 
 # Example parameters of the gold jobs.

@@ -492,3 +492,35 @@ def stratified_trip_sample(facts: DataFrame, fraction: float = 0.01, seed: int =
 
 def run_stratified_trip_sample(spark: SparkSession, root: str) -> DataFrame:
     return stratified_trip_sample(_facts(spark, root)[1])
+
+
+def zone_pair_duration_outliers(facts: DataFrame, k: float = 3.0, min_trips: int = 20,
+                                accuracy: int = 10000) -> DataFrame:
+    """Trips whose duration lies outside their zone pair's interquartile fences.
+
+    Quartiles per (pickup, dropoff) pair come from ``percentile_approx`` (rank
+    error at most ``1/accuracy``; exact for pairs with fewer trips than
+    ``accuracy``); pairs with fewer than ``min_trips`` trips or a NULL zone
+    are not judged.  The per-pair table is bounded by zones squared and meets
+    the facts in a join Spark broadcasts when its size allows.
+    """
+    dur = F.col("trip_duration_minutes").cast("double")
+    q = F.percentile_approx(dur, [0.25, 0.5, 0.75], accuracy)
+    pairs = (facts.where(F.col("pickup_location_id").isNotNull() & F.col("dropoff_location_id").isNotNull())
+             .groupBy("pickup_location_id", "dropoff_location_id")
+             .agg(F.count(F.lit(1)).alias("pair_trips"), q.alias("q"))
+             .where(F.col("pair_trips") >= min_trips))
+    iqr = F.col("q")[2] - F.col("q")[0]
+    fences = pairs.select("pickup_location_id", "dropoff_location_id", "pair_trips",
+                          F.col("q")[1].alias("pair_median"),
+                          (F.col("q")[0] - F.lit(k) * iqr).alias("lower_fence"),
+                          (F.col("q")[2] + F.lit(k) * iqr).alias("upper_fence"))
+    joined = facts.join(fences, ["pickup_location_id", "dropoff_location_id"])
+    return (joined.where((dur < F.col("lower_fence")) | (dur > F.col("upper_fence")))
+            .select("ingestion_month", "pickup_timestamp", "dropoff_timestamp", "pickup_location_id",
+                    "dropoff_location_id", "vendor_id", "trip_distance", "trip_duration_minutes",
+                    "pair_trips", "pair_median", "lower_fence", "upper_fence"))
+
+
+def run_zone_pair_duration_outliers(spark: SparkSession, root: str) -> DataFrame:
+    return zone_pair_duration_outliers(_facts(spark, root)[1])

@@ -1,4 +1,4 @@
-"""Raw, bronze, dimension, star and graph jobs against their reference SQL."""
+"""Raw, bronze, dimension, star and graph jobs against their expected-result SQL."""
 
 import pytest
 

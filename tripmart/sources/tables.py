@@ -9,7 +9,6 @@ monthly file in ``source_file``.
 from __future__ import annotations
 
 import datetime as _dt
-import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,13 +20,10 @@ from tripmart.session import use_utc
 RAW_LAYOUTS = ("trip_records", "trip_records_v1")
 
 
-def table_path(root: str, name: str) -> str:
-    """``<root>/<name>.parquet`` when present, else ``<root>/<name>``."""
+def table_paths(root: str, name: str) -> list[str]:
+    """Where a named table may be stored: ``<root>/<name>.parquet``, then ``<root>/<name>``."""
     root = root.rstrip("/")
-    candidate = f"{root}/{name}.parquet"
-    if "://" in root or os.path.exists(candidate):
-        return candidate
-    return f"{root}/{name}"
+    return [f"{root}/{name}.parquet", f"{root}/{name}"]
 
 
 def scan_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -53,7 +49,13 @@ class TripTables:
         self.root = root
 
     def table(self, name: str) -> DataFrame:
-        return scan_table(self.spark, table_path(self.root, name))
+        """The named table, read from the first of its possible locations that exists."""
+        paths = table_paths(self.root, name)
+        for path in paths:
+            found = try_scan_table(self.spark, path)
+            if found is not None:
+                return found
+        raise FileNotFoundError(f"no table {name!r} under {self.root} (looked for {paths})")
 
     def raw_layouts(self) -> list[DataFrame]:
         """One DataFrame per raw file layout, each with its own schema."""

@@ -1,4 +1,4 @@
-"""Reference SQL texts, in the DuckDB dialect, stating what some jobs return.
+"""Expected-result SQL texts, in the DuckDB dialect, stating what some jobs return.
 
 Each text sits beside the job it describes, as ``<job>.sql``.  Texts over
 facts read a ``facts`` relation; :func:`with_valid_facts` defines it from the
@@ -25,7 +25,7 @@ def with_valid_facts(body: str) -> str:
 
 
 def report_sql(name: str) -> str:
-    """Reference SQL of a fact report in ``plans/``."""
+    """Expected-result SQL of a fact report in ``plans/``."""
     return with_valid_facts(sql_file(f"plans/{name}.sql"))
 
 
@@ -44,7 +44,7 @@ def with_star_keys(body: str) -> str:
 
 
 def dq_threshold_breaches_sql() -> str:
-    """Reference SQL of the threshold report over ``facts`` and the column NULL rates."""
+    """Expected-result SQL of the threshold report over ``facts`` and the column NULL rates."""
     facts = sql_file("operators/valid_facts.sql")
     nulls = sql_file("operators/column_null_rates.sql")
     body = sql_file("operators/dq_threshold_breaches.sql")

@@ -2,16 +2,16 @@ SELECT ingestion_month, column_name, rows, null_rows, nan_rows, CAST(null_rows A
 FROM (
     SELECT ingestion_month, count(*) AS rows,
            UNNEST([
-             {'column_name': 'VendorID', 'null_rows': count(*) FILTER (WHERE VendorID IS NULL), 'nan_rows': 0},
-             {'column_name': 'tpep_pickup_datetime', 'null_rows': count(*) FILTER (WHERE tpep_pickup_datetime IS NULL), 'nan_rows': 0},
-             {'column_name': 'tpep_dropoff_datetime', 'null_rows': count(*) FILTER (WHERE tpep_dropoff_datetime IS NULL), 'nan_rows': 0},
+             {'column_name': 'VendorID', 'null_rows': count(*) FILTER (WHERE VendorID IS NULL), 'nan_rows': CAST(0 AS BIGINT)},
+             {'column_name': 'tpep_pickup_datetime', 'null_rows': count(*) FILTER (WHERE tpep_pickup_datetime IS NULL), 'nan_rows': CAST(0 AS BIGINT)},
+             {'column_name': 'tpep_dropoff_datetime', 'null_rows': count(*) FILTER (WHERE tpep_dropoff_datetime IS NULL), 'nan_rows': CAST(0 AS BIGINT)},
              {'column_name': 'passenger_count', 'null_rows': count(*) FILTER (WHERE passenger_count IS NULL), 'nan_rows': count(*) FILTER (WHERE isnan(passenger_count))},
              {'column_name': 'trip_distance', 'null_rows': count(*) FILTER (WHERE trip_distance IS NULL), 'nan_rows': count(*) FILTER (WHERE isnan(trip_distance))},
              {'column_name': 'RatecodeID', 'null_rows': count(*) FILTER (WHERE RatecodeID IS NULL), 'nan_rows': count(*) FILTER (WHERE isnan(RatecodeID))},
-             {'column_name': 'store_and_fwd_flag', 'null_rows': count(*) FILTER (WHERE store_and_fwd_flag IS NULL), 'nan_rows': 0},
-             {'column_name': 'PULocationID', 'null_rows': count(*) FILTER (WHERE PULocationID IS NULL), 'nan_rows': 0},
-             {'column_name': 'DOLocationID', 'null_rows': count(*) FILTER (WHERE DOLocationID IS NULL), 'nan_rows': 0},
-             {'column_name': 'payment_type', 'null_rows': count(*) FILTER (WHERE payment_type IS NULL), 'nan_rows': 0},
+             {'column_name': 'store_and_fwd_flag', 'null_rows': count(*) FILTER (WHERE store_and_fwd_flag IS NULL), 'nan_rows': CAST(0 AS BIGINT)},
+             {'column_name': 'PULocationID', 'null_rows': count(*) FILTER (WHERE PULocationID IS NULL), 'nan_rows': CAST(0 AS BIGINT)},
+             {'column_name': 'DOLocationID', 'null_rows': count(*) FILTER (WHERE DOLocationID IS NULL), 'nan_rows': CAST(0 AS BIGINT)},
+             {'column_name': 'payment_type', 'null_rows': count(*) FILTER (WHERE payment_type IS NULL), 'nan_rows': CAST(0 AS BIGINT)},
              {'column_name': 'fare_amount', 'null_rows': count(*) FILTER (WHERE fare_amount IS NULL), 'nan_rows': count(*) FILTER (WHERE isnan(fare_amount))},
              {'column_name': 'extra', 'null_rows': count(*) FILTER (WHERE extra IS NULL), 'nan_rows': count(*) FILTER (WHERE isnan(extra))},
              {'column_name': 'mta_tax', 'null_rows': count(*) FILTER (WHERE mta_tax IS NULL), 'nan_rows': count(*) FILTER (WHERE isnan(mta_tax))},

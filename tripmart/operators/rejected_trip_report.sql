@@ -1,4 +1,4 @@
-SELECT * EXCLUDE (m0)
+SELECT * EXCLUDE (m0) REPLACE (timezone('UTC', tpep_pickup_datetime) AS tpep_pickup_datetime, timezone('UTC', tpep_dropoff_datetime) AS tpep_dropoff_datetime)
 FROM (
     SELECT r.* EXCLUDE (m0),
            CASE

@@ -3,9 +3,10 @@
 Order of writes: the four code and zone dimensions (replaced), the calendar
 dimension (extended with unseen dates, or replaced under ``overwrite``), then
 the facts, partitioned by month and clustered by pickup zone, dropoff zone
-and vendor.  Every write first passes its table contract.  A narrow pass over
-the window's bronze rows counts rows, facts and totals per month (a handful
-of rows reach the driver) to decide which months are skipped.
+and vendor.  Every write first passes its table contract.  One narrow pass
+over the window's bronze rows profiles it per month and date pair; the
+profile gives the per-month counts that decide which months are skipped (a
+handful of rows reach the driver) and the calendar dates.
 """
 
 from __future__ import annotations
@@ -16,25 +17,50 @@ from pyspark.sql import functions as F
 from tripmart.functions import months
 from tripmart.functions.trip import MONEY_SUM_TYPE
 from tripmart.operators import dimensions
-from tripmart.operators.dates import dim_date, new_dates, repair_dim_date
+from tripmart.operators.dates import calendar_rows, new_dates, repair_dim_date
 from tripmart.operators.facts import assign_trip_ids, project_fact, valid_facts, valid_trip
+from tripmart.session import checkpoint_root
 from tripmart.sources import contracts, sinks
 from tripmart.sources.tables import scan_month_range
 from tripmart.sources.warehouse import Warehouse
 
 
-def month_counts(window_bronze: DataFrame) -> dict[str, tuple[int, int, object]]:
-    """``{month: (bronze rows, facts, sum of fact totals)}`` over the window's bronze rows."""
+def window_profile(window_bronze: DataFrame) -> DataFrame:
+    """Per month and (pickup date, dropoff date): bronze rows, facts and the facts' total.
+
+    One pass over the window's bronze rows serves both the month report and
+    the calendar dimension; the result is bounded by months times observed
+    date pairs, and is checkpointed because both consumers read it.
+    """
     projected = project_fact(window_bronze)
     valid = valid_trip()
-    rows = (projected.groupBy("ingestion_month")
-            .agg(F.count(F.lit(1)).alias("bronze"),
-                 F.count_if(valid).alias("facts"),
-                 F.sum(F.when(valid, F.col("total_amount"))).cast(MONEY_SUM_TYPE).alias("total"))
+    profile = (projected
+               .groupBy("ingestion_month",
+                        F.to_date("pickup_timestamp").alias("pickup_date"),
+                        F.to_date("dropoff_timestamp").alias("dropoff_date"))
+               .agg(F.count(F.lit(1)).alias("bronze"),
+                    F.count_if(valid).alias("facts"),
+                    F.sum(F.when(valid, F.col("total_amount"))).alias("total")))
+    checkpoint_root(window_bronze.sparkSession)
+    return profile.checkpoint()
+
+
+def month_counts(profile: DataFrame) -> dict[str, tuple[int, int, object]]:
+    """``{month: (bronze rows, facts, sum of fact totals)}`` from a window profile."""
+    rows = (profile.groupBy("ingestion_month")
+            .agg(F.sum("bronze").alias("bronze"), F.sum("facts").alias("facts"),
+                 F.sum("total").cast(MONEY_SUM_TYPE).alias("total"))
             .collect())
     return {r["ingestion_month"]: (r["bronze"], r["facts"], r["total"]) for r in rows}
 
 
+def profile_dates(profile: DataFrame) -> DataFrame:
+    """Calendar rows of every date observed in a window profile."""
+    dates = (profile.select(F.explode(F.array("pickup_date", "dropoff_date")).alias("full_date"))
+             .where(F.col("full_date").isNotNull()).distinct())
+    return calendar_rows(dates)
+
+
 def report_frame(spark: SparkSession, window: list[str], counts: dict) -> DataFrame:
     rows = []
     for m in window:
@@ -53,9 +79,8 @@ def replace_dimensions(spark: SparkSession, zone_lookup: DataFrame, warehouse: W
     sinks.write_table(location, warehouse.gold("dim_location"), "overwrite")
 
 
-def extend_dim_date(spark: SparkSession, window_bronze: DataFrame, warehouse: Warehouse, mode: str) -> None:
+def extend_dim_date(spark: SparkSession, candidates: DataFrame, warehouse: Warehouse, mode: str) -> None:
     """Add the window's unseen dates to ``dim_date`` (or replace it under ``overwrite``)."""
-    candidates = dim_date(window_bronze)
     if mode == "overwrite":
         sinks.write_table(contracts.enforce_contract(candidates, contracts.DIM_DATE), warehouse.gold("dim_date"),
                           "overwrite")
@@ -83,11 +108,12 @@ def load_gold_window(spark: SparkSession, bronze: DataFrame, zone_lookup: DataFr
     window = months.month_window(start, end)
     sinks.check_mode(mode)
     window_bronze = scan_month_range(bronze, start, end)
-    counts = month_counts(window_bronze)
+    profile = window_profile(window_bronze)
+    counts = month_counts(profile)
     loaded = [m for m in window if counts.get(m, (0, 0, None))[0] > 0]
     if loaded:
         replace_dimensions(spark, zone_lookup, warehouse)
-        extend_dim_date(spark, window_bronze, warehouse, mode)
+        extend_dim_date(spark, profile_dates(profile), warehouse, mode)
         emptied = [m for m in loaded if counts[m][1] == 0] if mode == "replace_months" else []
         sinks.write_clustered(valid_facts(window_bronze), warehouse.gold("fact_trips"), mode,
                               clear_months=emptied, finish=finish_facts)

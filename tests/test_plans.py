@@ -97,3 +97,10 @@ def test_monthly_files_read_by_name_template(spark):
     assert [(r.ingestion_month, r.bronze_rows) for r in report] == [("2024-01", 1), ("2024-02", 1)]
     with pytest.raises(MissingMonthFile):
         ingest_window(spark, layouts, wh, "2024-01", "2024-03")
+    spark.createDataFrame([], jan.schema).write.parquet(f"{folder}/trips_2024-03.parquet")
+    with_empty = scan_monthly_files(spark, folder + "/trips_{month}.parquet", ["2024-02", "2024-03"])
+    report = ingest_window(spark, with_empty, wh, "2024-02", "2024-03", empty_means_missing=False).collect()
+    assert [(r.ingestion_month, r.raw_rows, r.outcome) for r in report] == [("2024-02", 1, "loaded"),
+                                                                            ("2024-03", 0, "skipped")]
+    stored = spark.read.parquet(wh.bronze_table)
+    assert sorted(r.ingestion_month for r in stored.collect()) == ["2024-01", "2024-02"]

@@ -90,7 +90,7 @@ def run(spark: SparkSession, argv: list[str] | None = None) -> DataFrame:
 
         layouts = _raw_layouts(spark, args, month_window(args.start, args.end))
         return ingest_window(spark, layouts, Warehouse(args.warehouse), args.start, args.end, args.mode,
-                             files_per_month=args.files_per_month)
+                             files_per_month=args.files_per_month, empty_means_missing=not args.template)
     if args.command == "gold":
         from tripmart.plans.gold import load_gold_window
 

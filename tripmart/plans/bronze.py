@@ -56,28 +56,35 @@ def counts_frame(spark: SparkSession, window: list[str], counts: dict[str, tuple
     rows = []
     for m in window:
         raw, kept = counts.get(m, (0, 0))
-        rows.append((m, raw, kept, "loaded" if kept > 0 else "cleared"))
+        outcome = "loaded" if kept > 0 else "cleared" if raw > 0 else "skipped"
+        rows.append((m, raw, kept, outcome))
     return spark.createDataFrame(rows, "ingestion_month string, raw_rows bigint, bronze_rows bigint, outcome string")
 
 
 def ingest_window(spark: SparkSession, layouts: list[DataFrame], warehouse: Warehouse, start: str, end: str,
                   mode: str = "replace_months", load_time: _dt.datetime | None = None,
-                  files_per_month: int | None = None) -> DataFrame:
+                  files_per_month: int | None = None, empty_means_missing: bool = True) -> DataFrame:
     """Ingest every month of ``[start, end]`` into bronze; returns per-month counts.
 
     ``layouts`` are raw DataFrames (one per file layout) whose rows carry
     ``source_file``.  Months are replaced under ``replace_months``; the other
     tripmart write modes apply to the whole bronze table.  ``files_per_month``
     caps the files of each month in the ``year=/month=`` file sink.
+
+    When files are rows of layout tables, a month without rows has no file
+    and fails the run.  When each month is its own file (read with
+    :func:`scan_monthly_files`, which already fails on a missing path), pass
+    ``empty_means_missing=False``: an empty file's month is then skipped
+    and its bronze rows are left as they are.
     """
     window = months.month_window(start, end)
     sinks.check_mode(mode)
     raw = conform_layouts(raw_files_of(layouts, window))
     counts = file_counts(raw)
-    missing = [m for m in window if counts.get(m, (0, 0))[0] == 0]
-    if missing:
-        raise MissingMonthFile(f"no raw file for month(s) {', '.join(missing)}; nothing was written")
-    cleared = [m for m in window if counts[m][1] == 0]
+    empty = [m for m in window if counts.get(m, (0, 0))[0] == 0]
+    if empty and empty_means_missing:
+        raise MissingMonthFile(f"no raw file for month(s) {', '.join(empty)}; nothing was written")
+    cleared = [m for m in window if m in counts and counts[m][0] > 0 and counts[m][1] == 0]
     bronze = contracts.enforce_contract(to_bronze(raw, load_time), contracts.BRONZE)
     sinks.write_month_table(bronze, warehouse.bronze_table, mode, clear_months=cleared)
     written = scan_month_range(scan_table(spark, warehouse.bronze_table).select(*contracts.BRONZE.names), start, end)

@@ -194,3 +194,42 @@ def test_compaction_keeps_rows_and_ids_and_clusters_files(spark, warehouse):
     for path in glob.glob(os.path.join(warehouse.gold("fact_trips"), "ingestion_month=2024-0*", "*.parquet")):
         rows = list(pq.read_table(path).to_pandas()[keys].itertuples(index=False, name=None))
         assert rows == sorted(rows)
+
+
+def test_month_by_month_equals_one_window(spark):
+    by_month, whole = (Warehouse(tempfile.mkdtemp(prefix="tripmart-wh-")) for _ in range(2))
+    for month in ("2023-12", "2024-01", "2024-02", "2024-03"):
+        ingest_window(spark, layouts(spark), by_month, month, month, load_time=T1)
+    ingest_window(spark, layouts(spark), whole, "2023-12", "2024-03", load_time=T1)
+    a, b = (sorted(map(str, spark.read.parquet(w.bronze_table).collect())) for w in (by_month, whole))
+    assert a == b
+    for wh in (by_month, whole):
+        bronze = spark.read.parquet(wh.bronze_table)
+        if wh is by_month:
+            for month in ("2023-12", "2024-01", "2024-02"):
+                load_gold_window(spark, bronze, zones(spark), wh, month, month)
+        else:
+            load_gold_window(spark, bronze, zones(spark), wh, "2023-12", "2024-02")
+    facts = [sorted(map(str, stored_facts(spark, w).drop("trip_id").collect())) for w in (by_month, whole)]
+    assert facts[0] == facts[1]
+    for wh in (by_month, whole):
+        dates = spark.read.parquet(wh.gold("dim_date"))
+        assert dates.count() == dates.select("date_id").distinct().count()
+        keys = {r.date_id for r in dates.collect()}
+        stored = stored_facts(spark, wh).collect()
+        assert all(r.pickup_date_id in keys and r.dropoff_date_id in keys for r in stored)
+        assert len({r.trip_id for r in stored}) == len(stored)
+
+
+def without_ids(rows):
+    return sorted(str(tuple(r)[1:]) for r in rows)
+
+
+def test_repeated_gold_load_changes_only_ids(spark, warehouse):
+    bronze = loaded_bronze(spark, warehouse)
+    load_gold_window(spark, bronze, zones(spark), warehouse, "2023-12", "2024-02")
+    first = stored_facts(spark, warehouse).collect()
+    load_gold_window(spark, bronze, zones(spark), warehouse, "2023-12", "2024-02")
+    second = stored_facts(spark, warehouse).collect()
+    assert without_ids(first) == without_ids(second)
+    assert not {r.trip_id for r in first} & {r.trip_id for r in second}

@@ -8,6 +8,8 @@ per row.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.clustering import KMeans
@@ -140,15 +142,22 @@ def zone_demand_forecast(facts: DataFrame, history_weeks: int = 4, horizon_days:
 
     Seasonal-naive by weekday: each future day gets the zone's mean pickups on
     that weekday over the last ``history_weeks`` weeks of the last month's
-    data (days without trips count as zero).
+    data (days without trips count as zero).  The last loaded month is read
+    as one value first, so the history window is a plain date filter.
     """
-    daily = facts.select("pickup_location_id", F.to_date("pickup_timestamp").alias("day"), "ingestion_month")
-    bounds = daily.agg(F.max("ingestion_month").alias("last_month"))
-    last = bounds.select(F.last_day(F.to_date(F.concat("last_month", F.lit("-01")))).alias("last_day"))
-    history = daily.join(last, F.col("day").between(F.date_sub("last_day", history_weeks * 7 - 1), F.col("last_day")))
-    per_weekday = (history.groupBy("pickup_location_id", F.dayofweek("day").alias("day_of_week"), "last_day")
+    last_month = facts.agg(F.max("ingestion_month")).first()[0]
+    schema = "pickup_location_id int, forecast_date date, day_of_week int, predicted_trips double"
+    if last_month is None:
+        return facts.sparkSession.createDataFrame([], schema)
+    last_day = _dt.date.fromisoformat(f"{last_month}-01")
+    last_day = (last_day.replace(day=28) + _dt.timedelta(days=4)).replace(day=1) - _dt.timedelta(days=1)
+    first_day = last_day - _dt.timedelta(days=history_weeks * 7 - 1)
+    day = F.to_date("pickup_timestamp")
+    history = facts.where(day.between(F.lit(first_day), F.lit(last_day)))
+    per_weekday = (history.groupBy("pickup_location_id", F.dayofweek(day).alias("day_of_week"))
                    .agg((F.count(F.lit(1)) / F.lit(float(history_weeks))).alias("predicted_trips")))
-    future = F.explode(F.sequence(F.date_add("last_day", 1), F.date_add("last_day", horizon_days)))
+    future = F.explode(F.sequence(F.lit(last_day + _dt.timedelta(days=1)),
+                                  F.lit(last_day + _dt.timedelta(days=horizon_days))))
     return (per_weekday.select("*", future.alias("forecast_date"))
             .where(F.dayofweek("forecast_date") == F.col("day_of_week"))
             .select(F.col("pickup_location_id").cast("int"), "forecast_date",

@@ -9,6 +9,7 @@ monthly file in ``source_file``.
 from __future__ import annotations
 
 import datetime as _dt
+import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,9 +45,9 @@ def try_scan_table(spark: SparkSession, path: str) -> DataFrame | None:
 class TripTables:
     """The trip tables of one warehouse folder, read in a UTC session."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str | os.PathLike):
         self.spark = use_utc(spark)
-        self.root = root
+        self.root = os.fspath(root)
 
     def table(self, name: str) -> DataFrame:
         """The named table, read from the first of its possible locations that exists."""

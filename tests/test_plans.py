@@ -98,9 +98,13 @@ def test_monthly_files_read_by_name_template(spark):
     with pytest.raises(MissingMonthFile):
         ingest_window(spark, layouts, wh, "2024-01", "2024-03")
     spark.createDataFrame([], jan.schema).write.parquet(f"{folder}/trips_2024-03.parquet")
-    with_empty = scan_monthly_files(spark, folder + "/trips_{month}.parquet", ["2024-02", "2024-03"])
-    report = ingest_window(spark, with_empty, wh, "2024-02", "2024-03", empty_means_missing=False).collect()
-    assert [(r.ingestion_month, r.raw_rows, r.outcome) for r in report] == [("2024-02", 1, "loaded"),
-                                                                            ("2024-03", 0, "skipped")]
+    jan.write.parquet(f"{folder}/trips_2024-04.parquet")
+    ingest_window(spark, scan_monthly_files(spark, folder + "/trips_{month}.parquet", ["2024-01"]), wh,
+                  "2024-01", "2024-01", empty_means_missing=False)
+    months = ["2024-01", "2024-02", "2024-03", "2024-04"]
+    with_empty = scan_monthly_files(spark, folder + "/trips_{month}.parquet", months)
+    report = ingest_window(spark, with_empty, wh, "2024-02", "2024-04", empty_means_missing=False).collect()
+    assert [(r.ingestion_month, r.raw_rows, r.bronze_rows, r.outcome) for r in report] == [
+        ("2024-02", 1, 1, "loaded"), ("2024-03", 0, 0, "skipped"), ("2024-04", 1, 0, "cleared")]
     stored = spark.read.parquet(wh.bronze_table)
     assert sorted(r.ingestion_month for r in stored.collect()) == ["2024-01", "2024-02"]

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.functions import months
@@ -52,6 +52,24 @@ def file_counts(raw: DataFrame) -> dict[str, tuple[int, int]]:
     return {r["m"]: (r["raw"], r["kept"]) for r in rows}
 
 
+def observed_counts(raw: DataFrame, window: list[str]) -> tuple[DataFrame, Observation, list[str]]:
+    """``raw`` with per-month row and in-month counts collected while it is written."""
+    observation = Observation("raw_file_counts")
+    metrics = []
+    for i, m in enumerate(window):
+        of_file = F.col("source_file") == months.file_name(m)
+        metrics.append(F.count_if(of_file).alias(f"raw_{i}"))
+        metrics.append(F.count_if(of_file & F.coalesce(months.in_month(F.col("tpep_pickup_datetime"), m),
+                                                       F.lit(False))).alias(f"kept_{i}"))
+    return raw.observe(observation, *metrics), observation, window
+
+
+def counts_from(observation: Observation, window: list[str]) -> dict[str, tuple[int, int]]:
+    values = observation.get
+    return {m: (values[f"raw_{i}"], values[f"kept_{i}"]) for i, m in enumerate(window)
+            if values[f"raw_{i}"] > 0}
+
+
 def counts_frame(spark: SparkSession, window: list[str], counts: dict[str, tuple[int, int]]) -> DataFrame:
     rows = []
     for m in window:
@@ -72,21 +90,36 @@ def ingest_window(spark: SparkSession, layouts: list[DataFrame], warehouse: Ware
     caps the files of each month in the ``year=/month=`` file sink.
 
     When files are rows of layout tables, a month without rows has no file
-    and fails the run.  When each month is its own file (read with
-    :func:`scan_monthly_files`, which already fails on a missing path), pass
-    ``empty_means_missing=False``: an empty file's month is then skipped
-    and its bronze rows are left as they are.
+    and fails the run, so a narrow counting pass runs before any write.  When
+    each month is its own file (read with :func:`scan_monthly_files`, which
+    already fails on a missing path), pass ``empty_means_missing=False``: the
+    raw files are then read once, the counts are observed during the write,
+    and an empty file's month is skipped with its bronze rows left as they
+    are.
     """
     window = months.month_window(start, end)
     sinks.check_mode(mode)
     raw = conform_layouts(raw_files_of(layouts, window))
-    counts = file_counts(raw)
-    empty = [m for m in window if counts.get(m, (0, 0))[0] == 0]
-    if empty and empty_means_missing:
-        raise MissingMonthFile(f"no raw file for month(s) {', '.join(empty)}; nothing was written")
-    cleared = [m for m in window if m in counts and counts[m][0] > 0 and counts[m][1] == 0]
-    bronze = contracts.enforce_contract(to_bronze(raw, load_time), contracts.BRONZE)
-    sinks.write_month_table(bronze, warehouse.bronze_table, mode, clear_months=cleared)
+    if empty_means_missing:
+        counts = file_counts(raw)
+        empty = [m for m in window if counts.get(m, (0, 0))[0] == 0]
+        if empty:
+            raise MissingMonthFile(f"no raw file for month(s) {', '.join(empty)}; nothing was written")
+        cleared = [m for m in window if counts[m][1] == 0]
+        bronze = contracts.enforce_contract(to_bronze(raw, load_time), contracts.BRONZE)
+        sinks.write_month_table(bronze, warehouse.bronze_table, mode, clear_months=cleared)
+    else:
+        # Each month is its own file and a missing one already failed the scan: the
+        # counts are observed during the single write, and stray-only months are
+        # emptied right after it.
+        observed, observation, _ = observed_counts(raw, window)
+        bronze = contracts.enforce_contract(to_bronze(observed, load_time), contracts.BRONZE)
+        sinks.write_month_table(bronze, warehouse.bronze_table, mode)
+        counts = counts_from(observation, window)
+        cleared = [m for m in window if m in counts and counts[m][1] == 0]
+        if cleared and mode == "replace_months":
+            sinks.clear_partitions(bronze, warehouse.bronze_table, ["ingestion_month"],
+                                   [{"ingestion_month": m} for m in cleared])
     written = scan_month_range(scan_table(spark, warehouse.bronze_table).select(*contracts.BRONZE.names), start, end)
     sinks.write_month_files(written, warehouse.bronze_files, mode, files_per_month, clear_months=cleared)
     return counts_frame(spark, window, counts)

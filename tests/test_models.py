@@ -53,3 +53,18 @@ def test_clusters_and_forecast(spark, sf001):
     bounds = forecast.agg(F.min("forecast_date"), F.max("forecast_date")).first()
     assert str(bounds[0]) == "2024-01-01" and str(bounds[1]) == "2024-01-28"
     assert forecast.where(F.col("predicted_trips") < 0).count() == 0
+
+
+def test_forecast_tracks_a_held_out_month(spark, sf001):
+    facts = valid_facts(TripTables(spark, sf001).bronze())
+    forecast = models.zone_demand_forecast(facts.where(F.col("ingestion_month") <= "2023-11"))
+    predicted = {r.forecast_date: r.p for r in
+                 forecast.groupBy("forecast_date").agg(F.sum("predicted_trips").alias("p")).collect()}
+    actual = {r.d: r.n for r in facts.where(F.col("ingestion_month") == "2023-12")
+              .groupBy(F.to_date("pickup_timestamp").alias("d")).agg(F.count("*").alias("n")).collect()}
+    days = sorted(predicted)
+    assert len(days) == 28 and str(days[0]) == "2023-12-01"
+    total_actual = sum(actual.get(d, 0) for d in days)
+    assert abs(sum(predicted.values()) - total_actual) <= 0.10 * total_actual
+    daily_error = sum(abs(predicted[d] - actual.get(d, 0)) / max(actual.get(d, 0), 1) for d in days) / len(days)
+    assert daily_error <= 0.40

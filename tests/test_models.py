@@ -68,3 +68,22 @@ def test_forecast_tracks_a_held_out_month(spark, sf001):
     assert abs(sum(predicted.values()) - total_actual) <= 0.10 * total_actual
     daily_error = sum(abs(predicted[d] - actual.get(d, 0)) / max(actual.get(d, 0), 1) for d in days) / len(days)
     assert daily_error <= 0.40
+
+
+def test_clusters_are_tighter_than_a_shuffled_assignment(spark, sf001):
+    facts = valid_facts(TripTables(spark, sf001).bronze())
+    profiles = models.hourly_profiles(facts.withColumn("hour_of_day", F.hour("pickup_timestamp"))).toPandas()
+    clusters = models.zone_demand_clusters(facts).toPandas()
+    merged = profiles.merge(clusters[["pickup_location_id", "cluster"]], on="pickup_location_id")
+    shares = merged[[f"f_h{h}" for h in range(24)]].to_numpy()
+
+    def spread(labels):
+        total = 0.0
+        for label in np.unique(labels):
+            group = shares[labels == label]
+            total += ((group - group.mean(axis=0)) ** 2).sum()
+        return total
+
+    labels = merged["cluster"].to_numpy()
+    shuffled = np.random.default_rng(3).permutation(labels)
+    assert spread(labels) < spread(shuffled)

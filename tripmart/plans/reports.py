@@ -524,3 +524,27 @@ def zone_pair_duration_outliers(facts: DataFrame, k: float = 3.0, min_trips: int
 
 def run_zone_pair_duration_outliers(spark: SparkSession, root: str) -> DataFrame:
     return zone_pair_duration_outliers(_facts(spark, root)[1])
+
+
+def zone_speed_anomalies(facts: DataFrame, max_mph: float = 100.0, max_miles: float = 500.0) -> DataFrame:
+    """Per month and vendor: trips whose implied speed or distance is physically impossible.
+
+    Speed is distance over duration (miles per hour) for facts with a real
+    distance; NaN distances are counted apart.  One aggregation pass.
+    """
+    dist = F.col("trip_distance").cast("double")
+    hours = F.col("trip_duration_minutes").cast("double") / 60.0
+    real = ~F.isnan(dist)
+    speed = F.when(real & (hours > 0), dist / hours)
+    agg = facts.groupBy("ingestion_month", "vendor_id").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.count_if(F.coalesce(speed > max_mph, F.lit(False))).alias("too_fast"),
+        F.count_if(real & (dist > max_miles)).alias("too_far"),
+        F.count_if(~real).alias("nan_distance"),
+        F.max(speed).alias("max_mph"))
+    return agg.withColumn("anomaly_share",
+                          ((F.col("too_fast") + F.col("too_far")) / F.col("trips")).cast("double"))
+
+
+def run_zone_speed_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    return zone_speed_anomalies(_facts(spark, root)[1])

@@ -90,3 +90,18 @@ def test_zone_components_match_union_find(spark):
         sizes[c] = sizes.get(c, 0) + 1
     assert {r.location_id: (r.component_id, r.component_size) for r in got} == \
            {n: (c, sizes[c]) for n, c in want.items()}
+
+
+def test_long_chain_is_one_component(spark):
+    nodes = spark.range(1, 1502)
+    edges = nodes.where("id < 1501").selectExpr("(id * 7) % 1501 + 1 AS src", "((id + 1) * 7) % 1501 + 1 AS dst")
+    got = connected_components(nodes, edges)
+    assert got.count() == 1501
+    assert [r.component for r in got.select("component").distinct().collect()] == [1]
+
+
+def test_graph_jobs_on_empty_tables(spark):
+    nodes = spark.createDataFrame([], "id int")
+    edges = spark.createDataFrame([], "src int, dst int, w bigint")
+    assert connected_components(nodes, edges).count() == 0
+    assert pagerank(nodes, edges).count() == 0

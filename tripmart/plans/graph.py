@@ -41,7 +41,7 @@ def _cut(df: DataFrame) -> DataFrame:
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING, tol: float = TOLERANCE,
-             max_iter: int = 1000, steps_per_checkpoint: int = 10) -> DataFrame:
+             steps_per_checkpoint: int = 10) -> DataFrame:
     """PageRank with dangling mass spread evenly; iterates until no score moves more than ``tol``.
 
     Dangling nodes (no outgoing trips) send their rank to one spread node,
@@ -54,6 +54,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING, tol:
     table (the last step's move).
     """
     n = nodes.count()
+    if n == 0:
+        return nodes.select("id", F.lit(0.0).alias("r"))
     out = edges.groupBy("src").agg(F.sum("w").alias("out"))
     real = edges.join(out, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p"),
                                          F.lit(0.0).alias("keep"))
@@ -69,19 +71,16 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING, tol:
     ranks = _cut(ids.select("id", F.when(F.col("id") == SPREAD_NODE, F.lit(start)).otherwise(F.lit(1.0 / n)).alias("r"),
                             F.lit(None).cast("double").alias("prev")))
     base = (1.0 - damping) / n
-    steps = 0
-    while steps < max_iter:
-        for _ in range(min(steps_per_checkpoint, max_iter - steps)):
+    moved = None
+    while moved is None or moved > tol:
+        for _ in range(steps_per_checkpoint):
             sums = (links.join(ranks.select(F.col("id").alias("src"), "r"), "src")
                     .groupBy(F.col("dst").alias("id"))
                     .agg(F.sum(F.col("r") * F.col("p")).alias("s"), F.sum(F.col("r") * F.col("keep")).alias("prev")))
             ranks = sums.select("id", F.when(F.col("id") == SPREAD_NODE, F.col("s"))
                                 .otherwise(F.lit(base) + F.lit(damping) * F.col("s")).alias("r"), "prev")
-            steps += 1
         ranks = _cut(ranks)
         moved = ranks.where(F.col("id") != SPREAD_NODE).agg(F.max(F.abs(F.col("r") - F.col("prev")))).first()[0]
-        if moved is None or moved <= tol:
-            break
     return ranks.where(F.col("id") != SPREAD_NODE).select("id", "r")
 
 
@@ -93,27 +92,44 @@ def zone_flow_rank(facts: DataFrame) -> DataFrame:
                         F.rank().over(w).cast("int").alias("score_rank"))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 1000) -> DataFrame:
+def _toward_minimum(links: DataFrame) -> DataFrame:
+    """Each node's links re-pointed to the smallest id among the node and its neighbours.
+
+    ``links`` are ``(src, dst)`` rows; every row's ``dst`` moves to the minimum
+    of its ``src`` group.  The minimum is aggregated first and joined back, so
+    a node with very many links is never gathered into one group.
+    """
+    lowest = links.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("low"))
+    return links.join(lowest, "src")
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(id, component)``: the smallest id reachable through undirected edges.
 
-    Min-label propagation; the number of steps is bounded by the graph's
-    diameter.
+    Alternates two contractions until no link changes: first every larger
+    neighbour of a node is linked to the node's smallest neighbour, then every
+    smaller one is.  The links end as one star per component, after a number
+    of steps that grows with the logarithm of the longest chain.  NULL ends,
+    self-loops and repeated edges are ignored; a node without edges is its own
+    component.
     """
-    pairs = edges.where(F.col("src") != F.col("dst")).select("src", "dst")
-    undirected = _cut(pairs.unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-                      .distinct())
-    labels = _cut(nodes.select("id", F.col("id").alias("label")))
-    for _ in range(max_iter):
-        offered = (undirected.join(labels.withColumnRenamed("id", "src"), "src")
-                   .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("offer")))
-        updated = _cut(labels.join(offered, "id", "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label")))
-        changed = (updated.join(labels.withColumnRenamed("label", "old"), "id")
-                   .where(F.col("label") != F.col("old")).count())
-        labels = updated
-        if changed == 0:
+    links = _cut(edges.where(F.col("src") != F.col("dst"))
+                 .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct())
+    state = None
+    while True:
+        both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        outward = (_toward_minimum(both).where(F.col("dst") > F.col("src"))
+                   .select(F.col("dst").alias("src"), F.col("low").alias("dst")).distinct())
+        inward = _toward_minimum(outward)
+        links = _cut(inward.select("src", F.col("low").alias("dst"))
+                     .unionByName(inward.select(F.col("dst").alias("src"), F.col("low").alias("dst")))
+                     .where(F.col("src") != F.col("dst")).distinct())
+        seen = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
+        if seen == state:
             break
-    return labels.withColumnRenamed("label", "component")
+        state = seen
+    return nodes.join(links.select(F.col("src").alias("id"), "dst"), "id", "left").select(
+        "id", F.coalesce("dst", "id").alias("component"))
 
 
 def zone_connected_components(facts: DataFrame) -> DataFrame:

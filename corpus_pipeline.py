@@ -49,7 +49,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and the digest of what they decode to."""
     ids = docs.select("doc_id", bpe_encode(spark, "text", word_tokenizer()).alias("token_ids"))
-    return (ids.withColumn("decoded", bpe_decode(spark, "token_ids", word_tokenizer()))
+    return (ids.withColumn("decoded", bpe_decode("token_ids", word_tokenizer()))
             .select("doc_id", F.size("token_ids").cast("bigint").alias("n_tokens"), "token_ids",
                     F.sha2("decoded", 256).alias("decoded_sha256")))
 

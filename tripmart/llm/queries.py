@@ -49,7 +49,7 @@ def run_bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Token count and digests of the ids and of the decoded text of every document."""
     docs = table(spark, root, "documents")
     ids = docs.select("doc_id", bpe_encode(spark, "text", word_tokenizer()).alias("ids"))
-    decoded = ids.withColumn("decoded", bpe_decode(spark, "ids", word_tokenizer()))
+    decoded = ids.withColumn("decoded", bpe_decode("ids", word_tokenizer()))
     return decoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
                           F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -27,24 +27,37 @@ def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Ar
             yield texts.slice(start, end - start)
 
 
-class PieceTable:
-    """Token ids by text piece (packed 32-bit integers), kept between batches up to ``max_pieces`` pieces."""
+class RecentValues:
+    """A bounded look-up table that forgets what has not been used lately.
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], max_pieces: int = 400_000):
-        self.encode, self.max_pieces, self.known = encode, max_pieces, {}
+    Entries live in two generations of at most ``size`` each.  When the young
+    one is full it becomes the old one, and what is read from there is young again.
+    """
 
-    def __call__(self, pieces: list[str]) -> list[bytes]:
-        new = [p for p in pieces if p not in self.known]
-        if len(self.known) + len(new) > self.max_pieces:
-            self.known, new = {}, pieces
-        self.known.update(zip(new, self.encode(new)))
-        return [self.known[p] for p in pieces]
+    def __init__(self, size: int):
+        self.size, self.young, self.old = size, {}, {}
 
+    def get(self, key: str) -> bytes | None:
+        value = self.young.get(key)
+        if value is None:
+            value = self.old.get(key)
+            if value is not None:
+                self.put(key, value)
+        return value
 
-def encode_pieces(pieces: pa.ListArray, table: PieceTable) -> tuple[np.ndarray, np.ndarray]:
-    """``(ids, offsets)``: the ids of all pieces in order, and where each text's ids begin and end."""
+    def put(self, key: str, value: bytes) -> None:
+        if len(self.young) >= self.size:
+            self.old, self.young = self.young, {}
+        self.young[key] = value
+
+
+def encode_pieces(pieces: pa.ListArray, encode: Callable[[list[str]], list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+    """``(ids, offsets)``: the ids of all pieces in order, and where each text's ids begin and end.
+
+    ``encode`` gives the ids of distinct pieces as packed 32-bit integers.
+    """
     coded = pieces.flatten().dictionary_encode()
-    values = table(coded.dictionary.to_pylist())
+    values = encode(coded.dictionary.to_pylist())
     if not values:
         return np.zeros(0, np.int32), np.zeros(len(pieces) + 1, np.int64)
     codes = coded.indices.to_numpy()

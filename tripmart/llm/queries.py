@@ -14,16 +14,27 @@ from pyspark.sql import functions as F
 
 from tripmart.llm.bpe import bpe_decode, bpe_encode
 from tripmart.llm.decontaminate import find_benchmark_matches
+from tripmart.llm.merkle import leaves, likeness, root as root_hash, with_next_document, written
+from tripmart.llm.packed import read_packed, write_packed
 from tripmart.llm.pii import pseudonymize
 from tripmart.llm.simhash import near_duplicate_groups
+from tripmart.llm.tokencount import count_tokens
 from tripmart.llm.toxicity import fit_toxicity, labelled_sample, toxicity_score
-from tripmart.session import checkpoint_root
+from tripmart.llm.urlfilter import JUNK_RULES, filter_urls, site_rule
+from tripmart.llm.wrappers import extract_text
+from tripmart.session import checkpoint_root, fresh_location
 from tripmart.sources.tables import TripTables
 
 #: One document in this many (by a checksum of its id) is kept out of training.
 HELD_OUT_FOLDS = 5
 #: Stands in for a secret; set CORPUS_PSEUDONYM_KEY where pseudonyms must not be recomputable.
 DEFAULT_KEY = "corpus"
+#: Id stored after every document's tokens.
+END_ID = 2
+#: Hosts and paths decided by name; where several fit, the longest does.
+SITE_RULES = [site_rule(verdict, site) for verdict, site in (
+    ("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"),
+    ("block", "net/fr/"))]
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -35,6 +46,11 @@ def word_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def byte_tokenizer() -> str:
+    """Path of the byte-level BPE vocabulary in the folder named by TOKENIZER_DIR."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def pseudonym_key() -> str:
     return os.environ.get("CORPUS_PSEUDONYM_KEY", DEFAULT_KEY)
 
@@ -84,3 +100,46 @@ def run_pseudonyms(spark: SparkSession, root: str) -> DataFrame:
     """Every document's text with personal data replaced by pseudonyms."""
     docs = table(spark, root, "documents").select("doc_id", "text")
     return pseudonymize(docs, pseudonym_key())
+
+
+def run_url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether every page's URL is allowed; ``pattern`` names the word rule where no site rule decides."""
+    judged = filter_urls(table(spark, root, "pages").select("page_id", "url"), SITE_RULES + JUNK_RULES)
+    by_site = F.col("rule").isin([r.name for r in SITE_RULES])
+    return judged.select("page_id", "host", "path", F.when(by_site, F.col("rule")).alias("rule"), "verdict",
+                         F.when(~by_site, F.col("rule")).alias("pattern"))
+
+
+def run_token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Number of greedy word pieces of every document."""
+    return table(spark, root, "documents").select("doc_id", count_tokens(spark, "text", byte_tokenizer())
+                                                  .alias("n_tokens"))
+
+
+def run_packed_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Place, length and checksum of every document's ids, read back from packed token files."""
+    path = fresh_location(spark, "tokens")
+    write_packed(table(spark, root, "documents"), path, byte_tokenizer(), END_ID)
+    return read_packed(spark, path)
+
+
+def run_merkle_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprints of every document and of an edited version whose second half is the next document's beginning."""
+    docs = table(spark, root, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    pairs = with_next_document(docs.withColumn("leaves", leaves(F.col("text"))), "doc_id", ["text", "leaves"])
+    n_chars = F.length("text")
+    changed = F.floor(n_chars / 2).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), n_chars - changed), F.substring("next_text", F.lit(1), changed))
+    both = (pairs.withColumn("edited", edited).withColumn("edited_leaves", leaves(F.col("edited"))))
+    return both.select(
+        "doc_id", n_chars.cast("bigint").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+        written(root_hash(F.col("text")), F.col("leaves")).alias("fingerprint"),
+        written(root_hash(F.col("edited")), F.col("edited_leaves")).alias("edited_fingerprint"),
+        likeness(F.col("leaves"), F.col("edited_leaves")).alias("near_edited"),
+        likeness(F.col("leaves"), F.col("next_leaves")).alias("near_next"))
+
+
+def run_page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The article text of every page."""
+    texts = extract_text(table(spark, root, "pages").select("page_id", "url", "html"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))

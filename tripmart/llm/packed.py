@@ -23,7 +23,9 @@ from tokenizers import Tokenizer
 
 from tripmart.llm.ragged import RecentValues, encode_pieces, text_slices
 
-RECENT_PIECES = 100_000
+#: Words remembered in a task, twice over, and the text whose distinct words are looked up together.
+RECENT_PIECES = 300_000
+SLICE_BYTES = 8 << 20
 BLOCKS_DDL = "part int, block int, bits int, doc_ids array<bigint>, n_tokens array<bigint>, packed binary"
 
 
@@ -60,7 +62,7 @@ class TextEncoder:
         self.library.no_padding()
         size = self.library.get_vocab_size()
         self.opens_word = np.array([self.library.id_to_token(i).startswith("Ġ") for i in range(size)])
-        self.stops = {s: self._whole(s) for s in (".", ",")} | {"": b""}
+        self.stops = {s: self._whole(s) for s in (".", ",")}
         self.recent = RecentValues(RECENT_PIECES)
 
     def _whole(self, text: str) -> bytes:
@@ -75,16 +77,20 @@ class TextEncoder:
             yield from (ids[a:b].tobytes() for a, b in zip(cuts, [*cuts[1:], len(ids)]))
 
     def pieces(self, pieces: list[str]) -> list[bytes]:
-        """Ids of pieces between single spaces; those that begin with a line break follow no space."""
-        split = [(p[:-1], p[-1]) if p[-1:] in (".", ",") and p[:-1].isalpha() else (p, "") for p in pieces]
-        known = {w: self.recent.get(w) for w, _ in split}
-        new = [w for w, ids in known.items() if ids is None]
+        """Ids of pieces between single spaces; those that begin with a line break follow no space.
+
+        A full stop or comma after letters is a token of its own, so the letters are looked up alone.
+        """
+        words = [p[:-1] if p.endswith((".", ",")) and p[:-1].isalpha() else p for p in pieces]
+        found = self.recent.get_all(words)
+        new = list(dict.fromkeys(w for w, ids in zip(words, found) if ids is None))
         plain = [w for w in new if w and w[0] != "\n"]
-        known.update(zip(plain, self._words(plain)))
-        known.update({w: self._whole(w or " ") for w in new if not w or w[0] == "\n"})
-        for word in new:
-            self.recent.put(word, known[word])
-        return [known[w] + self.stops[stop] for w, stop in split]
+        fresh = dict(zip(plain, self._words(plain)))
+        fresh.update({w: self._whole(w or " ") for w in new if not w or w[0] == "\n"})
+        for word, ids in fresh.items():
+            self.recent.put(word, ids)
+        known = [fresh[w] if ids is None else ids for w, ids in zip(words, found)]
+        return [ids if w is p else ids + self.stops[p[-1]] for p, w, ids in zip(pieces, words, known)]
 
     def __call__(self, texts: pa.Array) -> list[np.ndarray]:
         # A line break in front makes the first word one that follows no space; its own token is cut off again.
@@ -112,7 +118,7 @@ def write_packed(docs: DataFrame, path: str, tokenizer_path: str, end_id: int, i
         encoder, part, block = TextEncoder(spec.value), TaskContext.get().partitionId(), 0
         for batch in batches:
             at = 0
-            for texts in text_slices(batch.column(1)):
+            for texts in text_slices(batch.column(1), SLICE_BYTES):
                 rows = encoder(texts)
                 joined = np.concatenate([x for row in rows for x in (row, [end_id])])
                 yield pa.RecordBatch.from_pydict({

@@ -45,6 +45,10 @@ class RecentValues:
                 self.put(key, value)
         return value
 
+    def get_all(self, keys: list[str]) -> list[bytes | None]:
+        values = list(map(self.young.get, keys))
+        return [self.get(key) if value is None and key in self.old else value for key, value in zip(keys, values)]
+
     def put(self, key: str, value: bytes) -> None:
         if len(self.young) >= self.size:
             self.old, self.young = self.young, {}

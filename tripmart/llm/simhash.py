@@ -83,14 +83,16 @@ def close_pairs(prints: DataFrame, max_bits: int = MAX_BITS, blocks: int = BLOCK
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """One row per document: ``(<id_col>, content, fingerprint, component_id)``.
+    """One row per document: ``(<id_col>, content, fingerprint, component, component_id)``.
 
     ``component_id`` is the smallest id among the documents reachable through
     links of at most ``max_bits`` differing bits (the document's own id when it
     has none).  NULL, empty and blank texts have fingerprint 0 and link to each
     other.  Repeated rows and repeated ids are kept as they are; NULL ids are
     grouped but never name a group that holds other ids.  ``content`` is a hash
-    of the text that tells rows with the same id apart.
+    of the text that tells rows with the same id apart, and ``component`` is the
+    smallest fingerprint of the group, which tells groups with the same smallest
+    id apart.
     """
     checkpoint_root(docs.sparkSession)
     prints = docs.select(F.col(id_col), F.xxhash64(F.coalesce(F.col(text_col), F.lit(""))).alias("content"),
@@ -100,8 +102,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
                                   close_pairs(nodes, max_bits)).withColumnRenamed("id", "fingerprint")
     members = nodes.join(groups, "fingerprint")
     named = members.join(members.groupBy("component").agg(F.min("lowest").alias("component_id")), "component")
-    return prints.join(named.select("fingerprint", "component_id"), "fingerprint").select(
-        id_col, "content", "fingerprint", "component_id")
+    return prints.join(named.select("fingerprint", "component", "component_id"), "fingerprint").select(
+        id_col, "content", "fingerprint", "component", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -113,8 +115,7 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     groups = near_duplicate_groups(docs, id_col, text_col, shingle, max_bits)
     row = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.col("content"))
-    named = groups.groupBy(F.col("fingerprint")).agg(F.min("component_id").alias("group"), F.min(row).alias("row"))
-    chosen = named.groupBy("group").agg(F.min("row").alias("row")).select(
+    chosen = groups.groupBy("component").agg(F.min(row).alias("row")).select(
         F.col("row.id").alias("_keep_id"), F.col("row.content").alias("_keep_content"))
     copies = groups.groupBy(F.col(id_col).alias("_keep_id"), F.col("content").alias("_keep_content")).agg(
         F.count(F.lit(1)).alias("_copies"))

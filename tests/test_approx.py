@@ -41,10 +41,17 @@ def test_distinct_estimates_within_five_percent(spark, odd):
 
 def test_sample_is_reproducible_facts_within_bounds(spark, sf001):
     facts = facts_of(spark, sf001)
-    first = reports.stratified_trip_sample(facts, 0.01, seed=11)
-    second = reports.stratified_trip_sample(facts, 0.01, seed=11)
+    bronze = TripTables(spark, sf001).bronze()
+    first = reports.stratified_trip_sample(bronze, 0.01, seed=11)
     cols = [c for c in first.columns if c != "trip_id"]
-    assert sorted(map(str, first.select(cols).collect())) == sorted(map(str, second.select(cols).collect()))
+    rows = sorted(map(str, first.select(cols).collect()))
+    split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        again = reports.stratified_trip_sample(TripTables(spark, sf001).bronze(), 0.01, seed=11)
+        assert rows == sorted(map(str, again.select(cols).collect()))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
     assert first.select(cols).exceptAll(facts.select(cols)).count() == 0
     sizes = {r.ingestion_month: r.n for r in facts.groupBy("ingestion_month").agg(F.count("*").alias("n")).collect()}
     kept = {r.ingestion_month: r.n for r in first.groupBy("ingestion_month").agg(F.count("*").alias("n")).collect()}

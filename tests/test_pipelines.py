@@ -233,3 +233,38 @@ def test_repeated_gold_load_changes_only_ids(spark, warehouse):
     second = stored_facts(spark, warehouse).collect()
     assert without_ids(first) == without_ids(second)
     assert not {r.trip_id for r in first} & {r.trip_id for r in second}
+
+
+def test_failed_replace_keeps_the_stored_table(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from tripmart.sources.sinks import write_table
+    path = f"{tmp_path}/table"
+    write_table(spark.range(5), path, "overwrite")
+    broken = spark.range(5).select(F.when(F.col("id") == 3, F.raise_error(F.lit("bad row"))).otherwise(F.col("id")).alias("id"))
+    with pytest.raises(Exception, match="bad row"):
+        write_table(broken, path, "overwrite")
+    assert spark.read.parquet(path).count() == 5
+
+
+def test_each_write_mode_keeps_table_and_files_alike(spark, tmp_path):
+    from tripmart.sources.warehouse import MonthsAlreadyStored, Warehouse
+    warehouse = Warehouse(f"{tmp_path}/wh")
+
+    def stored():
+        table = {r[0]: r[1] for r in spark.read.parquet(warehouse.bronze_table).groupBy("ingestion_month").count().collect()}
+        assert spark.read.parquet(warehouse.bronze_files).count() == sum(table.values())
+        return table
+
+    ingest_window(spark, layouts(spark), warehouse, "2024-01", "2024-01", load_time=T1)
+    once = stored()
+    ingest_window(spark, layouts(spark), warehouse, "2024-01", "2024-01", "append", T1)
+    twice = stored()
+    assert twice == {"2024-01": 2 * once["2024-01"]}
+    report = ingest_window(spark, layouts(spark), warehouse, "2024-01", "2024-02", "ignore", T2).collect()
+    assert stored()["2024-01"] == twice["2024-01"] and stored().get("2024-02", 0) == report[1].bronze_rows
+    assert report[0].outcome == "skipped"
+    before = stored()
+    with pytest.raises(MonthsAlreadyStored):
+        ingest_window(spark, layouts(spark), warehouse, "2024-01", "2024-03", "errorifexists", T2)
+    assert stored() == before

@@ -4,6 +4,8 @@ import datetime as dt
 import json
 import re
 
+import pytest
+
 from tripmart.operators.requests import validate_run_requests
 
 MODES = {"replace_months", "overwrite", "append", "ignore", "errorifexists"}
@@ -66,3 +68,17 @@ def test_requests_match_python_reading(spark):
     got = {r.request_id: tuple(r)[1:] for r in validate_run_requests(df).collect()}
     for i, b in enumerate(BODIES):
         assert got[i] == expected(b, received[i]), (b, got[i])
+
+
+def test_text_after_a_request_body_and_trailing_newlines_are_refused(spark):
+
+    from tripmart.functions.months import check_month
+    bodies = ['{"start_date":"2023-01","end_date":"2023-01"} junk', '{"start_date":"2023-01"}] [{}',
+              '{"start_date":"2023-01"}, {}', '{"start_date":"2023-01"}} {']
+    rows = [(i, dt.datetime(2024, 6, 1), b) for i, b in enumerate(bodies)]
+    frame = spark.createDataFrame(rows, "request_id long, received_at timestamp, body string")
+    assert {r.start_month for r in validate_run_requests(frame).collect()} == {"2024-03"}
+    newline = spark.createDataFrame([(9, rows[0][1], '{"start_date":"2023-01\\n"}')], frame.schema)
+    assert validate_run_requests(newline).first().reason == "bad_start"
+    with pytest.raises(ValueError):
+        check_month("2024-01\n")

@@ -13,9 +13,9 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MONTH_RE = re.compile(r"^[0-9]{4}-(0[1-9]|1[0-2])$")
+MONTH_RE = re.compile(r"[0-9]{4}-(0[1-9]|1[0-2])")
 # The same rule as a Spark/Java regular expression, for checks on columns.
-MONTH_PATTERN = r"^[0-9]{4}-(0[1-9]|1[0-2])$"
+MONTH_PATTERN = r"\A[0-9]{4}-(0[1-9]|1[0-2])\z"
 # Raw monthly files are named trips_YYYY-MM.parquet.
 FILE_NAME_PATTERN = r"^trips_([0-9]{4}-[0-9]{2})\.parquet$"
 DEFAULT_LAG_MONTHS = 3
@@ -23,7 +23,7 @@ DEFAULT_LAG_MONTHS = 3
 
 def check_month(value: str, name: str = "month") -> str:
     """Return ``value`` when it is a strict ``YYYY-MM`` month, else raise."""
-    if not isinstance(value, str) or not MONTH_RE.match(value):
+    if not isinstance(value, str) or not MONTH_RE.fullmatch(value):
         raise ValueError(f"{name} must be a YYYY-MM month with a two-digit month 01-12, got {value!r}")
     return value
 

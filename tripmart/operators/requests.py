@@ -27,7 +27,10 @@ def _field(body: Column, key: str) -> tuple[Column, Column]:
 def validate_run_requests(requests: DataFrame, lag: int = DEFAULT_LAG_MONTHS) -> DataFrame:
     """One row per request: resolved window and mode, month count when valid, else the reason."""
     parsed = F.try_parse_json(F.col("body"))
-    is_object = F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
+    # The parser stops at the end of the first value; text after it breaks one of these.
+    whole = (F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]"))).isNotNull()
+             & F.try_parse_json(F.concat(F.lit('{"body":'), "body", F.lit("}"))).isNotNull())
+    is_object = F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT") & whole, F.lit(False))
     body = F.when(is_object, parsed)
     default_month = lagged_month_col(F.col("received_at"), lag)
     start, start_str = _field(body, "start_date")

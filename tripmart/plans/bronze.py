@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from tripmart.functions import months
 from tripmart.operators.conform import conform_layouts, in_file_month, to_bronze
 from tripmart.sources import contracts, sinks
-from tripmart.sources.tables import raw_files_of, scan_month_range, scan_table
-from tripmart.sources.warehouse import Warehouse
+from tripmart.session import checkpoint_root
+from tripmart.sources.tables import raw_files_of, scan_table
+from tripmart.sources.warehouse import Warehouse, months_to_load
 
 
 class MissingMonthFile(FileNotFoundError):
@@ -85,8 +86,10 @@ def ingest_window(spark: SparkSession, layouts: list[DataFrame], warehouse: Ware
     """Ingest every month of ``[start, end]`` into bronze; returns per-month counts.
 
     ``layouts`` are raw DataFrames (one per file layout) whose rows carry
-    ``source_file``.  Months are replaced under ``replace_months``; the other
-    tripmart write modes apply to the whole bronze table.  ``files_per_month``
+    ``source_file``.  ``replace_months`` replaces the window's months;
+    ``overwrite`` also removes all others; ``append`` adds to what a month
+    holds; ``ignore`` loads only months that hold no rows, and
+    ``errorifexists`` refuses the window if one does.  ``files_per_month``
     caps the files of each month in the ``year=/month=`` file sink.
 
     When files are rows of layout tables, a month without rows has no file
@@ -99,28 +102,39 @@ def ingest_window(spark: SparkSession, layouts: list[DataFrame], warehouse: Ware
     """
     window = months.month_window(start, end)
     sinks.check_mode(mode)
-    raw = conform_layouts(raw_files_of(layouts, window))
+    wanted, mode = months_to_load(warehouse.read_bronze(spark), window, mode)
+    if not wanted:
+        return counts_frame(spark, window, {})
+    raw = conform_layouts(raw_files_of(layouts, wanted))
     if empty_means_missing:
         counts = file_counts(raw)
-        empty = [m for m in window if counts.get(m, (0, 0))[0] == 0]
+        empty = [m for m in wanted if counts.get(m, (0, 0))[0] == 0]
         if empty:
             raise MissingMonthFile(f"no raw file for month(s) {', '.join(empty)}; nothing was written")
-        cleared = [m for m in window if counts[m][1] == 0]
+        cleared = [m for m in wanted if counts[m][1] == 0]
         bronze = contracts.enforce_contract(to_bronze(raw, load_time), contracts.BRONZE)
+        if mode == "append":
+            checkpoint_root(spark)
+            bronze = bronze.checkpoint()
         sinks.write_month_table(bronze, warehouse.bronze_table, mode, clear_months=cleared)
     else:
         # Each month is its own file and a missing one already failed the scan: the
         # counts are observed during the single write, and stray-only months are
         # emptied right after it.
-        observed, observation, _ = observed_counts(raw, window)
+        observed, observation, _ = observed_counts(raw, wanted)
         bronze = contracts.enforce_contract(to_bronze(observed, load_time), contracts.BRONZE)
+        if mode == "append":
+            checkpoint_root(spark)
+            bronze = bronze.checkpoint()
         sinks.write_month_table(bronze, warehouse.bronze_table, mode)
-        counts = counts_from(observation, window)
-        cleared = [m for m in window if m in counts and counts[m][1] == 0]
-        if cleared and mode == "replace_months":
+        counts = counts_from(observation, wanted)
+        cleared = [m for m in wanted if m in counts and counts[m][1] == 0]
+        if cleared and mode in ("replace_months", "overwrite"):
             sinks.clear_partitions(bronze, warehouse.bronze_table, ["ingestion_month"],
                                    [{"ingestion_month": m} for m in cleared])
-    written = scan_month_range(scan_table(spark, warehouse.bronze_table).select(*contracts.BRONZE.names), start, end)
+    # An append adds the same new rows to the files; otherwise both hold what the table now has.
+    written = bronze if mode == "append" else scan_table(spark, warehouse.bronze_table).select(
+        *contracts.BRONZE.names).where(F.col("ingestion_month").isin(wanted))
     sinks.write_month_files(written, warehouse.bronze_files, mode, files_per_month, clear_months=cleared)
     return counts_frame(spark, window, counts)
 

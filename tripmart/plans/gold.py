@@ -22,7 +22,7 @@ from tripmart.operators.facts import assign_trip_ids, project_fact, valid_facts,
 from tripmart.session import checkpoint_root
 from tripmart.sources import contracts, sinks
 from tripmart.sources.tables import scan_month_range
-from tripmart.sources.warehouse import Warehouse
+from tripmart.sources.warehouse import Warehouse, months_to_load
 
 
 def window_profile(window_bronze: DataFrame) -> DataFrame:
@@ -101,13 +101,18 @@ def load_gold_window(spark: SparkSession, bronze: DataFrame, zone_lookup: DataFr
 
     ``replace_months`` replaces the window's months and keeps the rest;
     ``overwrite`` makes the fact table exactly the window (applied once, not
-    month by month); ``append`` adds rows, so a rerun duplicates them.  A
+    month by month); ``append`` adds rows, so a rerun duplicates them;
+    ``ignore`` loads only months without facts, and ``errorifexists`` refuses
+    the window before any write if one has some.  A
     month without bronze rows is skipped and left as it was; a window without
     any bronze rows writes nothing at all.
     """
     window = months.month_window(start, end)
     sinks.check_mode(mode)
+    wanted, mode = months_to_load(warehouse.read_gold(spark, "fact_trips"), window, mode)
     window_bronze = scan_month_range(bronze, start, end)
+    if len(wanted) < len(window):
+        window_bronze = window_bronze.where(F.col("ingestion_month").isin(wanted))
     profile = window_profile(window_bronze)
     counts = month_counts(profile)
     loaded = [m for m in window if counts.get(m, (0, 0, None))[0] > 0]

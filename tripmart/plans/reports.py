@@ -476,22 +476,24 @@ def run_total_amount_reconciliation(spark: SparkSession, root: str) -> DataFrame
     return total_amount_reconciliation(_facts(spark, root)[1])
 
 
-def stratified_trip_sample(facts: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+def stratified_trip_sample(bronze: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Each fact kept independently with probability ``fraction``; ids assigned anew after sampling.
 
-    The draw is a seeded Bernoulli trial per row, so every month (and every
-    repeated fact) is sampled on its own, and the same seed over the same
-    input files gives the same rows.
+    ``bronze`` is a scan of stored files.  A row is drawn by a hash of the seed,
+    its file and its place in that file, so every month (and every repeated
+    fact) is sampled on its own, and the same seed over the same files gives
+    the same rows however Spark splits them.
     """
     from tripmart.operators.facts import assign_trip_ids
     from tripmart.sources.contracts import FACT_COLUMN_NAMES
 
-    kept = facts.sample(withReplacement=False, fraction=fraction, seed=seed)
-    return assign_trip_ids(kept).select(*FACT_COLUMN_NAMES)
+    draw = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    kept = bronze.where(F.pmod(draw, F.lit(1_000_000)) < int(fraction * 1_000_000))
+    return assign_trip_ids(valid_facts(kept)).select(*FACT_COLUMN_NAMES)
 
 
 def run_stratified_trip_sample(spark: SparkSession, root: str) -> DataFrame:
-    return stratified_trip_sample(_facts(spark, root)[1])
+    return stratified_trip_sample(TripTables(spark, root).bronze())
 
 
 def zone_pair_duration_outliers(facts: DataFrame, k: float = 3.0, min_trips: int = 20,

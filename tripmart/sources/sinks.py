@@ -13,6 +13,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.session import checkpoint_root
+
 WRITE_MODES = ("replace_months", "overwrite", "append", "ignore", "errorifexists")
 
 
@@ -35,12 +37,23 @@ def clear_partitions(df: DataFrame, root: str, partition_cols: Sequence[str],
         empty.write.mode("overwrite").parquet(_partition_path(root, values))
 
 
+def _completed(df: DataFrame) -> DataFrame:
+    """``df`` with all rows computed and stored in the checkpoint folder.
+
+    Spark empties an overwritten table before its job starts; a row that fails
+    must do so before that.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def write_partitions(df: DataFrame, root: str, partition_cols: Sequence[str], mode: str,
                      clear: Sequence[dict[str, str]] = ()) -> None:
     """Write ``df`` partitioned by ``partition_cols`` under a tripmart write mode.
 
     ``replace_months`` replaces only the partitions present in ``df`` (plus the
-    ``clear`` partitions, emptied); ``overwrite`` replaces the whole table;
+    ``clear`` partitions, emptied); ``overwrite`` replaces the whole table with
+    ``df`` and empty ``clear`` partitions, after all new rows are complete;
     ``append``, ``ignore`` and ``errorifexists`` are Spark's save modes.
     """
     check_mode(mode)
@@ -49,6 +62,10 @@ def write_partitions(df: DataFrame, root: str, partition_cols: Sequence[str], mo
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(root)
         if clear:
             clear_partitions(df, root, partition_cols, clear)
+    elif mode == "overwrite":
+        ready = _completed(df)
+        ready.write.partitionBy(*partition_cols).mode(mode).option("partitionOverwriteMode", "static").parquet(root)
+        clear_partitions(ready, root, partition_cols, clear)
     else:
         writer.mode(mode).option("partitionOverwriteMode", "static").parquet(root)
 
@@ -82,9 +99,9 @@ def write_month_table(bronze: DataFrame, root: str, mode: str = "replace_months"
 
 
 def write_table(df: DataFrame, path: str, mode: str = "append") -> None:
-    """Append to, replace, skip or refuse a whole unpartitioned table."""
-    if mode == "replace_months":
-        mode = "overwrite"
+    """Append to, replace, skip or refuse a whole unpartitioned table; a failed replace keeps the old rows."""
+    if mode in ("replace_months", "overwrite"):
+        df, mode = _completed(df), "overwrite"
     df.write.mode(mode).parquet(path)
 
 

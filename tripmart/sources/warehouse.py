@@ -2,15 +2,39 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripmart.sources.tables import try_scan_table
 
 GOLD_TABLES = ("dim_vendor", "dim_payment_type", "dim_rate_code", "dim_location", "dim_date", "fact_trips")
 
 
+class MonthsAlreadyStored(ValueError):
+    """A load that may only add new months met months that hold rows."""
+
+
+def months_to_load(stored: DataFrame | None, window: Sequence[str], mode: str) -> tuple[list[str], str]:
+    """The window months that ``mode`` loads, and the mode to write them with.
+
+    ``ignore`` leaves months that hold rows as they are, and ``errorifexists``
+    refuses the whole window before any write if one does.  What they let
+    through is new, so it is written like replaced months.
+    """
+    if mode not in ("ignore", "errorifexists"):
+        return list(window), mode
+    held = set()
+    if stored is not None:
+        found = stored.where(F.col("ingestion_month").isin(list(window))).select("ingestion_month").distinct()
+        held = {r.ingestion_month for r in found.collect()}
+    if held and mode == "errorifexists":
+        raise MonthsAlreadyStored(f"already stored: {', '.join(sorted(held))}; nothing was written")
+    return [m for m in window if m not in held], "replace_months"
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """Paths of one warehouse rooted at ``root`` (any Hadoop-compatible URI)."""

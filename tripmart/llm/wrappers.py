@@ -26,7 +26,7 @@ from pyspark.sql.functions import arrow_udf
 
 from tripmart.llm.ragged import text_slices
 from tripmart.llm.urlfilter import url_host
-from tripmart.session import checkpoint_root
+from tripmart.session import fresh_location
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)
     |<(?P<raw>script|style|template|noscript|textarea|select|svg|math|iframe|object)\b(?:[^>"']|"[^"]*"|'[^']*')*>
@@ -156,10 +156,11 @@ def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html",
     block becomes one space.  NULL and empty pages give an empty text.  Pages
     without a usable URL are treated as those of one nameless host.
     """
-    checkpoint_root(pages.sparkSession)
     hosted = pages.withColumn("_host", url_host(F.col(url_col)))
     # Stored first, so that its real size decides whether it is sent to all tasks or joined by host.
-    slots = text_slots(infer_wrappers(hosted, "_host", html_col)).withColumnRenamed("host", "_host").checkpoint()
+    stored = fresh_location(pages.sparkSession, "text-slots")
+    text_slots(infer_wrappers(hosted, "_host", html_col)).withColumnRenamed("host", "_host").write.parquet(stored)
+    slots = pages.sparkSession.read.parquet(stored)
     return hosted.join(slots, "_host", "left").withColumn(text_col, _cut(F.col(html_col), F.col("slots"))).drop(
         "_host", "slots")
 

@@ -34,6 +34,13 @@ def test_exact_name_wins_and_two_case_matches_fail(spark):
         conform_schema(ambiguous)
 
 
+def test_exact_name_beside_a_case_variant(spark):
+    both = raw_frame(spark, [raw_row(Airport_fee=1.75)]).select("*", F.lit(2.5).alias("airport_fee"))
+    assert "Airport_fee" in both.columns and "airport_fee" in both.columns
+    out = conform_schema(both).first()
+    assert out.airport_fee == 2.5 and out.VendorID == 1 and out.source_file == "trips_2024-01.parquet"
+
+
 def test_retyped_layouts_combine(spark):
     current = raw_frame(spark, [raw_row(passenger_count=2.0)])
     older = (raw_frame(spark, [raw_row(source_file="trips_2023-12.parquet")])

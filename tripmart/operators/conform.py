@@ -32,6 +32,20 @@ def resolve_column(source_names: Sequence[str], target: str) -> str | None:
     return matches[0] if matches else None
 
 
+def select_sources(df: DataFrame, targets: Sequence[str]) -> DataFrame:
+    """``df`` with only the columns that feed ``targets``, when some of its names differ only by case.
+
+    Spark resolves names ignoring case, so such columns are told apart by
+    their place before any is named.
+    """
+    names = df.columns
+    if len({n.lower() for n in names}) == len(names):
+        return df
+    wanted = [s for s in dict.fromkeys(resolve_column(names, t) for t in targets) if s is not None]
+    by_place = df.toDF(*[f"column_{i}" for i in range(len(names))])
+    return by_place.select(*[F.col(f"column_{names.index(s)}").alias(s) for s in wanted])
+
+
 def conform_columns(df: DataFrame, columns: Sequence[tuple[str, str]] = TRIP_COLUMNS) -> list[Column]:
     """Typed column expressions for ``columns`` out of ``df``'s own layout.
 
@@ -52,6 +66,8 @@ def conform_columns(df: DataFrame, columns: Sequence[tuple[str, str]] = TRIP_COL
 def conform_schema(df: DataFrame, carry: Iterable[str] = ("source_file",),
                    columns: Sequence[tuple[str, str]] = TRIP_COLUMNS) -> DataFrame:
     """Bring one raw layout to the typed trip columns (plus ``carry``), dropping the rest."""
+    carry = list(carry)
+    df = select_sources(df, [target for target, _ in columns] + carry)
     return df.select(*conform_columns(df, columns), *[F.col(f"`{c}`") for c in carry])
 
 

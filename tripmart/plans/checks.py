@@ -15,6 +15,7 @@ from tripmart.operators import dimensions, quality, requests
 from tripmart.operators.conform import conform_layouts, filter_event_month
 from tripmart.operators.dates import dim_date
 from tripmart.operators.facts import assign_trip_ids, project_fact, valid_facts
+from tripmart.plans.gold import extend_dim_date
 from tripmart.session import fresh_location
 from tripmart.sources import contracts, sinks
 from tripmart.sources.contracts import TRIP_COLUMN_NAMES
@@ -105,7 +106,10 @@ def run_dim_location(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_dim_date(spark: SparkSession, root: str) -> DataFrame:
-    return dim_date(TripTables(spark, root).bronze())
+    """The calendar dimension, its unseen dates appended in a fresh gold folder and read back."""
+    warehouse = Warehouse(fresh_location(spark, "gold"))
+    extend_dim_date(spark, dim_date(TripTables(spark, root).bronze()), warehouse, "append")
+    return spark.read.parquet(warehouse.gold("dim_date"))
 
 
 def run_scan_month_range(spark: SparkSession, root: str, start: str = EXAMPLE_WINDOW[0],

@@ -160,14 +160,14 @@ def compact_fact_months(spark: SparkSession, warehouse: Warehouse, start: str, e
     """Rewrite the window's fact months as freshly clustered files; rows and trip ids are kept.
 
     Appends and reloads leave many small or unsorted files; compaction reads
-    the window's partitions, checkpoints them (the table is overwritten
-    next), and writes them back clustered, replacing only those months.
-    Returns the window's stored facts afterwards.
+    the window's partitions and writes them back clustered.  Spark replaces a
+    month only once all new files are complete, so the old ones can be read
+    until then.  Returns the window's stored facts afterwards.
     """
     months.check_window(start, end)
     window = stored_facts(spark, warehouse).where(F.col("ingestion_month").between(start, end))
-    staged = contracts.enforce_contract(window, contracts.FACT_TRIPS).checkpoint()
-    sinks.write_clustered(staged, warehouse.gold("fact_trips"), "replace_months")
+    checked = contracts.enforce_contract(window, contracts.FACT_TRIPS)
+    sinks.write_clustered(checked, warehouse.gold("fact_trips"), "replace_months")
     return stored_facts(spark, warehouse).where(F.col("ingestion_month").between(start, end))
 
 

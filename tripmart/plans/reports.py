@@ -17,6 +17,7 @@ from tripmart.functions.trip import MONEY_SUM_TYPE, money_sum
 from tripmart.operators import dimensions
 from tripmart.operators.dates import dim_date
 from tripmart.operators.facts import valid_facts
+from tripmart.sources.sinks import store_aside
 from tripmart.sources.tables import TripTables
 
 
@@ -496,27 +497,42 @@ def run_stratified_trip_sample(spark: SparkSession, root: str) -> DataFrame:
     return stratified_trip_sample(TripTables(spark, root).bronze())
 
 
-def zone_pair_duration_outliers(facts: DataFrame, k: float = 3.0, min_trips: int = 20,
-                                accuracy: int = 10000) -> DataFrame:
+def duration_fences(facts: DataFrame, k: float, min_trips: int) -> DataFrame:
+    """Exact quartile fences of trip duration per zone pair with at least ``min_trips`` trips.
+
+    A quartile is the smallest duration that at least that share of the pair's
+    trips do not exceed.  Trips are first counted per distinct duration, so a
+    busy pair costs its distinct durations (whole seconds), not its trips.
+    """
+    pair = ["pickup_location_id", "dropoff_location_id"]
+    counts = (facts.where(F.col(pair[0]).isNotNull() & F.col(pair[1]).isNotNull())
+              .groupBy(*pair, F.col("trip_duration_minutes").cast("double").alias("v"))
+              .agg(F.count(F.lit(1)).alias("c")))
+    whole = Window.partitionBy(*pair)
+    upto = whole.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counts.select(*pair, "v", F.sum("c").over(upto).alias("upto"), F.sum("c").over(whole).alias("n"))
+
+    def quartile(quarters: int) -> Column:
+        return F.min(F.when(F.col("upto") * 4 >= F.col("n") * quarters, F.col("v")))
+
+    pairs = (ranked.where(F.col("n") >= min_trips).groupBy(*pair)
+             .agg(F.max("n").alias("pair_trips"), quartile(1).alias("q1"), quartile(2).alias("pair_median"),
+                  quartile(3).alias("q3")))
+    iqr = F.col("q3") - F.col("q1")
+    return pairs.select(*pair, "pair_trips", "pair_median", (F.col("q1") - F.lit(k) * iqr).alias("lower_fence"),
+                        (F.col("q3") + F.lit(k) * iqr).alias("upper_fence"))
+
+
+def zone_pair_duration_outliers(facts: DataFrame, k: float = 3.0, min_trips: int = 20) -> DataFrame:
     """Trips whose duration lies outside their zone pair's interquartile fences.
 
-    Quartiles per (pickup, dropoff) pair come from ``percentile_approx`` (rank
-    error at most ``1/accuracy``; exact for pairs with fewer trips than
-    ``accuracy``); pairs with fewer than ``min_trips`` trips or a NULL zone
-    are not judged.  The per-pair table is bounded by zones squared and meets
-    the facts in a join Spark broadcasts when its size allows.
+    Pairs with fewer than ``min_trips`` trips or a NULL zone are not judged.
+    The fences hold at most one row per zone pair and are stored before they
+    meet the facts, so Spark broadcasts them when they fit and the facts of a
+    busy zone are not gathered.
     """
     dur = F.col("trip_duration_minutes").cast("double")
-    q = F.percentile_approx(dur, [0.25, 0.5, 0.75], accuracy)
-    pairs = (facts.where(F.col("pickup_location_id").isNotNull() & F.col("dropoff_location_id").isNotNull())
-             .groupBy("pickup_location_id", "dropoff_location_id")
-             .agg(F.count(F.lit(1)).alias("pair_trips"), q.alias("q"))
-             .where(F.col("pair_trips") >= min_trips))
-    iqr = F.col("q")[2] - F.col("q")[0]
-    fences = pairs.select("pickup_location_id", "dropoff_location_id", "pair_trips",
-                          F.col("q")[1].alias("pair_median"),
-                          (F.col("q")[0] - F.lit(k) * iqr).alias("lower_fence"),
-                          (F.col("q")[2] + F.lit(k) * iqr).alias("upper_fence"))
+    fences = store_aside(duration_fences(facts, k, min_trips), "fences")
     joined = facts.join(fences, ["pickup_location_id", "dropoff_location_id"])
     return (joined.where((dur < F.col("lower_fence")) | (dur > F.col("upper_fence")))
             .select("ingestion_month", "pickup_timestamp", "dropoff_timestamp", "pickup_location_id",

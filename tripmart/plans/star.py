@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tripmart.operators import dimensions
 from tripmart.operators.dates import dim_date
 from tripmart.operators.facts import fact_trips, valid_facts
+from tripmart.sources.sinks import store_aside
 from tripmart.sources.tables import TripTables
 
 # Fact key column and (dimension, dimension key) of every role.
@@ -91,7 +92,8 @@ def trip_wide_view(facts: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
 
     The dimensions are small (codes, zones, calendar days) and are joined as
     broadcast hash joins when Spark's size check allows, so facts are never
-    shuffled.
+    shuffled.  Pass a stored ``dim_date``: one still to be computed from trips
+    is judged by the size of the trips.
     """
     loc = one_location_per_id(dims["dim_location"])
     pu = loc.select(F.col("location_id").alias("pickup_location_id"),
@@ -127,4 +129,6 @@ def run_orphan_dimension_keys(spark: SparkSession, root: str) -> DataFrame:
 def run_trip_wide_view(spark: SparkSession, root: str) -> DataFrame:
     tables = TripTables(spark, root)
     bronze = tables.bronze()
-    return trip_wide_view(fact_trips(bronze), star_dimensions(spark, bronze, tables.zone_lookup()))
+    dims = star_dimensions(spark, bronze, tables.zone_lookup())
+    dims["dim_date"] = store_aside(dims["dim_date"], "calendar")
+    return trip_wide_view(fact_trips(bronze), dims)

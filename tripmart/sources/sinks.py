@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.session import checkpoint_root
+from tripmart.session import checkpoint_root, fresh_location
 
 WRITE_MODES = ("replace_months", "overwrite", "append", "ignore", "errorifexists")
 
@@ -105,6 +105,17 @@ def write_table(df: DataFrame, path: str, mode: str = "append") -> None:
     df.write.mode(mode).parquet(path)
 
 
+def store_aside(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to a fresh shared folder and read back.
+
+    Spark then knows its real size, and broadcasts it in a join only if it fits
+    the broadcast limit, however large the tables it was computed from.
+    """
+    path = fresh_location(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 CLUSTER_KEYS = ("pickup_location_id", "dropoff_location_id", "vendor_id")
 
 

@@ -53,11 +53,16 @@ def test_clusters_and_forecast(spark, sf001):
     bounds = forecast.agg(F.min("forecast_date"), F.max("forecast_date")).first()
     assert str(bounds[0]) == "2024-01-01" and str(bounds[1]) == "2024-01-28"
     assert forecast.where(F.col("predicted_trips") < 0).count() == 0
+    known = TripTables(spark, sf001).zone_lookup().where("LocationID IS NOT NULL").select("LocationID").distinct()
+    days = forecast.groupBy("pickup_location_id").agg(F.count_distinct("forecast_date").alias("d"), F.count("*").alias("n"))
+    assert days.where("d <> 28 OR n <> 28").count() == 0
+    assert known.join(days, known.LocationID == days.pickup_location_id, "left_anti").count() == 0
 
 
 def test_forecast_tracks_a_held_out_month(spark, sf001):
     facts = valid_facts(TripTables(spark, sf001).bronze())
-    forecast = models.zone_demand_forecast(facts.where(F.col("ingestion_month") <= "2023-11"))
+    forecast = models.zone_demand_forecast(facts.where(F.col("ingestion_month") <= "2023-11"),
+                                           TripTables(spark, sf001).zone_lookup(), "2023-11")
     predicted = {r.forecast_date: r.p for r in
                  forecast.groupBy("forecast_date").agg(F.sum("predicted_trips").alias("p")).collect()}
     actual = {r.d: r.n for r in facts.where(F.col("ingestion_month") == "2023-12")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
@@ -19,7 +19,9 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart.functions import months
 from tripmart.operators.facts import valid_facts
+from tripmart.sources.sinks import store_aside
 from tripmart.sources.tables import TripTables
 
 TRAIN_MONTHS = ("2023-05", "2023-10")
@@ -38,18 +40,9 @@ def with_features(facts: DataFrame, columns: dict[str, Column]) -> DataFrame:
     return facts.select("*", *[_num(c).alias(f"f_{name}") for name, c in columns.items()])
 
 
-def trip_features(include_duration: bool = True) -> dict[str, Column]:
-    feats = {
-        "distance": F.col("trip_distance"),
-        "pickup_zone": F.col("pickup_location_id"),
-        "dropoff_zone": F.col("dropoff_location_id"),
-        "vendor": F.col("vendor_id"),
-        "hour": F.hour("pickup_timestamp"),
-        "weekday": F.dayofweek("pickup_timestamp"),
-    }
-    if include_duration:
-        feats["duration"] = F.col("trip_duration_minutes")
-    return feats
+def _log_step(c: Column, steps: int = 20) -> Column:
+    """``c`` on a logarithmic scale of ``steps`` steps per unit, so it takes a bounded number of values."""
+    return F.round(F.log1p(F.greatest(c.cast("double"), F.lit(0.0))) * steps)
 
 
 def split_months(facts: DataFrame, train=TRAIN_MONTHS, test=TEST_MONTHS) -> tuple[DataFrame, DataFrame]:
@@ -61,52 +54,79 @@ def _assembler(names: list[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=[f"f_{n}" for n in names], outputCol="features")
 
 
+def fit_on_cells(train: DataFrame, names: list[str]) -> PipelineModel:
+    """Gradient-boosted trees (absolute loss) for ``label``, fitted on cells of equal features.
+
+    One pass over the trips keeps each cell's median label and its trips as a
+    weight.  The trees' many passes then read the cells, whose number the
+    features' values bound, not the trips.
+    """
+    cells = (train.groupBy(*[f"f_{n}" for n in names])
+             .agg(F.percentile_approx("label", 0.5).alias("label"), F.count(F.lit(1)).cast("double").alias("trips")))
+    trees = GBTRegressor(labelCol="label", weightCol="trips", lossType="absolute", maxIter=40, maxDepth=6, seed=SEED)
+    return Pipeline(stages=[_assembler(names), trees]).fit(store_aside(cells, "cells"))
+
+
+def predict_with_zones(model: PipelineModel, train: DataFrame, test: DataFrame, prior_trips: float = 20.0) -> DataFrame:
+    """``test`` with ``prediction``: the trees' value plus the usual error of the trip's zone pair.
+
+    A pair's usual error is its median over the training trips, drawn towards
+    zero for pairs with few trips; ``prior_trips`` trips halve it.
+    """
+    pair = ["pickup_location_id", "dropoff_location_id"]
+    n = F.count(F.lit(1))
+    error = F.percentile_approx(F.col("label") - F.col("prediction"), 0.5)
+    shifts = store_aside(model.transform(train).groupBy(*pair).agg((error * n / (n + prior_trips)).alias("shift")),
+                         "zone-shifts")
+    shifted = F.col("prediction") + F.coalesce(F.col("shift"), F.lit(0.0))
+    return model.transform(test).join(shifts, pair, "left").withColumn("prediction", shifted)
+
+
 def fare_amount_model(facts: DataFrame) -> DataFrame:
-    """Gradient-boosted trees (absolute loss) predicting fare; scores the held-out months."""
-    feats = trip_features() | {"rate_code": F.col("rate_code_id")}
+    """Predict fares from distance, duration, rate code, vendor and zones; scores the held-out months."""
+    feats = {"distance": _log_step(F.col("trip_distance")), "duration": _log_step(F.col("trip_duration_minutes")),
+             "rate_code": F.col("rate_code_id"), "vendor": F.col("vendor_id")}
     data = with_features(facts, feats).withColumn("label", F.col("fare_amount").cast("double"))
     train, test = split_months(data)
-    model = Pipeline(stages=[
-        _assembler(list(feats)),
-        GBTRegressor(labelCol="label", lossType="absolute", maxIter=40, maxDepth=6, seed=SEED),
-    ]).fit(train.where(F.col("label").isNotNull()))
-    return model.transform(test).select(
+    train = train.where(F.col("label").isNotNull())
+    return predict_with_zones(fit_on_cells(train, list(feats)), train, test).select(
         "ingestion_month", "pickup_timestamp", "pickup_location_id", "dropoff_location_id",
         "trip_distance", "trip_duration_minutes", "fare_amount", F.col("prediction").alias("predicted_fare"))
 
 
 def trip_duration_model(facts: DataFrame) -> DataFrame:
-    """Gradient-boosted trees (absolute loss) predicting duration from distance, zones and time."""
-    feats = trip_features(include_duration=False)
+    """Predict durations from distance, pickup hour and weekday, vendor and zones; scores the held-out months."""
+    feats = {"distance": _log_step(F.col("trip_distance")), "hour": F.hour("pickup_timestamp"),
+             "weekday": F.dayofweek("pickup_timestamp"), "vendor": F.col("vendor_id")}
     data = with_features(facts, feats).withColumn("label", F.col("trip_duration_minutes").cast("double"))
     train, test = split_months(data)
-    model = Pipeline(stages=[
-        _assembler(list(feats)),
-        GBTRegressor(labelCol="label", lossType="absolute", maxIter=40, maxDepth=6, seed=SEED),
-    ]).fit(train)
-    return model.transform(test).select(
+    return predict_with_zones(fit_on_cells(train, list(feats)), train, test).select(
         "ingestion_month", "pickup_timestamp", "pickup_location_id", "dropoff_location_id",
         "trip_distance", "trip_duration_minutes", F.col("prediction").alias("predicted_minutes"))
 
 
 def tip_classifier(facts: DataFrame) -> DataFrame:
-    """Gradient-boosted tree classifier of whether a trip ends with a tip."""
-    feats = trip_features() | {
+    """Gradient-boosted tree classifier of whether a trip ends with a tip.
+
+    The trees learn from the trips counted per distinct features and label, so
+    only one pass reads the trips themselves.
+    """
+    feats = {
         "payment_type": F.col("payment_type_id"),
         "rate_code": F.col("rate_code_id"),
-        "fare": F.col("fare_amount"),
-        "passengers": F.col("passenger_count"),
-        "congestion": F.col("congestion_surcharge"),
-        "airport_fee": F.col("airport_fee"),
-        "tolls": F.col("tolls_amount"),
+        "hour": F.hour("pickup_timestamp"),
+        "fare": _log_step(F.col("fare_amount"), 5),
+        "distance": _log_step(F.col("trip_distance"), 5),
+        "congestion": (F.col("congestion_surcharge") > 0).cast("int"),
+        "tolls": (F.col("tolls_amount") > 0).cast("int"),
     }
     tipped = F.coalesce(F.col("tip_amount") > 0, F.lit(False))
     data = with_features(facts, feats).withColumn("tipped", tipped).withColumn("label", tipped.cast("double"))
     train, test = split_months(data)
-    model = Pipeline(stages=[
-        _assembler(list(feats)),
-        GBTClassifier(labelCol="label", maxIter=30, maxDepth=5, seed=SEED),
-    ]).fit(train)
+    counts = (train.groupBy("label", *[f"f_{n}" for n in feats])
+              .agg(F.count(F.lit(1)).cast("double").alias("trips")))
+    trees = GBTClassifier(labelCol="label", weightCol="trips", maxIter=30, maxDepth=5, seed=SEED)
+    model = Pipeline(stages=[_assembler(list(feats)), trees]).fit(store_aside(counts, "cells"))
     return model.transform(test).select(
         "ingestion_month", "pickup_timestamp", "pickup_location_id", "payment_type_id", "fare_amount",
         "tipped", vector_to_array("probability")[1].alias("tip_probability"))
@@ -137,31 +157,37 @@ def zone_demand_clusters(facts: DataFrame, k: int = 4) -> DataFrame:
                          (F.col("f_h17") + F.col("f_h18") + F.col("f_h19")).alias("evening_share"))
 
 
-def zone_demand_forecast(facts: DataFrame, history_weeks: int = 4, horizon_days: int = 28) -> DataFrame:
-    """Daily pickups per zone for the ``horizon_days`` after the last loaded month.
+def zone_demand_forecast(facts: DataFrame, zones: DataFrame, last_month: str | None, history_weeks: int = 4,
+                         horizon_days: int = 28) -> DataFrame:
+    """Daily pickups per zone for the ``horizon_days`` after ``last_month``, the last loaded one.
 
     Seasonal-naive by weekday: each future day gets the zone's mean pickups on
-    that weekday over the last ``history_weeks`` weeks of the last month's
-    data (days without trips count as zero).  The last loaded month is read
-    as one value first, so the history window is a plain date filter.
+    that weekday over the last ``history_weeks`` weeks of loaded data.  Every
+    ``LocationID`` of ``zones``, and any other zone with pickups in those
+    weeks, has a row for each day; days without trips count as zero.  Only the
+    months that these weeks touch are read.
     """
-    last_month = facts.agg(F.max("ingestion_month")).first()[0]
     schema = "pickup_location_id int, forecast_date date, day_of_week int, predicted_trips double"
     if last_month is None:
         return facts.sparkSession.createDataFrame([], schema)
-    last_day = _dt.date.fromisoformat(f"{last_month}-01")
-    last_day = (last_day.replace(day=28) + _dt.timedelta(days=4)).replace(day=1) - _dt.timedelta(days=1)
+    last_day = months.month_start(months.add_months(last_month, 1)).date() - _dt.timedelta(days=1)
     first_day = last_day - _dt.timedelta(days=history_weeks * 7 - 1)
     day = F.to_date("pickup_timestamp")
-    history = facts.where(day.between(F.lit(first_day), F.lit(last_day)))
-    per_weekday = (history.groupBy("pickup_location_id", F.dayofweek(day).alias("day_of_week"))
-                   .agg((F.count(F.lit(1)) / F.lit(float(history_weeks))).alias("predicted_trips")))
+    history = facts.where(F.col("ingestion_month").between(f"{first_day:%Y-%m}", last_month)
+                          & day.between(F.lit(first_day), F.lit(last_day)))
+    counted = (history.groupBy(F.col("pickup_location_id").cast("int").alias("zone"), F.dayofweek(day).alias("weekday"))
+               .agg(F.count(F.lit(1)).alias("trips")))
+    known = (zones.select(F.col("LocationID").cast("int").alias("zone")).where(F.col("zone").isNotNull())
+             .unionByName(counted.select("zone")).distinct())
+    none = known.select("zone", F.explode(F.sequence(F.lit(1), F.lit(7))).alias("weekday"),
+                        F.lit(0).cast("bigint").alias("trips"))
+    per_weekday = counted.unionByName(none).groupBy("zone", "weekday").agg(F.sum("trips").alias("trips"))
     future = F.explode(F.sequence(F.lit(last_day + _dt.timedelta(days=1)),
                                   F.lit(last_day + _dt.timedelta(days=horizon_days))))
     return (per_weekday.select("*", future.alias("forecast_date"))
-            .where(F.dayofweek("forecast_date") == F.col("day_of_week"))
-            .select(F.col("pickup_location_id").cast("int"), "forecast_date",
-                    F.col("day_of_week").cast("int"), F.col("predicted_trips").cast("double")))
+            .where(F.dayofweek("forecast_date") == F.col("weekday"))
+            .select(F.col("zone").alias("pickup_location_id"), "forecast_date", F.col("weekday").alias("day_of_week"),
+                    (F.col("trips") / F.lit(float(history_weeks))).alias("predicted_trips")))
 
 
 def _facts(spark: SparkSession, root: str) -> DataFrame:
@@ -185,4 +211,6 @@ def run_zone_demand_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_zone_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
-    return zone_demand_forecast(_facts(spark, root))
+    tables = TripTables(spark, root)
+    last_month = tables.bronze().agg(F.max("ingestion_month")).first()[0]
+    return zone_demand_forecast(valid_facts(tables.bronze()), tables.zone_lookup(), last_month)

@@ -11,8 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from tests.rows import at, raw_frame, raw_row
+from tripmart.operators.dates import dim_date
+from tripmart.operators.facts import fact_trips
 from tripmart.plans.bronze import MissingMonthFile, ingest_window
-from tripmart.plans.gold import compact_fact_months, load_gold_window, stored_facts
+from tripmart.plans.gold import compact_fact_months, extend_dim_date, load_gold_window, stored_facts
+from tripmart.plans.scheduled import lagged_run
+from tripmart.plans.star import star_dimensions, trip_wide_view
 from tripmart.sources import contracts, sinks
 from tripmart.sources.warehouse import Warehouse
 
@@ -268,3 +272,28 @@ def test_each_write_mode_keeps_table_and_files_alike(spark, tmp_path):
     with pytest.raises(MonthsAlreadyStored):
         ingest_window(spark, layouts(spark), warehouse, "2024-01", "2024-03", "errorifexists", T2)
     assert stored() == before
+
+
+def test_second_calendar_load_adds_no_repeated_date(spark, warehouse):
+    bronze = loaded_bronze(spark, warehouse)
+    for _ in range(2):
+        extend_dim_date(spark, dim_date(bronze), warehouse, "append")
+    dates = [r.date_id for r in spark.read.parquet(warehouse.gold("dim_date")).collect()]
+    assert len(dates) == len(set(dates)) == dim_date(bronze).count()
+
+
+def test_scheduled_run_skips_an_empty_file(spark, warehouse):
+    empty = raw_frame(spark, [])
+    report = lagged_run(spark, [empty], zones(spark), warehouse, dt.date(2024, 4, 2), empty_means_missing=False)
+    assert [(r.ingestion_month, r.outcome, r.fact_rows) for r in report.collect()] == [("2024-01", "skipped", 0)]
+
+
+def test_wide_view_labels_each_fact_once(spark, warehouse):
+    bronze = loaded_bronze(spark, warehouse)
+    facts = fact_trips(bronze)
+    rows = trip_wide_view(facts, star_dimensions(spark, bronze, zones(spark))).collect()
+    assert len(rows) == facts.count() == 5
+    repeated = [r for r in rows if r.pickup_location_id == 7]
+    assert [(r.pickup_zone, r.pickup_borough, r.dropoff_zone) for r in repeated] == [("ASTORIA", "Queens", "Upper East Side")]
+    january = [r for r in rows if r.pickup_date_id == 20240115]
+    assert [(r.pickup_zone, r.pickup_day_name, r.pickup_is_weekend) for r in january] == [("JFK Airport", "Monday", False)]

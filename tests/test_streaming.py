@@ -3,12 +3,15 @@
 import tempfile
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.rows import at, raw_frame, raw_row
 from tripmart.operators.conform import conform_schema, to_bronze
 from tripmart.operators.facts import valid_facts
+from tripmart.plans.bronze import ingest_window
 from tripmart.sources.contracts import BRONZE
+from tripmart.sources.warehouse import Warehouse
 from tripmart.streaming import ingest
 
 
@@ -82,3 +85,15 @@ def test_bronze_to_facts_stream(spark):
     assert facts.count() == valid_facts(bronze).count() == 4
     assert facts.select("trip_id").distinct().count() == 4
     assert facts.where(F.col("trip_id").isNull()).count() == 0
+
+
+def test_batch_and_streamed_bronze_are_read_together(spark):
+    source, schema, batch = landing(spark)
+    wh = Warehouse(tempfile.mkdtemp(prefix="tripmart-both-"))
+    december = raw_frame(spark, [raw_row(source_file="trips_2023-12.parquet", tpep_pickup_datetime=at(2023, 12, 5, 8))])
+    ingest_window(spark, [december], wh, "2023-12", "2023-12")
+    with pytest.raises(ingest.BatchTableStored):
+        ingest.start_bronze_ingest(spark, source, schema, wh.bronze_table, f"{wh.root}/refused")
+    ingest.start_bronze_ingest(spark, source, schema, wh.bronze_stream, f"{wh.root}/ck").awaitTermination()
+    months = {r[0]: r[1] for r in wh.read_all_bronze(spark).groupBy("ingestion_month").count().collect()}
+    assert months == {"2023-12": 1, "2024-01": 3, "2024-02": 1}

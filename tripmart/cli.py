@@ -95,7 +95,7 @@ def run(spark: SparkSession, argv: list[str] | None = None) -> DataFrame:
         from tripmart.plans.gold import load_gold_window
 
         warehouse = Warehouse(args.warehouse)
-        bronze = spark.read.parquet(warehouse.bronze_table)
+        bronze = warehouse.read_all_bronze(spark)
         zones = TripTables(spark, args.zones).zone_lookup()
         return load_gold_window(spark, bronze, zones, warehouse, args.start, args.end, args.mode)
     if args.command == "scheduled":
@@ -106,7 +106,8 @@ def run(spark: SparkSession, argv: list[str] | None = None) -> DataFrame:
         target = lagged_month(as_of)
         layouts = _raw_layouts(spark, args, [target])
         zones = TripTables(spark, args.zones).zone_lookup()
-        return lagged_run(spark, layouts, zones, Warehouse(args.warehouse), as_of)
+        return lagged_run(spark, layouts, zones, Warehouse(args.warehouse), as_of,
+                          empty_means_missing=not args.template)
     result = find_job(args.name)(spark, args.root)
     result.write.mode("overwrite").parquet(args.out)
     return spark.read.parquet(args.out)

@@ -133,7 +133,10 @@ def ingest_window(spark: SparkSession, layouts: list[DataFrame], warehouse: Ware
             sinks.clear_partitions(bronze, warehouse.bronze_table, ["ingestion_month"],
                                    [{"ingestion_month": m} for m in cleared])
     # An append adds the same new rows to the files; otherwise both hold what the table now has.
-    written = bronze if mode == "append" else scan_table(spark, warehouse.bronze_table).select(
+    stored = warehouse.read_bronze(spark)
+    if stored is None:
+        return counts_frame(spark, window, counts)
+    written = bronze if mode == "append" else stored.select(
         *contracts.BRONZE.names).where(F.col("ingestion_month").isin(wanted))
     sinks.write_month_files(written, warehouse.bronze_files, mode, files_per_month, clear_months=cleared)
     return counts_frame(spark, window, counts)

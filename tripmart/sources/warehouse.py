@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart.sources.contracts import BRONZE
 from tripmart.sources.tables import try_scan_table
 
 GOLD_TABLES = ("dim_vendor", "dim_payment_type", "dim_rate_code", "dim_location", "dim_date", "fact_trips")
@@ -46,6 +47,11 @@ class Warehouse:
         """Bronze trips partitioned by ``ingestion_month``."""
         return f"{self.root}/bronze/trips"
 
+    @property
+    def bronze_stream(self) -> str:
+        """Bronze trips appended by a stream, apart from those of batch loads."""
+        return f"{self.root}/bronze/stream"
+
     @property
     def bronze_files(self) -> str:
         """The same bronze rows laid out as ``year=YYYY/month=MM`` files."""
@@ -67,5 +73,14 @@ class Warehouse:
     def read_bronze(self, spark: SparkSession) -> DataFrame | None:
         return try_scan_table(spark, self.bronze_table)
 
+    def read_all_bronze(self, spark: SparkSession) -> DataFrame:
+        """All bronze rows, batch-loaded and streamed; a file loaded both ways counts twice."""
+        rows = spark.createDataFrame([], ", ".join(f"{name} {dtype}" for name, dtype, _ in BRONZE.columns))
+        for path in (self.bronze_table, self.bronze_stream):
+            stored = try_scan_table(spark, path)
+            if stored is not None:
+                rows = rows.unionByName(stored.select(*BRONZE.names))
+        return rows
+
     def read_gold(self, spark: SparkSession, name: str) -> DataFrame | None:
         return try_scan_table(spark, self.gold(name))

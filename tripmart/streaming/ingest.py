@@ -12,11 +12,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
+from pyspark.sql.utils import AnalysisException
 
 from tripmart.operators.conform import conform_schema, filter_event_month
 from tripmart.operators.facts import fact_trips
 from tripmart.session import use_utc
 from tripmart.sources.contracts import BRONZE, FACT_COLUMN_NAMES
+from tripmart.sources.tables import try_scan_table
+
+
+class BatchTableStored(ValueError):
+    """A stream was pointed at a folder that a batch load wrote."""
+
+
+def check_stream_target(spark: SparkSession, path: str) -> None:
+    """Refuse a folder holding rows that no stream wrote.
+
+    Readers of a streamed folder see only the files in the stream's own log,
+    so rows stored there before would vanish from every later read.
+    """
+    if try_scan_table(spark, path) is None:
+        return
+    try:
+        spark.read.schema("value string").text(f"{path}/_spark_metadata")
+    except AnalysisException:
+        raise BatchTableStored(f"{path} holds a batch table; give the stream a folder of its own") from None
 
 
 def read_arriving_files(spark: SparkSession, source: str, schema: StructType,
@@ -38,8 +58,13 @@ def bronze_rows(raw_stream: DataFrame) -> DataFrame:
 def start_bronze_ingest(spark: SparkSession, source: str, schema: StructType, bronze_path: str,
                         checkpoint: str, max_files_per_trigger: int | None = None,
                         available_now: bool = True) -> StreamingQuery:
-    """Append bronze rows of arriving raw files to ``bronze_path``, partitioned by month."""
+    """Append bronze rows of arriving raw files to ``bronze_path``, partitioned by month.
+
+    In a warehouse, ``bronze_path`` is its ``bronze_stream`` folder;
+    ``Warehouse.read_all_bronze`` reads it together with the batch table.
+    """
     use_utc(spark)
+    check_stream_target(spark, bronze_path)
     rows = bronze_rows(read_arriving_files(spark, source, schema, max_files_per_trigger))
     writer = (rows.writeStream.format("parquet").outputMode("append")
               .partitionBy("ingestion_month")
@@ -57,6 +82,7 @@ def start_fact_load(spark: SparkSession, bronze_source: str, bronze_schema: Stru
                     checkpoint: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Append facts of arriving bronze files to ``facts_path``, partitioned by month."""
     use_utc(spark)
+    check_stream_target(spark, facts_path)
     facts = fact_rows(read_arriving_files(spark, bronze_source, bronze_schema, max_files_per_trigger))
     return (facts.writeStream.format("parquet").outputMode("append")
             .partitionBy("ingestion_month")

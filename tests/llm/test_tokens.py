@@ -5,11 +5,12 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from tripmart.llm.bpe import bpe_decode, bpe_encode
-from tripmart.llm.packed import pack, read_packed, unpack, write_packed
+from tripmart.llm.packed import TextEncoder, pack, read_packed, unpack, write_packed
 from tripmart.llm.tokencount import PieceCounter, count_tokens
 
 WORDS = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -48,6 +49,17 @@ def test_packed_files_round_trip(spark, docs, tmp_path):
         start += len(ids)
 
 
+def test_white_space_that_merges_into_tokens():
+    # Made-up texts whose no-break spaces share tokens with the white space beside them.
+    texts = ["foo \u00a0 \u00a0\u00a0 bar", "\u00a0", "plain words after", "\nfirst", "a\u00a0b c\u00a0"]
+    library, encoder = Tokenizer.from_file(BYTES), TextEncoder(open(BYTES, encoding="utf-8").read())
+    want = [library.encode(t, add_special_tokens=False).ids for t in texts]
+    assert [r.tolist() for r in encoder(pa.array(texts))] == want
+    words = ["foo", "\u00a0", "\u00a0\u00a0", "bar"]
+    assert [np.frombuffer(i, np.int32).tolist() for i in encoder.pieces(words)] == [
+        library.encode(" " + w, add_special_tokens=False).ids for w in words]
+
+
 def test_packed_files_of_empty_table(spark, docs, tmp_path):
     write_packed(docs.limit(0), f"{tmp_path}/tokens", BYTES, end_id=2)
     assert read_packed(spark, f"{tmp_path}/tokens").count() == 0

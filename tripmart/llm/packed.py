@@ -50,11 +50,12 @@ class TextEncoder:
     """Ids of whole texts by the ``tokenizers`` library, which sees every recent word only once.
 
     Byte-level vocabularies never join letters across a single space, so a text
-    can be cut before each one.  Texts with two white-space characters in a row
-    are encoded whole.
+    can be cut before each one.  White space that follows white space, or begins
+    a text, may merge with its neighbours; such texts are encoded whole.
     """
 
-    _RUN_OF_SPACE = r"[\s\v\x1c-\x1f\x{85}\p{Z}]{2}"
+    _SPACE = r"[\s\v\x1c-\x1f\x{85}\p{Z}]"
+    _WHOLE = rf"\A{_SPACE}|{_SPACE}{{2}}"
 
     def __init__(self, spec: str):
         self.library = Tokenizer.from_str(spec)
@@ -74,7 +75,10 @@ class TextEncoder:
             some = words[i:i + 200]
             ids = np.array(self.library.encode(" " + " ".join(some), add_special_tokens=False).ids, np.int32)
             cuts = np.flatnonzero(self.opens_word[ids])
-            yield from (ids[a:b].tobytes() for a, b in zip(cuts, [*cuts[1:], len(ids)]))
+            if len(cuts) == len(some):
+                yield from (ids[a:b].tobytes() for a, b in zip(cuts, [*cuts[1:], len(ids)]))
+            else:  # a space became part of another token, so the cuts do not tell the words apart
+                yield from (self._whole(" " + word) for word in some)
 
     def pieces(self, pieces: list[str]) -> list[bytes]:
         """Ids of pieces between single spaces; those that begin with a line break follow no space.
@@ -93,11 +97,12 @@ class TextEncoder:
         return [ids if w is p else ids + self.stops[p[-1]] for p, w, ids in zip(pieces, words, known)]
 
     def __call__(self, texts: pa.Array) -> list[np.ndarray]:
+        whole = pc.match_substring_regex(texts, self._WHOLE)
         # A line break in front makes the first word one that follows no space; its own token is cut off again.
-        marked = pc.binary_join_element_wise("", pc.replace_substring(texts, "\n", " \n"), "\n")
+        marked = pc.binary_join_element_wise("", pc.replace_substring(pc.if_else(whole, "", texts), "\n", " \n"), "\n")
         ids, offsets = encode_pieces(pc.split_pattern(marked, " "), self.pieces)
         rows = [ids[a + 1:b] for a, b in zip(offsets.tolist(), offsets[1:].tolist())]
-        for i in np.flatnonzero(pc.match_substring_regex(texts, self._RUN_OF_SPACE).to_numpy(zero_copy_only=False)):
+        for i in np.flatnonzero(whole.to_numpy(zero_copy_only=False)):
             rows[i] = np.frombuffer(self._whole(texts[int(i)].as_py()), np.int32)
         return rows
 

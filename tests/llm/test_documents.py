@@ -115,6 +115,21 @@ def test_pseudonyms_keep_formats_and_links(spark):
         assert old in ("and", "+1") or old not in out[0].text
 
 
+def test_numbers_beside_others_are_replaced(spark):
+    # All personal data here is made up for the test.
+    card, grouped, account = "4041894974608795", "4041 8949 7460 8795", "AT611904300234573201"
+    texts = {f"{card} 12/27": 1, f"{grouped} 123": 1, f"0427 {grouped}": 1, f"12 {card} 3rd": 1,
+             f"{card} {grouped} 99 {card}": 3, f"{card} 1984-02-29": 2, f"{account} EUR": 1,
+             "AT61 1904 3002 3457 3201 PAID NOW": 1, "1 2 3 " * 5_000: 0}
+    for r in pseudonymize(frame(spark, list(texts)), "key").orderBy("doc_id").collect():
+        old = list(texts)[r.doc_id]
+        assert r.n_private == texts[old] and len(r.text) == len(old)
+        assert not any(v in r.text for v in (card, grouped, account, "1904 3002", "1984"))
+        assert [c for c in r.text if not c.isdigit()] == [c for c in old if not c.isdigit()]
+    kept = pseudonymize(frame(spark, [f"{card} 12/27", f"{account} EUR"]), "key").orderBy("doc_id").collect()
+    assert kept[0].text.endswith(" 12/27") and kept[1].text.endswith(" EUR")
+
+
 def test_merkle_root_and_branches(spark):
     old = "one two\nthree\n\nfour five six\nseven"
     row = spark.createDataFrame([(old, old.replace("five", "5"), old, None)], "a string, b string, c string, d string")

@@ -22,18 +22,35 @@ FIRST_DAY = "1900-01-01"
 DAY_ROOT = 270
 
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+#: Characters in a bank account number, by country.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU"}
+
+
+def _iban_shape(length: int, countries: str) -> str:
+    fours, rest = divmod(length - 4, 4)
+    return (rf"(?:{countries.replace(' ', '|')})\d{{2}}(?: ?[A-Z0-9]{{4}}){{{fours}}}"
+            + (rf" ?[A-Z0-9]{{{rest}}}" if rest else ""))
+
+
 #: What a value looks like before it is validated; the first kind that fits a place in the text is taken.
 SHAPES = {
     "email": r"[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}",
-    "iban": r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?",
+    "iban": "(?:" + "|".join(_iban_shape(n, c) for n, c in IBAN_LENGTHS.items()) + ")",
     "iso_date": r"\d{4}-\d{2}-\d{2}",
     "day_date": r"\d{2}[/.]\d{2}[/.]\d{4}",
     "ssn": r"\d{3}-\d{2}-\d{4}",
     "ip": rf"(?<!\d\.){OCTET}(?:\.{OCTET}){{3}}(?!\.\d)",
     "phone": r"\+\d{1,3}[ .-]?(?:\(\d{1,5}\)|\d{1,5})(?:[ .-]?\d{2,5}){1,4}|\(\d{3}\) ?\d{3}[ .-]\d{4}"
              r"|\d{3}[.-]\d{3}[.-]\d{4}",
-    "card": r"\d(?:[ -]?\d){12,18}",
 }
+#: Groups of digits up to a value of another kind; card numbers are looked for among them.
+_OTHER = "(?!(?:" + "|".join(SHAPES.values()) + ")(?![A-Za-z0-9]))"
+SHAPES["card"] = rf"(?=\d(?:[ -]?\d){{12}})\d++(?![A-Za-z])(?:[ -]{_OTHER}\d++(?![A-Za-z]))*+"
 ANY_SHAPE = "(?<![A-Za-z0-9])(?:" + "|".join(SHAPES.values()) + ")(?![A-Za-z0-9])"
 
 
@@ -96,13 +113,45 @@ def luhn_sum(digits: Column) -> Column:
     return F.aggregate(F.transform(F.split(F.reverse(digits), ""), weigh), F.lit(0), lambda a, b: a + b)
 
 
+def _is_card(digits: Column) -> Column:
+    return F.when(F.length(digits).between(13, 19), luhn_sum(digits) % 10 == 0).otherwise(False)
+
+
+def card_pieces(value: Column) -> Column:
+    """``value`` cut into an array so that every card number among its groups of digits is a piece of its own.
+
+    From the left, the longest valid number is taken.  One that is only a part
+    of the value needs groups of three digits or more, as cards are written.
+    """
+    def cut(groups: Column) -> Column:
+        def take(state: Column, i: Column) -> Column:
+            def spans(n: Column) -> Column:
+                span = F.slice(groups, i, n)
+                written = (n == F.size(groups)) | F.forall(span, lambda g: F.length(_digits(g)) >= 3)
+                return written & _is_card(_digits(F.array_join(span, "")))
+
+            most = F.least(F.size(groups) - i + 1, F.lit(19))
+            found = F.when(i >= state["next"], F.get(
+                F.filter(F.sequence(most, F.lit(1), F.lit(-1)), spans), F.lit(0)))
+            return _let(found, lambda n: F.when(n.isNull(), state).otherwise(F.struct(
+                F.concat(state["cuts"], F.array(i, i + n)).alias("cuts"), (i + n).alias("next"))))
+
+        start = F.struct(F.array(F.lit(1)).alias("cuts"), F.lit(1).alias("next"))
+        cuts = F.aggregate(F.sequence(F.lit(1), F.size(groups)), start, take)["cuts"]
+        return _let(F.concat(cuts, F.array(F.size(groups) + 1)), lambda c: F.transform(
+            F.slice(c, F.lit(1), F.size(c) - 1),
+            lambda at, k: F.array_join(F.slice(groups, at, F.element_at(c, k + 2) - at), "")))
+
+    several = value.rlike(r"^\d+[ -][\d -]+$") & (F.length(_digits(value)) >= 13)
+    return F.when(several, _let(F.split(value, r"(?=[ -])"), cut)).otherwise(F.array(value))
+
+
 def _card(value: Column, key: str) -> Column:
     def renumber(digits: Column) -> Column:
         inner = permute_digits(F.substring(digits, F.lit(2), F.length(digits) - 2), key)
         body = F.concat(F.substring(digits, 1, 1), inner)
         check = (10 - luhn_sum(F.concat(body, F.lit("0"))) % 10) % 10
-        valid = F.length(digits).between(13, 19) & (luhn_sum(digits) % 10 == 0)
-        return F.when(valid, _refill(value, F.concat(body, check.cast("string")))).otherwise(value)
+        return F.when(_is_card(digits), _refill(value, F.concat(body, check.cast("string")))).otherwise(value)
 
     return _let(_digits(value), renumber)
 
@@ -197,11 +246,11 @@ def pseudonymize(docs: DataFrame, key: str, text_col: str = "text", count_col: s
     """
     text = F.col(text_col)
     found = F.when(text.rlike(ANY_SHAPE), F.regexp_extract_all(text, F.lit(ANY_SHAPE), F.lit(0)))
-    values = docs.withColumn("_values", F.transform(found, lambda v: F.struct(
-        v.alias("old"), pseudonym(v, key).alias("new"))))
+    values = docs.withColumn("_values", F.transform(found, lambda v: F.transform(card_pieces(v), lambda p: F.struct(
+        p.alias("old"), pseudonym(p, key).alias("new")))))
     parts = F.zip_with(F.split(text, ANY_SHAPE, -1), F.col("_values"),
-                       lambda part, v: F.concat(part, F.coalesce(v["new"], F.lit(""))))
-    changed = F.filter("_values", lambda v: v["old"] != v["new"])
+                       lambda part, v: F.concat(part, F.coalesce(F.array_join(v["new"], ""), F.lit(""))))
+    changed = F.filter(F.flatten("_values"), lambda v: v["old"] != v["new"])
     return values.withColumns({
         text_col: F.when(F.col("_values").isNotNull(), F.array_join(parts, "")).otherwise(text),
         count_col: F.coalesce(F.size(changed), F.lit(0)).cast("bigint"),

@@ -141,6 +141,14 @@ def test_merkle_root_and_branches(spark):
     assert [tuple(w) for w in got["where"]] == [(1, 0)]
 
 
+def test_likeness_survives_an_inserted_word(spark):
+    words = [f"{w}{i}" for i, w in enumerate(RNG.choices(VOCABULARY, k=600))]
+    texts = [" ".join(words), " ".join(["added", *words]), " ".join(words[:300] + words[301:]), " ".join(words[::-1])]
+    row = spark.createDataFrame([texts], "a string, b string, c string, d string")
+    near = row.select(*(likeness(leaves(F.col("a")), leaves(F.col(x))) for x in "bcd")).first()
+    assert min(near[:2]) > 0.95 and near[2] < 0.5
+
+
 def test_next_document_over_many_ranges(spark):
     ids = RNG.sample(range(10 ** 6), 5_000)
     docs = spark.createDataFrame([(i, f"t{i}") for i in ids] + [(None, "none")], "doc_id long, text string")

@@ -15,8 +15,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Words in a leaf. Leaves never cross a line break.
-LEAF = r"[^\s]+(?:[ \t]+[^\s]+){0,2}"
+#: A word, or white space that ends a leaf because it is more than blanks.
+WORD_OR_BREAK = r"[^\s]+|[^\S \t]+"
+#: One word in this many, told by its hash, is the last of its leaf.
+LEAF_WORDS = 3
 LEAF_BITS = 24
 #: Documents that are put in order together, unless that makes more than MAX_RANGES ranges.
 RANGE_ROWS = 2_000
@@ -47,8 +49,17 @@ def root(text: Column) -> Column:
 
 
 def leaves(text: Column) -> Column:
-    """Distinct leaf hashes (``array<int>``) in order of first appearance."""
-    hashed = F.transform(F.regexp_extract_all(text, F.lit(LEAF), F.lit(0)),
+    """Distinct leaf hashes (``array<int>``) in order of first appearance.
+
+    The words themselves decide where a leaf ends, so an added or missing word
+    changes only the leaf it is in.  Leaves never cross a line break.
+    """
+    def spaced(word: Column) -> Column:
+        last = F.pmod(F.xxhash64(word), F.lit(LEAF_WORDS)) == 0
+        return F.when(word.rlike(r"^\s"), F.lit("\n")).otherwise(F.concat(word, F.when(last, "\n").otherwise(" ")))
+
+    lines = F.array_join(F.transform(F.regexp_extract_all(text, F.lit(WORD_OR_BREAK), F.lit(0)), spaced), "")
+    hashed = F.transform(F.transform(F.regexp_extract_all(lines, F.lit(r"[^\n]+"), F.lit(0)), lambda leaf: F.rtrim(leaf)),
                          lambda leaf: F.xxhash64(leaf).bitwiseAND(F.lit((1 << LEAF_BITS) - 1)).cast("int"))
     return F.array_distinct(hashed)
 

@@ -40,7 +40,7 @@ def _iban_shape(length: int, countries: str) -> str:
 #: What a value looks like before it is validated; the first kind that fits a place in the text is taken.
 SHAPES = {
     "email": r"[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}",
-    "iban": "(?:" + "|".join(_iban_shape(n, c) for n, c in IBAN_LENGTHS.items()) + ")",
+    "iban": r"(?=[A-Z]{2}\d{2})(?:" + "|".join(_iban_shape(n, c) for n, c in IBAN_LENGTHS.items()) + ")",
     "iso_date": r"\d{4}-\d{2}-\d{2}",
     "day_date": r"\d{2}[/.]\d{2}[/.]\d{4}",
     "ssn": r"\d{3}-\d{2}-\d{4}",

@@ -36,6 +36,25 @@ def test_article_text_without_surroundings(spark):
     assert extract_text(pages.limit(0)).count() == 0
 
 
+def test_layout_names_around_an_article_do_not_hide_it(spark):
+    text = "<h1>Head</h1><p>" + "Long article text. " * 9 + "</p>"
+    side = "<div class='sidebar'>Side</div><div class='site-footer'>End</div>"
+    bodies = [f"<div>{text}</div>{side}", f"<div id='page' class='has-header'>{text}{side}</div>",
+              f"<article class='post has-comments'>{text}{side}</article>", f"<form id='form1'><div>{text}</div>{side}</form>",
+              f"<div class='right-sidebar'>{text}{side}</div>",
+              f"<form><div>{text}</div><div class='comments'>{'<p>Reader says more.</p>' * 40}</div></form>"]
+    rows = [(i, f"http://h{i}.org/", page(b).replace("<body>", "<body class='right-sidebar'>")) for i, b in enumerate(bodies)]
+    got = extract_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()
+    assert [r.text for r in got] == ["Head " + ("Long article text. " * 9).strip()] * len(bodies)
+
+
+def test_menu_of_links_and_linked_title(spark):
+    rows = [(f"http://a.org/{i}", page(f"<div><h1 id='title-{'abcdef'[i]}'><a href=/>Title {i}</a></h1><p>Text {i} here.</p></div>"
+                                       f"<ul><li><a>One</a><li><a>Two {i}</a></ul>")) for i in range(6)]
+    got = extract_text(spark.createDataFrame(rows, "url string, html string")).collect()
+    assert {r.text for r in got} == {f"Title {i} Text {i} here." for i in range(6)}
+
+
 def test_wrapper_marks_optional_and_repeated_slots(spark):
     rows = [("a.org", page("<article><p>x</p><p>y</p></article>")), ("a.org", page("<article><h2>h</h2><p>x</p></article>"))]
     slots = {r.path: (r.optional, r.repeated) for r in infer_wrappers(spark.createDataFrame(rows, "host string, html string")).collect()}

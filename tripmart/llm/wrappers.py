@@ -1,15 +1,14 @@
 """Main-text extraction from web pages by inferred host wrappers.
 
-Pages of one host come from a few templates.  Each page is read as a stream of
-tags and text.  The streams of a host are aligned tag by tag, along the path of
-elements from the root: where they disagree, an element missing from some pages
-becomes optional, one that occurs again among its siblings becomes a repeated
-group, and text becomes a slot.  The result is the host's wrapper, a regular
-expression without alternatives.
-
-The alignment is a Spark aggregation over (host, path), so pages of a large
-host are merged in many tasks.  A wrapper's slots are then judged once for the
-whole host, and every page is cut with its host's slots.
+Each page is read as blocks of text along the path of elements from the root.
+What lies beside the article (menus, comments, adverts) is told from the page
+itself.  The other blocks of a host's pages are aligned by path: an element
+missing from some pages is optional, one that occurs again in a page is
+repeated, and text that differs between pages fills a slot.  Slots that hold
+links are no article text.
+
+The alignment is a Spark aggregation over (host, path), and what it finds is
+joined back to the pages that have the path, so no task holds a whole host.
 """
 
 from __future__ import annotations
@@ -18,6 +17,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -43,30 +43,54 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "del", "dfn", "
 SELF_CLOSING = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
 CONTENT = {"article", "main"}
 NOT_CONTENT = {"head", "title", "nav", "header", "footer", "aside", "form", "button", "menu", "dialog"}
-#: Words in class, id or role attributes that mark parts beside the article.
+#: Never beside the article, whatever their names say about the page's layout.
+FRAMES = {"html", "body", "main", "article"}
+#: Class, id and role names of these words mark parts beside the article.
 SIDE_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "advertising", "banner", "breadcrumb", "breadcrumbs",
               "comment", "comments", "cookie", "cookies", "consent", "disclaimer", "footer", "form", "header", "login",
               "menu", "nav", "navbar", "navigation", "newsletter", "notice", "notices", "pagination", "popup",
               "promo", "related", "reply", "replies", "respond", "search", "share", "sharing", "sidebar", "signup",
               "social", "sponsor", "sponsored", "subscribe", "widget"}
+COMMENT_WORDS = {"comment", "comments", "reply", "replies", "respond"}
+#: Words that may stand beside SIDE_WORDS in such a name: "site-footer" is a footer, "has-footer" is not.
+PLACE_WORDS = {"area", "bar", "block", "body", "bottom", "box", "button", "buttons", "container", "global", "inner",
+               "item", "items", "left", "links", "list", "main", "outer", "post", "posts", "primary", "right",
+               "secondary", "section", "site", "slot", "text", "top", "unit", "wrap", "wrapper"}
 
 
-def text_blocks(page: str) -> Iterator[tuple[str, str, int]]:
-    """``(path, text, linked characters)`` of each block of text in page order.
+class Element(NamedTuple):
+    """An open element; ``number`` counts the page's elements, ``side`` names why it may be beside the article."""
 
-    A path names the open block elements with their class, id and role words.
-    Inline elements do not part a block; line breaks and block elements do.
+    name: str
+    label: str
+    number: int
+    side: frozenset[str]
+
+
+def side_words(name: str, naming: str) -> frozenset[str]:
+    """What marks an element of this tag and these class, id and role names as beside the article."""
+    found = {name} & NOT_CONTENT
+    for words in (set(re.findall(r"[a-z]{2,}", n)) for n in naming.split()):
+        if words <= SIDE_WORDS | PLACE_WORDS:
+            found |= words & SIDE_WORDS
+    return frozenset(found)
+
+
+def text_blocks(page: str) -> Iterator[tuple[list[Element], str, int]]:
+    """``(open elements, text, linked characters)`` of each block of text in page order.
+
+    An element's label is its tag with its class, id and role words.  elements do not part a block; line breaks and block elements do.
     """
-    path: list[tuple[str, str]] = []
+    path: list[Element] = []
     words: list[str] = []
     linked, links = 0, 0
 
     def block() -> Iterator[tuple[str, str, int]]:
         text = " ".join(html.unescape("".join(words)).split())
         if text:
-            yield "/".join(label for _, label in path), text, linked
+            yield path[:], text, linked
 
-    for token in _TOKEN.finditer(page):
+    for number, token in enumerate(_TOKEN.finditer(page)):
         name = (token["name"] or "").lower()
         if token["text"]:
             words.append(token["text"])
@@ -77,76 +101,107 @@ def text_blocks(page: str) -> Iterator[tuple[str, str, int]]:
             yield from block()
             words, linked = [], 0
             if token["close"]:
-                at = next((i for i in range(len(path) - 1, -1, -1) if path[i][0] == name), None)
+                at = next((i for i in range(len(path) - 1, -1, -1) if path[i].name == name), None)
                 path = path if at is None else path[:at]
             elif name not in VOID:
-                if name in SELF_CLOSING and path and path[-1][0] == name:
+                if name in SELF_CLOSING and path and path[-1].name == name:
                     path.pop()
                 naming = " ".join(a or b or c for a, b, c in _NAMING.findall(token["attrs"])).lower()
                 marks = sorted(set(re.findall(r"[a-z]+", naming)))
-                path.append((name, ".".join([name, *marks])))
+                frame = name in FRAMES and not (name == "article" and any(e.name == name for e in path))
+                path.append(Element(name, ".".join([name, *marks]), number,
+                                    frozenset() if frame else side_words(name, naming)))
     yield from block()
 
 
-def is_beside(path: str) -> bool:
-    """Whether a slot lies in a menu, header, footer, sidebar, notice, advert, form or comment."""
-    return any(names[0] in NOT_CONTENT or not SIDE_WORDS.isdisjoint(names[1:])
-               for names in (part.split(".") for part in path.split("/")))
-
+def main_blocks(page: str) -> list[tuple[str, str, int, bool]]:
+    """``(path, text, linked characters, in an article element)`` of the blocks that may be article text.
 
-def is_article(path: str) -> bool:
-    return any(part.split(".")[0] in CONTENT for part in path.split("/"))
+    Parts beside the article are left out.  An element that holds most of the
+    page's text is not beside the article but around it; one named after
+    comments is only if all text is inside it.  Where article elements hold
+    text, only that text counts.
+    """
+    blocks = [(path, text, linked, {e.number for e in path if e.side}) for path, text, linked in text_blocks(page)
+              if not any(e.name == "head" for e in path)]
+    size = Counter()
+    for _, text, _, marked in blocks:
+        for number in marked:
+            size[number] += len(text)
+    whole = sum(len(text) for _, text, _, _ in blocks)
+    large = {e.number: e for path, _, _, _ in blocks for e in path if size[e.number] * 2 > whole}
+    around: set[int] = set()
+    for number in sorted(large):
+        if not (large[number].side <= COMMENT_WORDS and any(marked <= around for _, _, _, marked in blocks)):
+            around.add(number)
+    kept = [("/".join(e.label for e in path), text, linked, any(e.name in CONTENT for e in path))
+            for path, text, linked, marked in blocks if marked <= around]
+    return [b for b in kept if b[3]] or kept
+
+
+def _main_blocks(page: Column) -> Column:
+    """:func:`main_blocks` of a column; NULL has none."""
+    kind = pa.list_(pa.struct([("path", pa.string()), ("text", pa.string()), ("linked", pa.int64()),
+                               ("article", pa.bool_())]))
+
+    @arrow_udf("array<struct<path: string, text: string, linked: bigint, article: boolean>>")
+    def blocks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for pages in batches:
+            yield pa.chunked_array([pa.array([[dict(zip(("path", "text", "linked", "article"), b))
+                                               for b in main_blocks(source.as_py())] for source in part], kind)
+                                    for part in text_slices(pages)], kind).combine_chunks()
+
+    return blocks(page)
+
+
+def page_slots(pages: DataFrame, host_col: str = "host", html_col: str = "html") -> DataFrame:
+    """One row for each block of possible article text, without the text; a page without any has one of NULLs.
+
+    Columns: the ``host``, the ``page`` (a digest of its source), where the
+    block stands in it (``at``, from 0), its ``path``, a hash of its ``text``,
+    its ``chars`` and ``linked`` characters and whether it is in an ``article``.
+    """
+    found = pages.select(F.col(host_col).alias("host"), F.md5(F.coalesce(html_col, F.lit(""))).alias("page"),
+                         F.transform(_main_blocks(F.col(html_col)), lambda b: F.struct(
+                             b["path"].alias("path"), F.xxhash64(b["text"]).alias("text"),
+                             F.length(b["text"]).alias("chars"), b["linked"].alias("linked"),
+                             b["article"].alias("article"))).alias("blocks"))
+    return found.select("host", "page", F.posexplode_outer("blocks").alias("at", "block")).select(
+        "host", "page", "at", "block.*")
+
+
+def align(slots: DataFrame) -> DataFrame:
+    """One row for each path of each host's wrapper, from :func:`page_slots`.
+
+    Columns: the host, the ``path``, whether it is ``optional`` (missing from
+    some pages) and ``repeated`` (more than once in some), on how many different
+    ``pages`` it is, whether it is in an ``article``, and how many ``chars`` and
+    ``linked`` characters it holds over all pages.
+    """
+    in_page = slots.groupBy("host", "path", "page").agg(
+        F.min("at").alias("first"), F.max("at").alias("last"), F.sum("chars").alias("chars"),
+        F.sum("linked").alias("linked"), F.max("article").alias("article"))
+    aligned = in_page.where("path IS NOT NULL").groupBy("host", "path").agg(
+        F.count(F.lit(1)).alias("pages"), F.max(F.col("last") > F.col("first")).alias("repeated"),
+        F.sum("chars").alias("chars"), F.sum("linked").alias("linked"), F.max("article").alias("article"))
+    whole = slots.select("host", "page").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("host_pages"))
+    return aligned.join(whole.withColumnRenamed("host", "_of"), F.col("host").eqNullSafe(F.col("_of"))).select(
+        "host", "path", (F.col("pages") < F.col("host_pages")).alias("optional"), "repeated", "pages", "article",
+        "chars", "linked")
 
 
 def infer_wrappers(pages: DataFrame, host_col: str = "host", html_col: str = "html") -> DataFrame:
-    """One row for each text slot of each host's wrapper.
+    """The wrapper of each host, as :func:`align` describes it."""
+    return align(page_slots(pages, host_col, html_col))
 
-    Columns: the host, the slot's ``path``, whether it is ``optional`` (missing
-    from some pages) and ``repeated`` (more than once in some), and how many
-    ``chars`` and ``linked`` characters it holds over all pages.
-    """
-    @arrow_udf("array<struct<path: string, times: int, chars: bigint, linked: bigint>>")
-    def slots(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        kind = pa.list_(pa.struct([("path", pa.string()), ("times", pa.int32()), ("chars", pa.int64()),
-                                   ("linked", pa.int64())]))
-        for texts in batches:
-            for part in text_slices(texts):
-                rows = []
-                for page in part:
-                    times, chars, linked = Counter(), Counter(), Counter()
-                    for path, text, links in text_blocks(page.as_py()):
-                        times[path] += 1
-                        chars[path] += len(text)
-                        linked[path] += links
-                    rows.append([{"path": p, "times": n, "chars": chars[p], "linked": linked[p]}
-                                 for p, n in times.items()])
-                yield pa.array(rows, kind)
-
-    found = pages.select(F.col(host_col).alias("host"), F.explode_outer(slots(html_col)).alias("slot"))
-    aligned = found.groupBy("host", "slot.path").agg(
-        F.count(F.lit(1)).alias("pages"), F.max("slot.times").alias("times"), F.sum("slot.chars").alias("chars"),
-        F.sum("slot.linked").alias("linked"))
-    whole = pages.groupBy(F.col(host_col).alias("host")).agg(F.count(F.lit(1)).alias("host_pages"))
-    return aligned.where(F.col("path").isNotNull()).join(whole, "host").select(
-        "host", "path", (F.col("pages") < F.col("host_pages")).alias("optional"),
-        (F.col("times") > 1).alias("repeated"), "chars", "linked")
-
-
-def text_slots(wrappers: DataFrame) -> DataFrame:
-    """``(host, slots)``: the paths that hold article text, by the wrapper of each host.
-
-    Slots inside an article element count; a host without any has its text in
-    the slots that are neither beside the article nor mostly links.
-    """
-    @arrow_udf("struct<beside: boolean, article: boolean>")
-    def judge(paths: pa.Array) -> pa.Array:
-        return pa.array([{"beside": is_beside(p), "article": is_article(p)} for p in paths.to_pylist()],
-                        pa.struct([("beside", pa.bool_()), ("article", pa.bool_())]))
 
-    judged = wrappers.withColumn("judged", judge("path"))
-    kept = judged.where(~F.col("judged.beside") & (F.col("judged.article") | (F.col("linked") * 2 < F.col("chars"))))
-    slot = F.struct(F.col("judged.article").alias("article"), "path")
-    return kept.groupBy("host").agg(F.collect_list(slot).alias("slots"))
+def link_slots(wrappers: DataFrame) -> DataFrame:
+    """``(host, path)`` of the slots outside article elements that hold mostly links.
+
+    A heading that a page has once is its title, also where it links to the page.
+    """
+    title = F.col("path").rlike(r"(^|/)h[1-6][^/]*$") & ~F.col("repeated")
+    return wrappers.where(~F.col("article") & (F.col("linked") * 2 >= F.col("chars")) & ~title).select("host", "path")
 
 
 def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html", text_col: str = "text") -> DataFrame:
@@ -156,28 +211,21 @@ def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html",
     block becomes one space.  NULL and empty pages give an empty text.  Pages
     without a usable URL are treated as those of one nameless host.
     """
-    hosted = pages.withColumn("_host", url_host(F.col(url_col)))
-    # Stored first, so that its real size decides whether it is sent to all tasks or joined by host.
-    stored = fresh_location(pages.sparkSession, "text-slots")
-    text_slots(infer_wrappers(hosted, "_host", html_col)).withColumnRenamed("host", "_host").write.parquet(stored)
-    slots = pages.sparkSession.read.parquet(stored)
-    return hosted.join(slots, "_host", "left").withColumn(text_col, _cut(F.col(html_col), F.col("slots"))).drop(
-        "_host", "slots")
-
-
-def _cut(page: Column, slots: Column) -> Column:
-    @arrow_udf("string")
-    def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for htmls, kept in batches:
-            at = 0
-            for part in text_slices(htmls):
-                texts = []
-                for source, own in zip(part, kept.slice(at, len(part))):
-                    article = {s["path"]: s["article"] for s in own.as_py() or []}
-                    blocks = [(article[p], t) for p, t, _ in text_blocks(source.as_py()) if p in article]
-                    in_article = any(a for a, _ in blocks)
-                    texts.append(" ".join(t for a, t in blocks if a or not in_article))
-                at += len(part)
-                yield pa.array(texts, pa.string())
-
-    return cut(page, slots)
+    def stored(found: DataFrame, name: str) -> DataFrame:
+        # Its real size then decides whether it is sent to all tasks or joined by key.
+        path = fresh_location(pages.sparkSession, name)
+        found.write.parquet(path)
+        return pages.sparkSession.read.parquet(path)
+
+    hosted = pages.withColumn("_host", F.coalesce(url_host(F.col(url_col)), F.lit("")))
+    slots = stored(page_slots(hosted, "_host", html_col), "page-slots")
+    links = stored(link_slots(align(slots)), "link-slots")
+    beside = slots.join(links, ["host", "path"], "left_semi")
+    left_out = stored(beside.groupBy(F.col("host").alias("_host"), F.col("page").alias("_page"))
+                      .agg(F.collect_set("at").alias("_left_out")), "left-out")
+    # Only the texts of the blocks go through the join, not the pages' sources.
+    cut = hosted.withColumns({"_page": F.md5(F.coalesce(html_col, F.lit(""))),
+                              "_texts": F.transform(_main_blocks(F.col(html_col)), lambda b: b["text"])})
+    kept = F.filter("_texts", lambda _, i: ~F.coalesce(F.array_contains("_left_out", i), F.lit(False)))
+    return cut.join(left_out, ["_host", "_page"], "left").withColumn(text_col, F.array_join(kept, " ")).drop(
+        "_host", "_page", "_texts", "_left_out")

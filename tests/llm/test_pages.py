@@ -55,6 +55,14 @@ def test_menu_of_links_and_linked_title(spark):
     assert {r.text for r in got} == {f"Title {i} Text {i} here." for i in range(6)}
 
 
+def test_text_shared_by_different_pages_is_template(spark):
+    notice = "<p>All rights reserved by us.</p>"
+    rows = [(f"http://a.org/{i}", page(f"<article><h1>Title {i}</h1><p>Text {i}.</p>{notice}</article>")) for i in range(6)]
+    rows += [(f"http://b.org/{i}", page("<div><p>Only one article, in copies.</p></div>")) for i in range(9)]
+    got = extract_text(spark.createDataFrame(rows, "url string, html string")).collect()
+    assert {r.text for r in got} == {f"Title {i} Text {i}." for i in range(6)} | {"Only one article, in copies."}
+
+
 def test_wrapper_marks_optional_and_repeated_slots(spark):
     rows = [("a.org", page("<article><p>x</p><p>y</p></article>")), ("a.org", page("<article><h2>h</h2><p>x</p></article>"))]
     slots = {r.path: (r.optional, r.repeated) for r in infer_wrappers(spark.createDataFrame(rows, "host string, html string")).collect()}

@@ -4,8 +4,8 @@ Each page is read as blocks of text along the path of elements from the root.
 What lies beside the article (menus, comments, adverts) is told from the page
 itself.  The other blocks of a host's pages are aligned by path: an element
 missing from some pages is optional, one that occurs again in a page is
-repeated, and text that differs between pages fills a slot.  Slots that hold
-links are no article text.
+repeated, and text that differs between pages fills a slot.  Text that stays
+the same belongs to the template, and slots that hold links are no article text.
 
 The alignment is a Spark aggregation over (host, path), and what it finds is
 joined back to the pages that have the path, so no task holds a whole host.
@@ -56,6 +56,8 @@ COMMENT_WORDS = {"comment", "comments", "reply", "replies", "respond"}
 PLACE_WORDS = {"area", "bar", "block", "body", "bottom", "box", "button", "buttons", "container", "global", "inner",
                "item", "items", "left", "links", "list", "main", "outer", "post", "posts", "primary", "right",
                "secondary", "section", "site", "slot", "text", "top", "unit", "wrap", "wrapper"}
+#: Text is the template's if it is on this many different pages of a host, and on most that have its path.
+TEMPLATE_PAGES = 5
 
 
 class Element(NamedTuple):
@@ -204,11 +206,24 @@ def link_slots(wrappers: DataFrame) -> DataFrame:
     return wrappers.where(~F.col("article") & (F.col("linked") * 2 >= F.col("chars")) & ~title).select("host", "path")
 
 
+def template_texts(slots: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """``(host, path, text)`` of the texts that a host's pages share instead of filling in their own.
+
+    Only pages that have the path are compared, so an optional part can be
+    template too.  Copies of one page count once.
+    """
+    key = ["host", "path", "text"]
+    shared = (slots.where("path IS NOT NULL").select(*key, "page").distinct().groupBy(*key)
+              .agg(F.count(F.lit(1)).alias("same")).where(F.col("same") >= TEMPLATE_PAGES))
+    return shared.join(wrappers, ["host", "path"]).where(F.col("same") * 2 > F.col("pages")).select(*key)
+
+
 def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html", text_col: str = "text") -> DataFrame:
     """``pages`` with the main text of each page in ``text_col``; an existing column of that name is replaced.
 
     Blocks are joined by one space in page order, and white space inside a
-    block becomes one space.  NULL and empty pages give an empty text.  Pages
+    block becomes one space.  Text that a host repeats from page to page is left
+    out.  NULL and empty pages give an empty text.  Pages
     without a usable URL are treated as those of one nameless host.
     """
     def stored(found: DataFrame, name: str) -> DataFrame:
@@ -219,8 +234,11 @@ def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html",
 
     hosted = pages.withColumn("_host", F.coalesce(url_host(F.col(url_col)), F.lit("")))
     slots = stored(page_slots(hosted, "_host", html_col), "page-slots")
-    links = stored(link_slots(align(slots)), "link-slots")
-    beside = slots.join(links, ["host", "path"], "left_semi")
+    wrappers = stored(align(slots), "wrappers")
+    links = stored(link_slots(wrappers), "link-slots")
+    fixed = stored(template_texts(slots, wrappers), "template-texts")
+    beside = slots.join(links, ["host", "path"], "left_semi").select(slots.columns).unionByName(
+        slots.join(fixed, ["host", "path", "text"], "left_semi").select(slots.columns))
     left_out = stored(beside.groupBy(F.col("host").alias("_host"), F.col("page").alias("_page"))
                       .agg(F.collect_set("at").alias("_left_out")), "left-out")
     # Only the texts of the blocks go through the join, not the pages' sources.

@@ -8,19 +8,23 @@ counts and digests, so results can be compared without storing texts twice.
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.llm.bpe import bpe_decode, bpe_encode
 from tripmart.llm.decontaminate import find_benchmark_matches
+from tripmart.llm.manifest import dataset_proofs, fold_proof, proof_digest, row_digest
 from tripmart.llm.merkle import leaves, likeness, root as root_hash, with_next_document, written
 from tripmart.llm.packed import read_packed, write_packed
 from tripmart.llm.pii import pseudonymize
+from tripmart.llm.quality import BASE_POLICY, passes, quality_ledger
 from tripmart.llm.simhash import near_duplicate_groups
 from tripmart.llm.tokencount import count_tokens
 from tripmart.llm.toxicity import fit_toxicity, labelled_sample, toxicity_score
 from tripmart.llm.urlfilter import JUNK_RULES, filter_urls, site_rule
+from tripmart.llm.whitening import whiten
 from tripmart.llm.wrappers import extract_text
 from tripmart.session import checkpoint_root, fresh_location
 from tripmart.sources.tables import TripTables
@@ -29,6 +33,8 @@ from tripmart.sources.tables import TripTables
 HELD_OUT_FOLDS = 5
 #: Stands in for a secret; set CORPUS_PSEUDONYM_KEY where pseudonyms must not be recomputable.
 DEFAULT_KEY = "corpus"
+#: Every third document, by a checksum of its id, is checked against a copy with changed letters.
+TAMPERED_FOLDS = 3
 #: Id stored after every document's tokens.
 END_ID = 2
 #: Hosts and paths decided by name; where several fit, the longest does.
@@ -55,10 +61,15 @@ def pseudonym_key() -> str:
     return os.environ.get("CORPUS_PSEUDONYM_KEY", DEFAULT_KEY)
 
 
+def first_fold(folds: int, id_col: str = "doc_id") -> Column:
+    """Whether a document falls into the first of so many folds by its id; documents without an id do not."""
+    fold = F.pmod(F.crc32(F.col(id_col).cast("string").cast("binary")), F.lit(folds))
+    return F.coalesce(fold == 0, F.lit(False))
+
+
 def held_out(id_col: str = "doc_id") -> Column:
     """Whether a document is kept for testing; documents without an id are not."""
-    fold = F.pmod(F.crc32(F.col(id_col).cast("string").cast("binary")), F.lit(HELD_OUT_FOLDS))
-    return F.coalesce(fold == 0, F.lit(False))
+    return first_fold(HELD_OUT_FOLDS, id_col)
 
 
 def run_bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
@@ -143,3 +154,36 @@ def run_page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The article text of every page."""
     texts = extract_text(table(spark, root, "pages").select("page_id", "url", "html"))
     return texts.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def run_whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding's coordinates along the leading principal components, with unit variance each."""
+    rows, model = whiten(table(spark, root, "embeddings"))
+    explained = F.array(*[F.lit(e) for e in (model.explained if model else [])]).cast("array<double>")
+    return (rows.select("id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+            .select(F.col("id").alias("vec_id"), (F.col("place") + 1).alias("component"),
+                    F.lit(model.n if model else 0).cast("bigint").alias("n"), "deviation", "whitened",
+                    F.get(explained, F.col("place")).alias("explained"),
+                    F.lit(model.identity_error if model else 0.0).alias("identity_error")))
+
+
+def run_quality_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Quality measurements, failure bits and verdict of every document."""
+    ledger = quality_ledger(table(spark, root, "documents"))
+    counts = [F.col(f"measured.{name}") for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines",
+                                                     "n_repeat_words")]
+    return ledger.select(F.col("id").alias("doc_id"), *counts, (~passes(F.col("failed"), BASE_POLICY)).alias("base_failed"),
+                         passes(F.col("failed")).alias("kept"), "failed")
+
+
+def run_dataset_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's leaf, proof and root in the corpus manifest, checked against copies with changed letters."""
+    docs = table(spark, root, "documents")
+    others = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    received = F.when(first_fold(TAMPERED_FOLDS), row_digest([*others, lowered]))
+    proofs = dataset_proofs(docs, F.col("doc_id"), F.col("lang"), row_digest([*others, F.col("text")]), received)
+    folded = fold_proof(F.coalesce("claimed", "leaf"), F.col("proof"))
+    return (proofs.select(F.col("key").alias("doc_id"), "leaf", "subroot", "root",
+                          proof_digest(F.col("proof")).alias("proof_sha256"), folded.alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == F.col("root")))

@@ -206,9 +206,10 @@ def dataset_proofs(rows: DataFrame, key: Column, group: Column, digest: Column,
     named = F.coalesce(F.concat(F.lit("="), group.cast("string")), F.lit("-"))
     kind = rows.select(key.alias("key")).schema["key"].dataType.simpleString()
     claimed = F.lit(None).cast("string") if claimed is None else claimed
-    leaves = _placed(rows.select(key.alias("key"), named.alias("grp"), digest.alias("digest"),
-                                 claimed.alias("claimed")))
-    groups = _swept_up(leaves)
+    # Range partitioning looks at its input twice; stored digests spare it a second reading of the rows.
+    leaves = store_aside(rows.select(key.alias("key"), named.alias("grp"), digest.alias("digest"),
+                                     claimed.alias("claimed")), "manifest-digests")
+    groups = _swept_up(_placed(leaves))
     subroots = _placed(groups[-1].select(F.col("grp").alias("key"), F.lit("").alias("grp"), "digest"))
     dataset = _swept_up(subroots)
     top = dataset[-1].first()

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import random
 import re
 
 import pytest
@@ -82,3 +83,32 @@ def test_text_after_a_request_body_and_trailing_newlines_are_refused(spark):
     assert validate_run_requests(newline).first().reason == "bad_start"
     with pytest.raises(ValueError):
         check_month("2024-01\n")
+
+
+def test_retries_match_a_plain_loop_across_ranges(spark):
+    """Made-up requests whose chains of retries are longer than one stored range."""
+    from tripmart.operators.requests import request_retries
+
+    rng = random.Random(2)
+    at, rows = dt.datetime(2024, 3, 1), []
+    for i in range(400):
+        at += dt.timedelta(seconds=rng.choice([0, 1, 59, 60, 61]) if rng.random() < 0.4 else 7)
+        rows.append((1000 - i, at, "{}" if 60 < i < 250 else rng.choice([None, "", "{}", "{} ", "x"])))
+    expected, run, before = [], None, None
+    for row in sorted(rows, key=lambda r: (r[1], r[0])):
+        if before and row[2] == before[2] and row[1] - before[1] <= dt.timedelta(seconds=60):
+            expected.append((row[0], row[1], before[0], run))
+        else:
+            run = row[0]
+        before = row
+    requests = spark.createDataFrame(rows, "request_id long, received_at timestamp, body string").repartition(7)
+    assert sorted(tuple(r) for r in request_retries(requests).collect()) == sorted(expected)
+    assert request_retries(requests.limit(0)).count() == 0
+
+
+def test_retry_report_matches_sql(spark, sf001):
+    from tests.compare import assert_same_rows
+    from tripmart.plans.checks import run_request_retry_report
+    from tripmart.sqltext import sql_file
+
+    assert_same_rows(run_request_retry_report(spark, sf001), sql_file("operators/request_retries.sql"), sf001)

@@ -75,6 +75,44 @@ def assign_trip_ids(facts: DataFrame) -> DataFrame:
     return facts.select(F.expr("uuid()").alias("trip_id"), *facts.columns)
 
 
+#: Identical trips are written out in runs of this many, so that many copies spread over many tasks.
+COPIES_PER_RUN = 10_000
+
+
+def _value_text(name: str, dtype: str) -> Column:
+    """A value as unambiguous text: its length and digits, or ``-`` for NULL."""
+    value = F.col(name)
+    if dtype == "timestamp":
+        value = F.unix_micros(value)
+    elif dtype in ("float", "double"):
+        value = value + F.lit(0.0)
+    text = value.cast("string")
+    return F.coalesce(F.concat(F.octet_length(text).cast("string"), F.lit(":"), text), F.lit("-"))
+
+
+def stable_trip_ids(facts: DataFrame) -> DataFrame:
+    """Add a ``trip_id`` first that depends only on the trip, so a reload keeps it.
+
+    The id is a hash of all values and of the copy's number among identical
+    trips.  Identical trips are counted, which Spark combines per task, and
+    written out again by number: a trip repeated very often is never gathered
+    in one task.
+    """
+    content = F.concat(*[_value_text(name, dtype) for name, dtype in facts.dtypes])
+    groups = (facts.groupBy(*facts.columns).agg(F.count(F.lit(1)).alias("copies"))
+              .withColumn("content", content))
+    runs = F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("copies") - 1) / COPIES_PER_RUN))
+    few = groups.where(F.col("copies") <= COPIES_PER_RUN).withColumn("run", F.lit(0).cast("bigint"))
+    many = groups.where(F.col("copies") > COPIES_PER_RUN).withColumn("run", F.explode(runs)).repartition("content", "run")
+    first = F.col("run") * COPIES_PER_RUN
+    last = F.least(F.col("copies"), first + COPIES_PER_RUN) - 1
+    copies = few.unionByName(many).withColumn("copy", F.explode(F.sequence(first, last)))
+    digest = F.sha2(F.concat("content", F.lit("#"), F.col("copy").cast("string")), 256)
+    starts, lengths = (1, 9, 13, 17, 21), (8, 4, 4, 4, 12)
+    trip_id = F.concat_ws("-", *[F.substring(digest, start, length) for start, length in zip(starts, lengths)])
+    return copies.select(trip_id.alias("trip_id"), *facts.columns)
+
+
 def valid_facts(bronze: DataFrame) -> DataFrame:
     """Projected, valid facts of bronze rows, without ids (for reports)."""
     return filter_valid_trips(project_fact(bronze))

@@ -6,11 +6,11 @@ any other JSON value; NULL, blank, broken or non-object bodies count as ``{}``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.months import DEFAULT_LAG_MONTHS, MONTH_PATTERN, lagged_month_col, months_between_inclusive
-from tripmart.sources.sinks import WRITE_MODES
+from tripmart.sources.sinks import WRITE_MODES, store_aside
 
 DEFAULT_MODE = "replace_months"
 
@@ -58,3 +58,40 @@ def validate_run_requests(requests: DataFrame, lag: int = DEFAULT_LAG_MONTHS) ->
                      F.when(valid, months_between_inclusive(F.col("start_month"), F.col("end_month")))
                      .alias("months"),
                      valid.alias("valid"), "reason")
+
+
+#: A request repeating the one before it within this time is a retry.
+RETRY_GAP = "interval 60 seconds"
+
+
+def request_retries(requests: DataFrame) -> DataFrame:
+    """Requests with the same body as the request just before them, at most a minute earlier.
+
+    ``run_request_id`` is the request that the chain of retries began with.
+    Requests are stored in ranges of ``(received_at, request_id)`` and each
+    range is searched on its own.  What crosses a border is carried over: the
+    last request of the earlier ranges, and the last one that is no retry.
+    """
+    order = ["received_at", "request_id"]
+    in_ranges = (requests.select("request_id", "received_at", "body").repartitionByRange(*order)
+                 .withColumn("range", F.spark_partition_id()))
+    rows = store_aside(in_ranges, "requests")
+    in_range = Window.partitionBy("range").orderBy(*order)
+    # One row per range; their number follows the partitions, not the requests.
+    ranges_before = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+
+    request = F.struct("received_at", "request_id", "body")
+    borders = rows.groupBy("range").agg(F.max_by(request, F.struct(*order)).alias("last"))
+    borders = borders.select("range", F.last("last").over(ranges_before).alias("carried"))
+    previous = F.coalesce(F.lag(request).over(in_range), F.col("carried"))
+    linked = rows.join(borders, "range").withColumn("previous", previous)
+    repeats = (F.col("body").eqNullSafe(F.col("previous.body"))
+               & (F.col("received_at") <= F.col("previous.received_at") + F.expr(RETRY_GAP)))
+    marked = (linked.withColumn("retry", F.coalesce(F.col("previous").isNotNull() & repeats, F.lit(False)))
+              .withColumn("original", F.when(~F.col("retry"), F.struct(*order))))
+    originals = marked.groupBy("range").agg(F.max("original").alias("last"))
+    originals = originals.select("range", F.last("last", ignorenulls=True).over(ranges_before).alias("carried_original"))
+    run = F.coalesce(F.last("original", ignorenulls=True).over(in_range), F.col("carried_original"))
+    return (marked.join(originals, "range").withColumn("run", run).where("retry")
+            .select("request_id", "received_at", F.col("previous.request_id").alias("previous_request_id"),
+                    F.col("run.request_id").alias("run_request_id")))

@@ -19,11 +19,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.functions import months
-from tripmart.operators.conform import conform_layouts, in_file_month, to_bronze
+from tripmart.operators.conform import add_lineage, conform_layouts, filter_event_month, in_file_month
 from tripmart.sources import contracts, sinks
 from tripmart.session import checkpoint_root
 from tripmart.sources.tables import raw_files_of, scan_table
-from tripmart.sources.warehouse import Warehouse, months_to_load
+from tripmart.sources.warehouse import MonthsAlreadyStored, Warehouse, months_to_load
 
 
 class MissingMonthFile(FileNotFoundError):
@@ -31,38 +31,46 @@ class MissingMonthFile(FileNotFoundError):
 
 
 def scan_monthly_files(spark: SparkSession, template: str, window: list[str]) -> list[DataFrame]:
-    """Read each month's raw file with its own schema and tag rows with the file name.
+    """Read each month's raw file with its own schema, tagged with its name and month.
 
     ``template`` contains ``{month}`` (``YYYY-MM``), for example
     ``s3://landing/trips_{month}.parquet``.  A missing file fails the read.
     """
     out = []
     for month in window:
-        path = template.format(month=month)
-        out.append(scan_table(spark, path).withColumn("source_file", F.lit(months.file_name(month))))
+        path = template.format(month=months.check_month(month))
+        out.append(scan_table(spark, path).withColumns({
+            "source_file": F.lit(path.rstrip("/").rpartition("/")[2]), "file_month": F.lit(month)}))
     return out
 
 
+def conformed_files(layouts: list[DataFrame], wanted: list[str]) -> DataFrame:
+    """Conformed raw rows of the given months' files, with ``source_file`` and ``file_month``."""
+    tagged = [df if "file_month" in df.columns
+              else df.withColumn("file_month", months.file_month(F.col("source_file")))
+              for df in raw_files_of(layouts, wanted)]
+    return conform_layouts(tagged, carry=("source_file", "file_month"))
+
+
 def file_counts(raw: DataFrame) -> dict[str, tuple[int, int]]:
     """``{month: (raw rows, in-month rows)}`` per raw file month; one small row per month."""
-    month = months.file_month(F.col("source_file"))
-    rows = (raw.groupBy(month.alias("m"))
+    rows = (raw.groupBy("file_month")
             .agg(F.count(F.lit(1)).alias("raw"),
-                 F.count_if(in_file_month(F.col("tpep_pickup_datetime"), month)).alias("kept"))
+                 F.count_if(in_file_month(F.col("tpep_pickup_datetime"), F.col("file_month"))).alias("kept"))
             .collect())
-    return {r["m"]: (r["raw"], r["kept"]) for r in rows}
+    return {r["file_month"]: (r["raw"], r["kept"]) for r in rows}
 
 
-def observed_counts(raw: DataFrame, window: list[str]) -> tuple[DataFrame, Observation, list[str]]:
+def observed_counts(raw: DataFrame, window: list[str]) -> tuple[DataFrame, Observation]:
     """``raw`` with per-month row and in-month counts collected while it is written."""
     observation = Observation("raw_file_counts")
     metrics = []
     for i, m in enumerate(window):
-        of_file = F.col("source_file") == months.file_name(m)
+        of_file = F.col("file_month") == m
         metrics.append(F.count_if(of_file).alias(f"raw_{i}"))
         metrics.append(F.count_if(of_file & F.coalesce(months.in_month(F.col("tpep_pickup_datetime"), m),
                                                        F.lit(False))).alias(f"kept_{i}"))
-    return raw.observe(observation, *metrics), observation, window
+    return raw.observe(observation, *metrics), observation
 
 
 def counts_from(observation: Observation, window: list[str]) -> dict[str, tuple[int, int]]:
@@ -85,61 +93,101 @@ def ingest_window(spark: SparkSession, layouts: list[DataFrame], warehouse: Ware
                   files_per_month: int | None = None, empty_means_missing: bool = True) -> DataFrame:
     """Ingest every month of ``[start, end]`` into bronze; returns per-month counts.
 
+    See :func:`ingest_months`, which loads the same way any list of months.
+    """
+    window = months.month_window(start, end)
+    counts = ingest_months(spark, layouts, warehouse, window, mode, load_time, files_per_month, empty_means_missing)
+    return counts_frame(spark, window, counts)
+
+
+def ingest_months(spark: SparkSession, layouts: list[DataFrame], warehouse: Warehouse, window: list[str],
+                  mode: str = "replace_months", load_time: _dt.datetime | None = None,
+                  files_per_month: int | None = None,
+                  empty_means_missing: bool = True) -> dict[str, tuple[int, int]]:
+    """Ingest the files of the given months; returns ``{month: (raw rows, stored rows)}`` of those it read.
+
     ``layouts`` are raw DataFrames (one per file layout) whose rows carry
-    ``source_file``.  ``replace_months`` replaces the window's months;
+    ``source_file``.  ``replace_months`` replaces the given months;
     ``overwrite`` also removes all others; ``append`` adds to what a month
     holds; ``ignore`` loads only months that hold no rows, and
-    ``errorifexists`` refuses the window if one does.  ``files_per_month``
+    ``errorifexists`` refuses the run if one does.  ``files_per_month``
     caps the files of each month in the ``year=/month=`` file sink.
 
     When files are rows of layout tables, a month without rows has no file
     and fails the run, so a narrow counting pass runs before any write.  When
     each month is its own file (read with :func:`scan_monthly_files`, which
-    already fails on a missing path), pass ``empty_means_missing=False``: the
-    raw files are then read once, the counts are observed during the write,
-    and an empty file's month is skipped with its bronze rows left as they
-    are.
+    already fails on a missing path), pass ``empty_means_missing=False``.  An
+    empty file's month then keeps the bronze rows it has, in every mode:
+    ``overwrite`` removes the months that were not asked for, and with nothing
+    but empty files it changes nothing at all.  Other modes read the raw files
+    once, and count during the write.
     """
-    window = months.month_window(start, end)
     sinks.check_mode(mode)
-    wanted, mode = months_to_load(warehouse.read_bronze(spark), window, mode)
+    before = warehouse.read_bronze(spark)
+    wanted, mode = months_to_load(before, window, mode)
     if not wanted:
-        return counts_frame(spark, window, {})
-    raw = conform_layouts(raw_files_of(layouts, wanted))
-    if empty_means_missing:
+        return {}
+    raw = conformed_files(layouts, wanted)
+    observation, counts = None, {}
+    if empty_means_missing or mode == "overwrite":
         counts = file_counts(raw)
-        empty = [m for m in wanted if counts.get(m, (0, 0))[0] == 0]
-        if empty:
+        empty = [m for m in wanted if m not in counts]
+        if empty and empty_means_missing:
             raise MissingMonthFile(f"no raw file for month(s) {', '.join(empty)}; nothing was written")
-        cleared = [m for m in wanted if counts[m][1] == 0]
-        bronze = contracts.enforce_contract(to_bronze(raw, load_time), contracts.BRONZE)
-        if mode == "append":
-            checkpoint_root(spark)
-            bronze = bronze.checkpoint()
-        sinks.write_month_table(bronze, warehouse.bronze_table, mode, clear_months=cleared)
+        if not counts:
+            return {}
     else:
-        # Each month is its own file and a missing one already failed the scan: the
-        # counts are observed during the single write, and stray-only months are
-        # emptied right after it.
-        observed, observation, _ = observed_counts(raw, wanted)
-        bronze = contracts.enforce_contract(to_bronze(observed, load_time), contracts.BRONZE)
-        if mode == "append":
-            checkpoint_root(spark)
-            bronze = bronze.checkpoint()
-        sinks.write_month_table(bronze, warehouse.bronze_table, mode)
+        raw, observation = observed_counts(raw, wanted)
+    bronze = contracts.enforce_contract(add_lineage(filter_event_month(raw, F.col("file_month")), load_time),
+                                        contracts.BRONZE)
+    if mode == "overwrite" and empty and before is not None:
+        bronze = bronze.unionByName(before.select(*contracts.BRONZE.names).where(F.col("ingestion_month").isin(empty)))
+    if mode == "append":
+        checkpoint_root(spark)
+        bronze = bronze.checkpoint()
+    cleared = [m for m in wanted if m in counts and counts[m][1] == 0]
+    sinks.write_month_table(bronze, warehouse.bronze_table, mode, clear_months=cleared)
+    if observation is not None:
+        # A missing file already failed the scan; months of strays only are emptied right after the write.
         counts = counts_from(observation, wanted)
         cleared = [m for m in wanted if m in counts and counts[m][1] == 0]
-        if cleared and mode in ("replace_months", "overwrite"):
+        if cleared and mode == "replace_months":
             sinks.clear_partitions(bronze, warehouse.bronze_table, ["ingestion_month"],
                                    [{"ingestion_month": m} for m in cleared])
     # An append adds the same new rows to the files; otherwise both hold what the table now has.
     stored = warehouse.read_bronze(spark)
+    if stored is not None and warehouse.bronze_files is not None:
+        written = bronze if mode == "append" else stored.select(
+            *contracts.BRONZE.names).where(F.col("ingestion_month").isin(wanted))
+        sinks.write_month_files(written, warehouse.bronze_files, mode, files_per_month, clear_months=cleared)
+    return counts
+
+
+def month_rows(stored: DataFrame | None) -> dict[str, int]:
+    """Rows per ``ingestion_month`` of a stored table."""
     if stored is None:
-        return counts_frame(spark, window, counts)
-    written = bronze if mode == "append" else stored.select(
-        *contracts.BRONZE.names).where(F.col("ingestion_month").isin(wanted))
-    sinks.write_month_files(written, warehouse.bronze_files, mode, files_per_month, clear_months=cleared)
-    return counts_frame(spark, window, counts)
+        return {}
+    return {r["ingestion_month"]: r["count"] for r in stored.groupBy("ingestion_month").count().collect()}
+
+
+def ingest_effects(spark: SparkSession, layouts: list[DataFrame], warehouse: Warehouse, start: str, end: str,
+                   mode: str) -> DataFrame:
+    """Ingest a window and report, for every month of the window or of bronze, its rows before and after.
+
+    ``loaded`` tells whether the run stored rows of the month's file.  A run that
+    ``errorifexists`` refuses is reported as having changed nothing.
+    """
+    window = months.month_window(start, end)
+    before = month_rows(warehouse.read_bronze(spark))
+    try:
+        counts = ingest_months(spark, layouts, warehouse, window, mode)
+    except MonthsAlreadyStored:
+        counts = {}
+    after = month_rows(warehouse.read_bronze(spark))
+    rows = [(mode, m, before.get(m, 0), after.get(m, 0), counts.get(m, (0, 0))[1] > 0)
+            for m in sorted({*window, *before})]
+    return spark.createDataFrame(rows, "write_mode string, ingestion_month string, rows_before bigint, "
+                                       "rows_after bigint, loaded boolean")
 
 
 def ingest_month(spark: SparkSession, layouts: list[DataFrame], warehouse: Warehouse, month: str,

@@ -131,3 +131,8 @@ def run_filter_valid_trips(spark: SparkSession, root: str) -> DataFrame:
 
 def run_assign_trip_ids(spark: SparkSession, root: str) -> DataFrame:
     return assign_trip_ids(valid_facts(TripTables(spark, root).bronze())).select("trip_id", "ingestion_month")
+
+
+def run_request_retry_report(spark: SparkSession, root: str) -> DataFrame:
+    """Load requests that only repeat the one before them, and the request to run instead."""
+    return requests.request_retries(TripTables(spark, root).run_requests())

@@ -18,7 +18,7 @@ from tripmart.functions import months
 from tripmart.functions.trip import MONEY_SUM_TYPE
 from tripmart.operators import dimensions
 from tripmart.operators.dates import calendar_rows, new_dates, repair_dim_date
-from tripmart.operators.facts import assign_trip_ids, project_fact, valid_facts, valid_trip
+from tripmart.operators.facts import assign_trip_ids, project_fact, stable_trip_ids, valid_facts, valid_trip
 from tripmart.session import checkpoint_root
 from tripmart.sources import contracts, sinks
 from tripmart.sources.tables import scan_month_range
@@ -96,23 +96,34 @@ def finish_facts(clustered: DataFrame) -> DataFrame:
 
 
 def load_gold_window(spark: SparkSession, bronze: DataFrame, zone_lookup: DataFrame, warehouse: Warehouse,
-                     start: str, end: str, mode: str = "replace_months") -> DataFrame:
+                     start: str, end: str, mode: str = "replace_months", stable_ids: bool = False) -> DataFrame:
     """Rebuild gold for ``[start, end]``; returns one report row per window month.
 
-    ``replace_months`` replaces the window's months and keeps the rest;
-    ``overwrite`` makes the fact table exactly the window (applied once, not
+    See :func:`load_gold_months`, which loads the same way any list of months.
+    """
+    window = months.month_window(start, end)
+    counts = load_gold_months(spark, scan_month_range(bronze, start, end), zone_lookup, warehouse, window, mode,
+                              stable_ids)
+    return report_frame(spark, window, counts)
+
+
+def load_gold_months(spark: SparkSession, bronze: DataFrame, zone_lookup: DataFrame, warehouse: Warehouse,
+                     window: list[str], mode: str = "replace_months",
+                     stable_ids: bool = False) -> dict[str, tuple[int, int, object]]:
+    """Rebuild gold for the given months; returns ``{month: (bronze rows, facts, sum of totals)}``.
+
+    ``replace_months`` replaces the given months and keeps the rest;
+    ``overwrite`` makes the fact table exactly these months (applied once, not
     month by month); ``append`` adds rows, so a rerun duplicates them;
     ``ignore`` loads only months without facts, and ``errorifexists`` refuses
-    the window before any write if one has some.  A
-    month without bronze rows is skipped and left as it was; a window without
-    any bronze rows writes nothing at all.
+    the run before any write if one has some.  A month without bronze rows is
+    skipped and left as it was; without any bronze rows nothing at all is
+    written.  With ``stable_ids`` a trip keeps its id over reloads; otherwise
+    ids are random.
     """
-    window = months.month_window(start, end)
     sinks.check_mode(mode)
     wanted, mode = months_to_load(warehouse.read_gold(spark, "fact_trips"), window, mode)
-    window_bronze = scan_month_range(bronze, start, end)
-    if len(wanted) < len(window):
-        window_bronze = window_bronze.where(F.col("ingestion_month").isin(wanted))
+    window_bronze = bronze.where(F.col("ingestion_month").isin(wanted))
     profile = window_profile(window_bronze)
     counts = month_counts(profile)
     loaded = [m for m in window if counts.get(m, (0, 0, None))[0] > 0]
@@ -120,9 +131,12 @@ def load_gold_window(spark: SparkSession, bronze: DataFrame, zone_lookup: DataFr
         replace_dimensions(spark, zone_lookup, warehouse)
         extend_dim_date(spark, profile_dates(profile), warehouse, mode)
         emptied = [m for m in loaded if counts[m][1] == 0] if mode == "replace_months" else []
-        sinks.write_clustered(valid_facts(window_bronze), warehouse.gold("fact_trips"), mode,
-                              clear_months=emptied, finish=finish_facts)
-    return report_frame(spark, window, counts)
+        facts = valid_facts(window_bronze)
+        if stable_ids:
+            facts = contracts.enforce_contract(stable_trip_ids(facts), contracts.FACT_TRIPS)
+        sinks.write_clustered(facts, warehouse.gold("fact_trips"), mode, clear_months=emptied,
+                              finish=None if stable_ids else finish_facts)
+    return counts
 
 
 def load_gold_month(spark: SparkSession, bronze: DataFrame, zone_lookup: DataFrame, warehouse: Warehouse,
@@ -209,3 +223,21 @@ def run_write_clustered_facts(spark: SparkSession, root: str) -> DataFrame:
     path = fresh_location(spark, "facts")
     sinks.write_clustered(facts, path, "replace_months", finish=finish_facts)
     return spark.read.parquet(path).select(*contracts.FACT_COLUMN_NAMES)
+
+
+def run_stable_trip_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Facts of every bronze month with ids that a reload keeps."""
+    from tripmart.sources.tables import TripTables
+
+    return stable_trip_ids(valid_facts(TripTables(spark, root).bronze())).select(*contracts.FACT_COLUMN_NAMES)
+
+
+def run_curve_clustered_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Facts of every bronze month written along a curve through their zones, read back."""
+    from tripmart.session import fresh_location
+    from tripmart.sources.curve import write_along_curve
+    from tripmart.sources.tables import TripTables
+
+    path = fresh_location(spark, "facts")
+    write_along_curve(valid_facts(TripTables(spark, root).bronze()), path, finish=finish_facts)
+    return spark.read.parquet(path).select(*contracts.FACT_COLUMN_NAMES)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.calendar import is_weekend
 from tripmart.functions.trip import MONEY_SUM_TYPE, money_sum
-from tripmart.operators import dimensions
+from tripmart.operators import dimensions, sweeps
 from tripmart.operators.dates import dim_date
 from tripmart.operators.facts import valid_facts
 from tripmart.sources.sinks import store_aside
@@ -566,3 +566,13 @@ def zone_speed_anomalies(facts: DataFrame, max_mph: float = 100.0, max_miles: fl
 
 def run_zone_speed_anomalies(spark: SparkSession, root: str) -> DataFrame:
     return zone_speed_anomalies(_facts(spark, root)[1])
+
+
+def run_peak_trips_in_progress(spark: SparkSession, root: str) -> DataFrame:
+    """The most trips under way at once per pickup date, to size the fleet."""
+    return sweeps.peak_trips_in_progress(valid_facts(TripTables(spark, root).bronze()))
+
+
+def run_zone_cab_shortfall(spark: SparkSession, root: str) -> DataFrame:
+    """Empty cabs each zone needs per date beyond those that arrive with passengers."""
+    return sweeps.zone_cab_shortfall(valid_facts(TripTables(spark, root).bronze()))

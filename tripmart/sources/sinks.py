@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.session import checkpoint_root, fresh_location
+from tripmart.sources.catalog import TableName, clear_named_partitions, create, insert, read_named
 
 WRITE_MODES = ("replace_months", "overwrite", "append", "ignore", "errorifexists")
 
@@ -31,6 +32,9 @@ def _partition_path(root: str, values: dict[str, str]) -> str:
 def clear_partitions(df: DataFrame, root: str, partition_cols: Sequence[str],
                      partitions: Sequence[dict[str, str]]) -> None:
     """Replace each listed partition of the table at ``root`` with no rows."""
+    if isinstance(root, TableName):
+        clear_named_partitions(df.sparkSession, root, partitions)
+        return
     data_cols = [c for c in df.columns if c not in partition_cols]
     empty = df.select(*data_cols).limit(0)
     for values in partitions:
@@ -57,6 +61,9 @@ def write_partitions(df: DataFrame, root: str, partition_cols: Sequence[str], mo
     ``append``, ``ignore`` and ``errorifexists`` are Spark's save modes.
     """
     check_mode(mode)
+    if isinstance(root, TableName):
+        _write_named_partitions(df, root, partition_cols, mode, clear)
+        return
     writer = df.write.partitionBy(*partition_cols)
     if mode == "replace_months":
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(root)
@@ -70,6 +77,22 @@ def write_partitions(df: DataFrame, root: str, partition_cols: Sequence[str], mo
         writer.mode(mode).option("partitionOverwriteMode", "static").parquet(root)
 
 
+def _write_named_partitions(df: DataFrame, name: TableName, partition_cols: Sequence[str], mode: str,
+                            clear: Sequence[dict[str, str]]) -> None:
+    """:func:`write_partitions` for a catalog table, which is created on its first write."""
+    if read_named(df.sparkSession, name) is None:
+        create(df, name, partition_cols)
+        return
+    if mode in ("ignore", "errorifexists"):
+        create(df, name, partition_cols, mode)
+    elif mode == "overwrite":
+        insert(_completed(df), name, replace="all")
+    else:
+        insert(df, name, replace="partitions" if mode == "replace_months" else None)
+        if mode == "replace_months":
+            clear_named_partitions(df.sparkSession, name, clear)
+
+
 def write_month_files(bronze: DataFrame, root: str, mode: str = "replace_months",
                       files_per_month: int | None = None, clear_months: Sequence[str] = ()) -> None:
     """Bronze rows as ``year=YYYY/month=MM`` Parquet files.
@@ -100,9 +123,18 @@ def write_month_table(bronze: DataFrame, root: str, mode: str = "replace_months"
 
 def write_table(df: DataFrame, path: str, mode: str = "append") -> None:
     """Append to, replace, skip or refuse a whole unpartitioned table; a failed replace keeps the old rows."""
-    if mode in ("replace_months", "overwrite"):
-        df, mode = _completed(df), "overwrite"
-    df.write.mode(mode).parquet(path)
+    replaces = mode in ("replace_months", "overwrite")
+    if isinstance(path, TableName) and read_named(df.sparkSession, path) is not None:
+        if replaces or mode == "append":
+            insert(_completed(df) if replaces else df, path, replace="all" if replaces else None)
+        else:
+            create(df, path, mode=mode)
+    elif isinstance(path, TableName):
+        create(df, path)
+    elif replaces:
+        _completed(df).write.mode("overwrite").parquet(path)
+    else:
+        df.write.mode(mode).parquet(path)
 
 
 def store_aside(df: DataFrame, label: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql.utils import AnalysisException
 
 from tripmart.functions import months
 from tripmart.session import use_utc
+from tripmart.sources.catalog import TableName, read_named
 
 RAW_LAYOUTS = ("trip_records", "trip_records_v1")
 
@@ -28,12 +29,16 @@ def table_paths(root: str, name: str) -> list[str]:
 
 
 def scan_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read a whole stored table."""
+    """Read a whole stored table, by path or by catalog name."""
+    if isinstance(path, TableName):
+        return spark.table(path)
     return spark.read.format(fmt).load(path)
 
 
 def try_scan_table(spark: SparkSession, path: str) -> DataFrame | None:
     """Read a stored table, or ``None`` when nothing is stored at ``path`` yet."""
+    if isinstance(path, TableName):
+        return read_named(spark, path)
     try:
         return spark.read.parquet(path)
     except AnalysisException as err:
@@ -94,6 +99,10 @@ def select_lagged_month(bronze: DataFrame, as_of: _dt.date, lag: int = months.DE
 
 
 def raw_files_of(layouts: list[DataFrame], window: list[str]) -> list[DataFrame]:
-    """Each layout restricted to the files of the given months (a pushed-down filter)."""
+    """Each layout restricted to the files of the given months (a pushed-down filter).
+
+    Files read one by one may have any name; their rows carry ``file_month``, which decides then.
+    """
     names = [months.file_name(m) for m in window]
-    return [df.where(F.col("source_file").isin(names)) for df in layouts]
+    return [df.where(F.col("file_month").isin(window) if "file_month" in df.columns
+                     else F.col("source_file").isin(names)) for df in layouts]

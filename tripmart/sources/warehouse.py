@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart.sources.catalog import TableName
 from tripmart.sources.contracts import BRONZE
 from tripmart.sources.tables import try_scan_table
 
@@ -84,3 +85,40 @@ class Warehouse:
 
     def read_gold(self, spark: SparkSession, name: str) -> DataFrame | None:
         return try_scan_table(spark, self.gold(name))
+
+
+@dataclass(frozen=True)
+class CatalogWarehouse(Warehouse):
+    """A warehouse whose tables are catalog tables in two namespaces.
+
+    ``root`` is only used for what is no table: it may name a folder for the
+    ``year=/month=`` file copies of bronze, or be empty for none.
+    """
+
+    root: str = ""
+    bronze_namespace: str = "bronze"
+    gold_namespace: str = "gold"
+
+    @property
+    def bronze_table(self) -> str:
+        return TableName(f"{self.bronze_namespace}.trips")
+
+    @property
+    def bronze_stream(self) -> str:
+        return TableName(f"{self.bronze_namespace}.streamed_trips")
+
+    @property
+    def bronze_files(self) -> str | None:
+        return super().bronze_files if self.root else None
+
+    @property
+    def zone_lookup(self) -> str:
+        return TableName(f"{self.bronze_namespace}.taxi_zone_lookup")
+
+    def gold(self, name: str) -> str:
+        if name not in GOLD_TABLES:
+            raise KeyError(name)
+        return TableName(f"{self.gold_namespace}.{name}")
+
+    def quality(self, name: str) -> str:
+        return TableName(f"{self.gold_namespace}.quality_{name}")

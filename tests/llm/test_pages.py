@@ -1,5 +1,7 @@
 """URL rules and page texts on made-up pages."""
 
+import pytest
+
 from tripmart.llm.urlfilter import filter_urls, site_rule, word_rule
 from tripmart.llm.wrappers import extract_text, infer_wrappers
 
@@ -68,3 +70,44 @@ def test_wrapper_marks_optional_and_repeated_slots(spark):
     slots = {r.path: (r.optional, r.repeated) for r in infer_wrappers(spark.createDataFrame(rows, "host string, html string")).collect()}
     assert slots["html/body/article/p"] == (False, True)
     assert slots["html/body/article/h2"] == (True, False)
+
+
+@pytest.mark.parametrize("n", [1, 4, 5, 50])
+def test_repeated_label_stays_however_many_pages_have_it(spark, n):
+    rows = [(f"http://a.org/{i}", page(f"<article><h1>Title {i}</h1><section><h2>Summary</h2><p>Text {i}.</p></section>"
+                                       f"<h2>More</h2><h3>Details</h3><p>End {i}.</p></article>")) for i in range(n)]
+    got = extract_text(spark.createDataFrame(rows, "url string, html string")).collect()
+    assert {r.text for r in got} == {f"Title {i} Summary Text {i}. More Details End {i}." for i in range(n)}
+
+
+@pytest.mark.parametrize("beside", [
+    "<nav>{}</nav>", "<footer>{}</footer>", "<div class='menu'>{}</div>", "<div id='cookie-notice'><h2>Cookies</h2>{}</div>",
+    "<form>{}</form>"])
+def test_long_part_beside_a_short_article_is_left_out(spark, beside):
+    long = beside.format("<p>This part goes on and on.</p>" * 60)
+    rows = [(page(f"<div><h1>Short</h1><p>One line.</p></div>{long}"),), (page(f"{long}<article><p>One line.</p></article>"),)]
+    got = extract_text(spark.createDataFrame([(None, r[0]) for r in rows], "url string, html string")).collect()
+    assert [r.text for r in got] == ["Short One line.", "One line."]
+
+
+def test_host_expression_tells_notices_from_text(spark):
+    """The same page keeps its last paragraph alone, and loses it as the closing notice of all the host's pages."""
+    notice = "<p>Written by our staff.</p><p>All rights reserved.</p>"
+    bodies = [f"<div><h1>Title {i}</h1><p>Text {i}.</p>{notice}</div>" for i in range(3)]
+    alone = spark.createDataFrame([("http://a.org/0", page(bodies[0]))], "url string, html string")
+    assert extract_text(alone).first().text == "Title 0 Text 0. Written by our staff. All rights reserved."
+    hosted = spark.createDataFrame([(f"http://a.org/{i}", page(b)) for i, b in enumerate(bodies)], "url string, html string")
+    assert {r.text for r in extract_text(hosted).collect()} == {f"Title {i} Text {i}." for i in range(3)}
+
+
+def test_title_in_the_header_of_an_article(spark):
+    body = "<header>Site</header><article><header class='post-header'><h1>Title</h1></header><p>Text.</p></article>"
+    got = extract_text(spark.createDataFrame([("http://a.org/", page(body))], "url string, html string")).first()
+    assert got.text == "Title Text."
+
+
+def test_copies_of_an_article_keep_their_text(spark):
+    text = "".join(f"<p>Paragraph {i} of it.</p>" for i in range(5))
+    rows = [(f"http://a.org/{i}", page(f"<article><h1>One title</h1><p>Edit {i}</p>{text}</article>")) for i in range(2)]
+    got = extract_text(spark.createDataFrame(rows, "url string, html string")).collect()
+    assert all(r.text.endswith("Paragraph 3 of it. Paragraph 4 of it.") for r in got)

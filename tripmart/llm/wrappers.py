@@ -2,10 +2,13 @@
 
 Each page is read as blocks of text along the path of elements from the root.
 What lies beside the article (menus, comments, adverts) is told from the page
-itself.  The other blocks of a host's pages are aligned by path: an element
-missing from some pages is optional, one that occurs again in a page is
-repeated, and text that differs between pages fills a slot.  Text that stays
-the same belongs to the template, and slots that hold links are no article text.
+itself.  The other blocks of a host's pages are aligned into one union-free
+regular expression, a row per element path: an element missing from some pages
+is optional (``?``), one that occurs again in a page is repeated (``+``), and
+text that differs between pages fills a slot.  Text that stays the same is
+fixed, and its place in the expression decides what it is: a fixed text that
+leads to a slot of its own group is a label, such as a heading, and stays; any
+other is template.  Slots that hold links are no article text.
 
 The alignment is a Spark aggregation over (host, path), and what it finds is
 joined back to the pages that have the path, so no task holds a whole host.
@@ -51,13 +54,14 @@ SIDE_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "advertising",
               "menu", "nav", "navbar", "navigation", "newsletter", "notice", "notices", "pagination", "popup",
               "promo", "related", "reply", "replies", "respond", "search", "share", "sharing", "sidebar", "signup",
               "social", "sponsor", "sponsored", "subscribe", "widget"}
-COMMENT_WORDS = {"comment", "comments", "reply", "replies", "respond"}
+#: Elements of these tags hold no article, even on a page that has no text outside marked elements.
+NEVER_AROUND = {"nav", "footer", "aside", "menu", "dialog", "button"}
+#: A text directly in one of these belongs to the group around it; in others it is a group of its own.
+PARTS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "td", "th", "blockquote", "figcaption", "pre"}
 #: Words that may stand beside SIDE_WORDS in such a name: "site-footer" is a footer, "has-footer" is not.
 PLACE_WORDS = {"area", "bar", "block", "body", "bottom", "box", "button", "buttons", "container", "global", "inner",
                "item", "items", "left", "links", "list", "main", "outer", "post", "posts", "primary", "right",
                "secondary", "section", "site", "slot", "text", "top", "unit", "wrap", "wrapper"}
-#: Text is the template's if it is on this many different pages of a host, and on most that have its path.
-TEMPLATE_PAGES = 5
 
 
 class Element(NamedTuple):
@@ -81,7 +85,9 @@ def side_words(name: str, naming: str) -> frozenset[str]:
 def text_blocks(page: str) -> Iterator[tuple[list[Element], str, int]]:
     """``(open elements, text, linked characters)`` of each block of text in page order.
 
-    An element's label is its tag with its class, id and role words.  elements do not part a block; line breaks and block elements do.
+    An element's label is its tag with its class, id and role words.  Inline
+    elements do not part a block; line breaks and block elements do.  A header
+    inside an article is the article's own.
     """
     path: list[Element] = []
     words: list[str] = []
@@ -111,31 +117,38 @@ def text_blocks(page: str) -> Iterator[tuple[list[Element], str, int]]:
                 naming = " ".join(a or b or c for a, b, c in _NAMING.findall(token["attrs"])).lower()
                 marks = sorted(set(re.findall(r"[a-z]+", naming)))
                 frame = name in FRAMES and not (name == "article" and any(e.name == name for e in path))
-                path.append(Element(name, ".".join([name, *marks]), number,
-                                    frozenset() if frame else side_words(name, naming)))
+                side = frozenset() if frame else side_words(name, naming)
+                if any(e.name in CONTENT for e in path):
+                    side -= {"header"}
+                path.append(Element(name, ".".join([name, *marks]), number, side))
     yield from block()
 
 
 def main_blocks(page: str) -> list[tuple[str, str, int, bool]]:
     """``(path, text, linked characters, in an article element)`` of the blocks that may be article text.
 
-    Parts beside the article are left out.  An element that holds most of the
-    page's text is not beside the article but around it; one named after
-    comments is only if all text is inside it.  Where article elements hold
-    text, only that text counts.
+    Parts beside the article are left out, however long they are.  A marked
+    element is only taken for a frame around the article if an article element
+    or a form's main heading is inside it, or if the page has no other text.
+    Where article elements hold text, only that text counts.
     """
     blocks = [(path, text, linked, {e.number for e in path if e.side}) for path, text, linked in text_blocks(page)
               if not any(e.name == "head" for e in path)]
-    size = Counter()
-    for _, text, _, marked in blocks:
-        for number in marked:
-            size[number] += len(text)
-    whole = sum(len(text) for _, text, _, _ in blocks)
-    large = {e.number: e for path, _, _, _ in blocks for e in path if size[e.number] * 2 > whole}
     around: set[int] = set()
-    for number in sorted(large):
-        if not (large[number].side <= COMMENT_WORDS and any(marked <= around for _, _, _, marked in blocks)):
-            around.add(number)
+    for path, *_ in blocks:
+        inner = [i for i, e in enumerate(path) if e.name in CONTENT and not e.side]
+        around |= {e.number for e in path[:inner[0] if inner else 0]}
+        if path and path[-1].name == "h1":
+            around |= {e.number for e in path if e.side == {"form"}}
+    while blocks and not any(marked <= around for *_, marked in blocks):
+        size: Counter[tuple[bool, int]] = Counter()
+        for path, text, linked, _ in blocks:
+            outermost = next(e for e in path if e.side and e.number not in around)
+            size[outermost.name not in NEVER_AROUND, outermost.number] += max(len(text) - linked, 0)
+        possible = {number: length for (may_be, number), length in size.items() if may_be}
+        if not possible:
+            break
+        around.add(max(possible, key=possible.get))
     kept = [("/".join(e.label for e in path), text, linked, any(e.name in CONTENT for e in path))
             for path, text, linked, marked in blocks if marked <= around]
     return [b for b in kept if b[3]] or kept
@@ -175,7 +188,7 @@ def page_slots(pages: DataFrame, host_col: str = "host", html_col: str = "html")
 def align(slots: DataFrame) -> DataFrame:
     """One row for each path of each host's wrapper, from :func:`page_slots`.
 
-    Columns: the host, the ``path``, whether it is ``optional`` (missing from
+    Columns: the host, the ``path``, its ``pattern`` in the host's expression, whether it is ``optional`` (missing from
     some pages) and ``repeated`` (more than once in some), on how many different
     ``pages`` it is, whether it is in an ``article``, and how many ``chars`` and
     ``linked`` characters it holds over all pages.
@@ -187,9 +200,11 @@ def align(slots: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("pages"), F.max(F.col("last") > F.col("first")).alias("repeated"),
         F.sum("chars").alias("chars"), F.sum("linked").alias("linked"), F.max("article").alias("article"))
     whole = slots.select("host", "page").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("host_pages"))
+    optional = F.col("pages") < F.col("host_pages")
+    often = (F.when(optional & F.col("repeated"), "*").when(F.col("repeated"), "+").when(optional, "?").otherwise(""))
     return aligned.join(whole.withColumnRenamed("host", "_of"), F.col("host").eqNullSafe(F.col("_of"))).select(
-        "host", "path", (F.col("pages") < F.col("host_pages")).alias("optional"), "repeated", "pages", "article",
-        "chars", "linked")
+        "host", "path", F.concat(F.lit("("), "path", F.lit(" #text)"), often).alias("pattern"),
+        optional.alias("optional"), "repeated", "pages", "article", "chars", "linked")
 
 
 def infer_wrappers(pages: DataFrame, host_col: str = "host", html_col: str = "html") -> DataFrame:
@@ -206,25 +221,48 @@ def link_slots(wrappers: DataFrame) -> DataFrame:
     return wrappers.where(~F.col("article") & (F.col("linked") * 2 >= F.col("chars")) & ~title).select("host", "path")
 
 
-def template_texts(slots: DataFrame, wrappers: DataFrame) -> DataFrame:
+def fixed_texts(slots: DataFrame) -> DataFrame:
     """``(host, path, text)`` of the texts that a host's pages share instead of filling in their own.
 
     Only pages that have the path are compared, so an optional part can be
-    template too.  Copies of one page count once.
+    fixed too: the text must be on most of them, and on more than one.  Pages
+    that begin alike are copies of one article and count once.
     """
-    key = ["host", "path", "text"]
-    shared = (slots.where("path IS NOT NULL").select(*key, "page").distinct().groupBy(*key)
-              .agg(F.count(F.lit(1)).alias("same")).where(F.col("same") >= TEMPLATE_PAGES))
-    return shared.join(wrappers, ["host", "path"]).where(F.col("same") * 2 > F.col("pages")).select(*key)
+    begins = slots.where("at = 0").select("host", "page", F.col("text").alias("article_id"))
+    articles = slots.where("path IS NOT NULL").join(begins, ["host", "page"])
+    shared = articles.groupBy("host", "path", "text").agg(F.count_distinct("article_id").alias("same"))
+    compared = articles.groupBy("host", "path").agg(F.count_distinct("article_id").alias("articles"))
+    return (shared.where("same > 1").join(compared, ["host", "path"])
+            .where(F.col("same") * 2 > F.col("articles")).select("host", "path", "text"))
+
+
+def group_of(path: Column) -> Column:
+    """The path of the group that a text at ``path`` belongs to."""
+    own = F.regexp_extract(path, r"([^/.]*)[^/]*$", 1)
+    return F.when(own.isin(*sorted(PARTS)), F.regexp_replace(path, r"/?[^/]*$", "")).otherwise(path)
+
+
+def _template_places(blocks: Column, fixed: Column, links: Column) -> Column:
+    """Places of the fixed texts that lead to no slot of their own group."""
+
+    def is_template(at: Column) -> Column:
+        places = F.sequence(at, F.size(blocks) - 1)
+        slot = F.get(F.filter(places, lambda i: ~F.array_contains(fixed, i)), F.lit(0))
+        path = F.get(blocks, slot)["path"]
+        leads = path.startswith(group_of(F.get(blocks, at)["path"])) & ~F.array_contains(links, slot)
+        return ~F.coalesce(leads, F.lit(False))
+
+    return F.filter(fixed, is_template)
 
 
 def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html", text_col: str = "text") -> DataFrame:
     """``pages`` with the main text of each page in ``text_col``; an existing column of that name is replaced.
 
     Blocks are joined by one space in page order, and white space inside a
-    block becomes one space.  Text that a host repeats from page to page is left
-    out.  NULL and empty pages give an empty text.  Pages
-    without a usable URL are treated as those of one nameless host.
+    block becomes one space.  Template text that a host repeats from page to
+    page is left out; labels of article text stay.  NULL and empty pages give
+    an empty text.  Pages without a usable URL are treated as those of one
+    nameless host.
     """
     def stored(found: DataFrame, name: str) -> DataFrame:
         # Its real size then decides whether it is sent to all tasks or joined by key.
@@ -234,16 +272,19 @@ def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html",
 
     hosted = pages.withColumn("_host", F.coalesce(url_host(F.col(url_col)), F.lit("")))
     slots = stored(page_slots(hosted, "_host", html_col), "page-slots")
-    wrappers = stored(align(slots), "wrappers")
-    links = stored(link_slots(wrappers), "link-slots")
-    fixed = stored(template_texts(slots, wrappers), "template-texts")
-    beside = slots.join(links, ["host", "path"], "left_semi").select(slots.columns).unionByName(
-        slots.join(fixed, ["host", "path", "text"], "left_semi").select(slots.columns))
-    left_out = stored(beside.groupBy(F.col("host").alias("_host"), F.col("page").alias("_page"))
-                      .agg(F.collect_set("at").alias("_left_out")), "left-out")
-    # Only the texts of the blocks go through the join, not the pages' sources.
+    links = stored(link_slots(align(slots)), "link-slots")
+    fixed = stored(fixed_texts(slots), "fixed-texts")
+    of_links = slots.join(links, ["host", "path"], "left_semi").select("host", "page", "at", F.lit(True).alias("link"))
+    of_fixed = slots.join(fixed, ["host", "path", "text"], "left_semi").select("host", "page", "at", F.lit(False))
+    marked = stored(of_links.union(of_fixed).groupBy(F.col("host").alias("_host"), F.col("page").alias("_page"))
+                    .agg(F.collect_set(F.when(F.col("link"), F.col("at"))).alias("_links"),
+                         F.collect_set(F.when(~F.col("link"), F.col("at"))).alias("_fixed")), "marked-blocks")
+    # Only the texts and paths of the blocks go through the join, not the pages' sources.
     cut = hosted.withColumns({"_page": F.md5(F.coalesce(html_col, F.lit(""))),
-                              "_texts": F.transform(_main_blocks(F.col(html_col)), lambda b: b["text"])})
-    kept = F.filter("_texts", lambda _, i: ~F.coalesce(F.array_contains("_left_out", i), F.lit(False)))
-    return cut.join(left_out, ["_host", "_page"], "left").withColumn(text_col, F.array_join(kept, " ")).drop(
-        "_host", "_page", "_texts", "_left_out")
+                              "_blocks": F.transform(_main_blocks(F.col(html_col)), lambda b: F.struct(
+                                  b["path"].alias("path"), b["text"].alias("text")))})
+    left_out = F.array_union("_links", _template_places(F.col("_blocks"), F.col("_fixed"), F.col("_links")))
+    kept = F.filter("_blocks", lambda _, i: ~F.coalesce(F.array_contains("_left_out", i), F.lit(False)))
+    return (cut.join(marked, ["_host", "_page"], "left").withColumn("_left_out", left_out)
+            .withColumn(text_col, F.array_join(F.transform(kept, lambda b: b["text"]), " "))
+            .drop("_host", "_page", "_blocks", "_links", "_fixed", "_left_out"))

@@ -10,7 +10,7 @@ from tripmart.llm.decontaminate import drop_contaminated, find_benchmark_matches
 from tripmart.llm.merkle import differing_paragraphs, leaves, likeness, root, with_next_document
 from tripmart.llm.pii import luhn_sum, pseudonymize
 from tripmart.llm.simhash import close_pairs, drop_near_duplicates, near_duplicate_groups, text_fingerprint
-from tripmart.llm.toxicity import ToxicityModel, fit_toxicity, toxicity_score
+from tripmart.llm.toxicity import FEATURES, ToxicityModel, clause_hits, fit_toxicity, toxicity_score
 
 RNG = random.Random(11)
 VOCABULARY = ["".join(RNG.choices("abcdefgh", k=RNG.randint(2, 6))) for _ in range(300)]
@@ -45,6 +45,14 @@ def test_close_pairs_equal_all_pairs(spark):
     assert got == {(a, b) for a in signed for b in signed if a > b and ((a ^ b) % 2 ** 64).bit_count() <= 3}
 
 
+@pytest.mark.parametrize("bits", [0, 1, 5, 8])
+def test_close_pairs_at_any_distance_without_comparing_all(spark, bits):
+    base = [RNG.getrandbits(63) for _ in range(12)]
+    prints = {b ^ sum(1 << k for k in RNG.sample(range(63), RNG.randint(0, 9))) for b in base for _ in range(5)}
+    got = {tuple(r) for r in close_pairs(spark.createDataFrame([(p,) for p in prints], "fingerprint long"), bits).collect()}
+    assert got == {(a, b) for a in prints for b in prints if a > b and (a ^ b).bit_count() <= bits}
+
+
 def test_one_row_of_each_group_stays(spark):
     long = prose(3000)
     texts = [long, long, long + " end", prose(300), None, "", " ", prose(300), prose(200)]
@@ -97,10 +105,42 @@ def test_toxicity_learns_stems_and_softens_negated_clauses(spark):
     docs = frame(spark, ["you zorgax", prose(50), None, "", "x" * 50_000])
     scores = [r[0] for r in docs.select(toxicity_score(model, "text")).collect()]
     assert scores[0] >= 0.5 > max(scores[1:])
-    untrained = ToxicityModel([], [3.0, 2.0, 0.5, -1.0, -1.0])
+    untrained = ToxicityModel([], list(FEATURES.values()))
     assert untrained.score("you are not an idiot") < untrained.score("you are an idiot")
 
 
+def test_threats_need_somebody_they_are_aimed_at():
+    # Made-up sentences; only some of them threaten anybody.
+    score = ToxicityModel([], list(FEATURES.values())).score
+    harmless = ["Tools that kill processes. " * 10, "Kill the job. Then kill it again; it may hurt speed. They kill jobs.",
+                "A stupid mistake was made. " * 12 + "A clean sentence follows here. " * 300]
+    assert all(score(text) < 0.5 for text in harmless)
+    assert all(score(text) > 0.5 for text in ("I will kill you", "ich werde dich töten", "te voy a matar"))
+    assert score("he said he will kill you") < score("i will kill you")
+
+
+def test_clause_machines_equal_plain_rules():
+    words = ["insult", "threat", "target", "object", "negation", "report", "other"]
+
+    def plain(clause):
+        found = []
+        for i, word in enumerate(clause):
+            before, after = clause[:i], clause[i + 1:]
+            if word in ("insult", "threat"):
+                named = {"target", "object"}
+                aimed = (named & {*before, *after} if word == "insult"
+                         else "object" in before[-3:] or named & set(after[:2]))
+                marks = [m for m, on in (("negated", "negation" in before[-3:]), ("reported", "report" in before),
+                                         ("aimed", aimed)) if on]
+                if word == "insult" or aimed:
+                    found.append([word, *marks])
+        return found
+
+    for _ in range(3000):
+        clause = RNG.choices(words, k=RNG.randint(0, 9))
+        assert clause_hits(clause) == plain(clause), clause
+
+
 def test_pseudonyms_keep_formats_and_links(spark):
     # All personal data here is made up for the test.
     text = ("a.b@x.example.com 4041894974608795 and 4041-8949-7460-8795, +1 (858) 555-7280, 42.144.35.254; "
@@ -130,6 +170,20 @@ def test_numbers_beside_others_are_replaced(spark):
     assert kept[0].text.endswith(" 12/27") and kept[1].text.endswith(" EUR")
 
 
+def test_phone_number_keeps_its_link_without_the_country_code(spark):
+    # Made-up numbers.
+    out = pseudonymize(frame(spark, ["+1 858 555 7280", "858-555-7280"]), "key").orderBy("doc_id").collect()
+    digits = ["".join(c for c in r.text if c.isdigit()) for r in out]
+    assert digits[0] == "1" + digits[1] and digits[1] != "8585557280"
+
+
+def test_columns_named_like_working_columns_survive(spark):
+    names = ["copies", "keep_id", "keep_content", "private_values", "_copies", "matches"]
+    docs = frame(spark, ["a b c d", "a b c d", "mail a.b@x.example.com", None]).withColumns({n: F.lit(n) for n in names})
+    for out in (drop_near_duplicates(docs), pseudonymize(docs, "key")):
+        assert {tuple(r[n] for n in names) for r in out.collect()} == {tuple(names)}
+
+
 def test_merkle_root_and_branches(spark):
     old = "one two\nthree\n\nfour five six\nseven"
     row = spark.createDataFrame([(old, old.replace("five", "5"), old, None)], "a string, b string, c string, d string")

@@ -111,3 +111,12 @@ def test_copies_of_an_article_keep_their_text(spark):
     rows = [(f"http://a.org/{i}", page(f"<article><h1>One title</h1><p>Edit {i}</p>{text}</article>")) for i in range(2)]
     got = extract_text(spark.createDataFrame(rows, "url string, html string")).collect()
     assert all(r.text.endswith("Paragraph 3 of it. Paragraph 4 of it.") for r in got)
+
+
+def test_long_rule_list_equals_trying_every_rule(spark):
+    rules = [site_rule("block", f"site{i}.example.org/") for i in range(20_000)] + RULES
+    urls = [f"http://a.site{i}.example.org/x" for i in range(0, 24_000, 400)] + ["http://b.net/en", "http://casino.org", None]
+    got = filter_urls(spark.createDataFrame([(u,) for u in urls], "url string").repartition(3), rules)
+    expected = {u: (f"site{i * 400}.example.org/", "block") if i * 400 < 20_000 else (None, "allow") for i, u in enumerate(urls[:60])}
+    expected |= {"http://b.net/en": ("net/e", "block"), "http://casino.org": ("casino", "block"), None: (None, "allow")}
+    assert {r.url: (r.rule, r.verdict) for r in got.collect()} == expected

@@ -7,12 +7,14 @@ window begins with cannot match and are left out.  Every benchmark window is
 found by binary search, which yields all places where it occurs verbatim.
 Overlapping occurrences join into the longest matched spans.
 
-The benchmark is read in blocks of bounded size, one pass over the documents
-for each, so neither the driver nor a task ever holds more than one block.
+The benchmark is cut into blocks of bounded size, which Spark tasks prepare.
+Each block takes one pass over the documents, so neither the driver nor a task
+ever holds more than one.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,6 +26,7 @@ from pyspark.sql.functions import arrow_udf
 
 from tripmart.llm.ragged import text_slices
 from tripmart.session import checkpoint_root
+from tripmart.sources.sinks import store_aside
 
 WINDOW = 10
 #: Benchmark text searched in one pass over the documents, in characters.
@@ -146,16 +149,24 @@ def _search_shard(search: ShardSearch, texts: pa.Array, earlier: list[dict | Non
     return results
 
 
-def _benchmark_blocks(benchmark: DataFrame, item_col: str, text_col: str, block_chars: int) -> Iterator[list[tuple]]:
-    rows = benchmark.select(F.col(item_col).cast("string"), F.col(text_col)).where(F.col(text_col).isNotNull())
-    block, chars = [], 0
-    for item, text in rows.toLocalIterator():
-        block.append((item, text))
-        chars += len(text)
-        if chars >= block_chars:
-            yield block
-            block, chars = [], 0
-    yield block
+def _prepared_blocks(benchmark: DataFrame, item_col: str, text_col: str, window: int,
+                     block_chars: int) -> Iterator[bytes]:
+    """Blocks of about ``block_chars`` of benchmark text, each prepared for the search by one task.
+
+    The driver only hands on finished blocks, one at a time.  Repeated rows count once.
+    """
+    rows = (benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(text_col).alias("text"))
+            .where(F.col("text").isNotNull()).distinct())
+    chars = rows.agg(F.sum(F.length("text").cast("bigint"))).first()[0] or 0
+    blocks = chars // block_chars + 1
+
+    def prepare(block: pa.Table) -> pa.Table:
+        pairs = list(zip(block["item"].to_pylist(), block["text"].to_pylist()))
+        return pa.table({"block": [pickle.dumps(BenchmarkWindows.of(pairs, window))]})
+
+    dealt = rows.withColumn("number", F.pmod(F.xxhash64("item", "text"), F.lit(blocks)))
+    for row in store_aside(dealt.groupBy("number").applyInArrow(prepare, "block binary"), "benchmark").toLocalIterator():
+        yield bytes(row["block"])
 
 
 def find_benchmark_matches(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id",
@@ -172,21 +183,22 @@ def find_benchmark_matches(docs: DataFrame, benchmark: DataFrame, text_col: str
     """
     spark = docs.sparkSession
     found, passes = docs.withColumn("matches", F.lit(None).cast(_FOUND_DDL)), 0
-    for block in _benchmark_blocks(benchmark, item_col, item_text_col, block_chars):
+    nothing = pickle.dumps(BenchmarkWindows.of([], window))
+    for block in _prepared_blocks(benchmark, item_col, item_text_col, window, block_chars):
         if passes:
             checkpoint_root(spark)
             found = found.checkpoint()
-        found = found.withColumn("matches", _search_column(spark, block, window, text_col, "matches"))
+        found = found.withColumn("matches", _search_column(spark, block, text_col, "matches"))
         passes += 1
-    return found
+    return found if passes else found.withColumn("matches", _search_column(spark, nothing, text_col, "matches"))
 
 
-def _search_column(spark, block: list[tuple], window: int, text_col: str, earlier_col: str) -> Column:
-    windows = spark.sparkContext.broadcast(BenchmarkWindows.of(block, window))
+def _search_column(spark, block: bytes, text_col: str, earlier_col: str) -> Column:
+    windows = spark.sparkContext.broadcast(block)
 
     @arrow_udf(_FOUND_DDL)
     def search(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        shards = ShardSearch(windows.value)
+        shards = ShardSearch(pickle.loads(windows.value))
         for texts, earlier in batches:
             results, at = [], 0
             for part in text_slices(texts):

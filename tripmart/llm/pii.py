@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.llm.columns import free_names
+
 ROUNDS = 8
 FIRST_DAY = "1900-01-01"
 #: Dates are permuted within this many squared days after FIRST_DAY (up to August 2099).
@@ -199,7 +201,9 @@ def _ip(value: Column, key: str) -> Column:
 
 def _phone(value: Column, key: str) -> Column:
     def renumber(digits: Column) -> Column:
-        own = F.least(F.length(digits) - 1, F.lit(10))
+        # A number with and without its country code must get the same pseudonym; a leading 0 is no part of it.
+        national = (F.length(digits) == 10) & ~digits.startswith("0")
+        own = F.when(national, F.lit(10)).otherwise(F.least(F.length(digits) - 1, F.lit(10)))
         kept = F.length(digits) - own
         new = F.concat(F.substring(digits, F.lit(1), kept), permute_digits(F.substring(digits, kept + 1, own), key))
         return F.when(F.length(digits).between(8, 15), _refill(value, new)).otherwise(value)
@@ -246,12 +250,13 @@ def pseudonymize(docs: DataFrame, key: str, text_col: str = "text", count_col: s
     """
     text = F.col(text_col)
     found = F.when(text.rlike(ANY_SHAPE), F.regexp_extract_all(text, F.lit(ANY_SHAPE), F.lit(0)))
-    values = docs.withColumn("_values", F.transform(found, lambda v: F.transform(card_pieces(v), lambda p: F.struct(
+    private, = free_names(docs, "private_values")
+    values = docs.withColumn(private, F.transform(found, lambda v: F.transform(card_pieces(v), lambda p: F.struct(
         p.alias("old"), pseudonym(p, key).alias("new")))))
-    parts = F.zip_with(F.split(text, ANY_SHAPE, -1), F.col("_values"),
+    parts = F.zip_with(F.split(text, ANY_SHAPE, -1), F.col(private),
                        lambda part, v: F.concat(part, F.coalesce(F.array_join(v["new"], ""), F.lit(""))))
-    changed = F.filter(F.flatten("_values"), lambda v: v["old"] != v["new"])
+    changed = F.filter(F.flatten(private), lambda v: v["old"] != v["new"])
     return values.withColumns({
-        text_col: F.when(F.col("_values").isNotNull(), F.array_join(parts, "")).otherwise(text),
+        text_col: F.when(F.col(private).isNotNull(), F.array_join(parts, "")).otherwise(text),
         count_col: F.coalesce(F.size(changed), F.lit(0)).cast("bigint"),
-    }).drop("_values")
+    }).drop(private)

@@ -23,13 +23,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from tripmart.llm.columns import free_names
 from tripmart.llm.ragged import text_slices
 from tripmart.plans.graph import connected_components
 from tripmart.session import checkpoint_root
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
-BLOCKS = 5
+#: Blocks that any close pair shares at least.  Three of six make join keys of 32 bits, which few unlike texts share.
+SHARED_BLOCKS = 3
 BITS = 64
 SEED = 42
 
@@ -68,11 +70,17 @@ def fingerprint(text: Column | str, shingle: int = SHINGLE_WORDS) -> Column:
     return compute(text)
 
 
-def close_pairs(prints: DataFrame, max_bits: int = MAX_BITS, blocks: int = BLOCKS) -> DataFrame:
-    """``(src, dst)`` of all distinct ``fingerprint`` values that differ in 1 to ``max_bits`` bits."""
+def close_pairs(prints: DataFrame, max_bits: int = MAX_BITS, shared_blocks: int = SHARED_BLOCKS) -> DataFrame:
+    """``(src, dst)`` of all distinct ``fingerprint`` values that differ in 1 to ``max_bits`` bits.
+
+    There are always ``shared_blocks`` more blocks than bits that may differ, so every join key holds some bits.
+    """
+    if shared_blocks < 1 or max_bits + shared_blocks > BITS:
+        raise ValueError(f"cannot cut {BITS} bits into {max_bits} + {shared_blocks} blocks")
+    blocks = max_bits + shared_blocks
     edges = [BITS * i // blocks for i in range(blocks + 1)]
     block = [(1 << hi) - (1 << lo) for lo, hi in zip(edges, edges[1:])]
-    masks = [sum(chosen) for chosen in combinations(block, blocks - max_bits)]
+    masks = [sum(chosen) for chosen in combinations(block, shared_blocks)]
     signed = [m - (1 << BITS) if m >> (BITS - 1) else m for m in masks]
     keys = F.posexplode(F.array(*[F.col("fingerprint").bitwiseAND(F.lit(m).cast("bigint")) for m in signed]))
     keyed = prints.select("fingerprint").distinct().select(F.col("fingerprint"), keys.alias("choice", "key"))
@@ -114,15 +122,17 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     one is chosen by its text.  All columns are kept as they are.
     """
     groups = near_duplicate_groups(docs, id_col, text_col, shingle, max_bits)
+    keep_id, keep_content, copied = free_names(docs, "keep_id", "keep_content", "copies")
     row = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.col("content"))
     chosen = groups.groupBy("component").agg(F.min(row).alias("row")).select(
-        F.col("row.id").alias("_keep_id"), F.col("row.content").alias("_keep_content"))
-    copies = groups.groupBy(F.col(id_col).alias("_keep_id"), F.col("content").alias("_keep_content")).agg(
-        F.count(F.lit(1)).alias("_copies"))
-    same = F.col("a._keep_id").eqNullSafe(F.col("b._keep_id")) & (F.col("a._keep_content") == F.col("b._keep_content"))
-    chosen = chosen.alias("a").join(copies.alias("b"), same).select("a.*", "b._copies").checkpoint()
+        F.col("row.id").alias(keep_id), F.col("row.content").alias(keep_content))
+    copies = groups.groupBy(F.col(id_col).alias(keep_id), F.col("content").alias(keep_content)).agg(
+        F.count(F.lit(1)).alias(copied))
+    same = (F.col(f"a.{keep_id}").eqNullSafe(F.col(f"b.{keep_id}"))
+            & (F.col(f"a.{keep_content}") == F.col(f"b.{keep_content}")))
+    chosen = chosen.alias("a").join(copies.alias("b"), same).select("a.*", f"b.{copied}").checkpoint()
     content = F.xxhash64(F.coalesce(F.col(text_col), F.lit("")))
-    kept = docs.join(chosen, F.col(id_col).eqNullSafe(F.col("_keep_id")) & (content == F.col("_keep_content")))
-    once = kept.where(F.col("_copies") == 1).select(*docs.columns)
-    repeated = kept.where(F.col("_copies") > 1).dropDuplicates(["_keep_id", "_keep_content"]).select(*docs.columns)
+    kept = docs.join(chosen, F.col(id_col).eqNullSafe(F.col(keep_id)) & (content == F.col(keep_content)))
+    once = kept.where(F.col(copied) == 1).select(*docs.columns)
+    repeated = kept.where(F.col(copied) > 1).dropDuplicates([keep_id, keep_content]).select(*docs.columns)
     return once.unionByName(repeated)

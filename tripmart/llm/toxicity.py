@@ -1,23 +1,27 @@
 """Toxicity scores from a weighted finite-state grammar over clauses.
 
-Words are mapped to a few symbols (insult, threat, target, negation, reported
-speech, other).  Small transducers then rewrite the symbols of one clause:
-one marks what is negated, one what is merely reported, one what is aimed at
-somebody.  They are composed once into a single machine, and every clause that
-holds an insult or a threat is run through it.  A document's score weighs the
-matched clauses, so "you are no idiot" counts less than "you idiot".
-
-Word stems that mark toxic text and the weights of the matches are learned
-from labelled documents.  Labels, ids, languages and sources are never inputs
-of a score.
+Words are mapped to a few symbols (insult, threat, target, object, negation,
+reported speech, other).  Small transducers then rewrite the symbols of one
+clause: they mark what is negated, what is merely reported, and what is aimed
+at somebody named before or after it.  They are composed into one machine for
+each reading direction, and every clause that holds an insult or a threat is
+run through both.  A threat only counts when it is aimed ("kill you", "dich
+töten"), so "kill a process" is none.
+
+A document's score weighs the matched clauses, so "you are no idiot" counts
+less than "you idiot".  Matches count in proportion to the text around them:
+a long document does not become toxic by its length.  Word stems that mark
+toxic text and the weights of the matches are learned from labelled documents.
+Labels, ids, languages and sources are never inputs of a score.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass, field
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -32,18 +36,22 @@ MAX_LABELLED = 10_000
 INSULTS = {"idiot", "moron", "loser", "scum", "stupid", "pathetic", "worthless", "disgusting", "imbecile",
            "dummkopf", "abschaum", "arschloch", "crétin", "connard", "salaud", "imbécil", "estúpido", "cabrón"}
 THREATS = {"kill", "hurt", "stab", "strangle", "töten", "umbringen", "tuer", "frapper", "matar", "matarte"}
-TARGETS = {"you", "your", "he", "she", "they", "du", "ihr", "dich", "euch", "tu", "toi", "vous", "tú", "usted"}
+TARGETS = {"you", "your", "him", "her", "them", "he", "she", "they", "du", "ihr", "ihn", "sie", "tu", "vous", "tú", "usted"}
+#: Forms that stand before the verb as its object.
+OBJECTS = {"dich", "euch", "dir", "te", "toi", "os", "le", "les"}
 NEGATIONS = {"not", "no", "never", "isn", "aren", "nicht", "kein", "keine", "nie", "pas", "jamais", "nunca"}
 REPORTS = {"said", "says", "wrote", "called", "quoted", "sagte", "schrieb", "dit", "écrit", "dijo", "escribió"}
 
 #: Matches counted per document, with the weights assumed before labels are seen.
-FEATURES = {"insult": 3.0, "threat": 2.0, "aimed": 0.5, "negated": -1.0, "reported": -1.0}
+FEATURES = {"insult": 3.0, "threat": 5.0, "aimed": 1.0, "negated": -1.0, "reported": -1.0}
 BIAS = -3.0
+#: Matches of a longer text are counted per so many words.
+WORDS_PER_MATCH = 100
 PRIOR_PRECISION = 0.05
 
 _WORD = re.compile(r"[^\W\d_]+")
 _CLAUSE_END = re.compile(r"[.!?;:\n]+")
-_SYMBOLS = ("insult", "threat", "target", "negation", "report", "other")
+_SYMBOLS = ("insult", "threat", "target", "object", "negation", "report", "other")
 
 
 @dataclass
@@ -71,24 +79,54 @@ class Transducer:
         return both
 
 
-def _marking(trigger: str, mark: str, reach: int | None) -> Transducer:
-    """Marks insults and threats that follow ``trigger``, within ``reach`` words or to the clause's end."""
-    marked = [s + m for s in ("insult", "threat") for m in ("", "+negated", "+reported", "+negated+reported")]
+HITS = ("insult", "threat")
+MARKS = ("negated", "reported", "aimed")
+
+
+def _marked(hit: str) -> list[str]:
+    """A hit with every set of marks it may carry, in the order of MARKS."""
+    return [hit + "".join(f"+{m}" for m in chosen) for n in range(len(MARKS) + 1) for chosen in combinations(MARKS, n)]
+
+
+ALPHABET = (*_SYMBOLS, *[symbol for hit in HITS for symbol in _marked(hit) if symbol != hit])
+
+
+def _marking(triggers: Collection[str], mark: str, reach: int | None, hits: Collection[str] = HITS) -> Transducer:
+    """Marks hits that come after a trigger, within ``reach`` words or to the clause's end."""
     machine = Transducer()
     last = reach or 1
     for state in range(last + 1):
-        machine.steps[state, trigger] = (last, trigger)
-        if state:
-            after = state - 1 if reach else state
-            for symbol in (*_SYMBOLS, *marked):
-                if symbol != trigger:
-                    hit = symbol.startswith(("insult", "threat"))
-                    machine.steps[state, symbol] = (after, f"{symbol}+{mark}" if hit else symbol)
+        for symbol in ALPHABET:
+            kind, *marks = symbol.split("+")
+            after = last if symbol in triggers else max(state - 1, 0) if reach else state
+            if state and kind in hits:
+                symbol_out = "+".join([kind, *[m for m in MARKS if m in {*marks, mark}]])
+            else:
+                symbol_out = symbol
+            machine.steps[state, symbol] = (after, symbol_out)
     return machine
 
 
-CLAUSE_MACHINE = (_marking("negation", "negated", 3).compose(_marking("report", "reported", None))
-                  .compose(_marking("target", "aimed", None)))
+#: Reads a clause from its start: negation, reported speech, and whom a hit after them is aimed at.
+FORWARDS = (_marking({"negation"}, "negated", 3).compose(_marking({"report"}, "reported", None), ALPHABET)
+            .compose(_marking({"target", "object"}, "aimed", None, {"insult"}), ALPHABET)
+            .compose(_marking({"object"}, "aimed", 3, {"threat"}), ALPHABET))
+#: Reads what the first machine wrote from the clause's end, for those named after the hit.
+BACKWARDS = (_marking({"target", "object"}, "aimed", None, {"insult"})
+             .compose(_marking({"target", "object"}, "aimed", 2, {"threat"}), ALPHABET))
+
+
+def clause_hits(symbols: list[str]) -> list[list[str]]:
+    """The hits of a clause with their marks; threats aimed at nobody are none."""
+    written = symbols
+    for machine in (FORWARDS, BACKWARDS):
+        state, read, written = 0, written, []
+        for symbol in read:
+            state, symbol = machine.step(state, symbol)
+            written.append(symbol)
+        written.reverse()
+    found = [symbol.split("+") for symbol in written if symbol.startswith(HITS)]
+    return [hit for hit in found if hit[0] != "threat" or "aimed" in hit]
 
 
 @dataclass
@@ -102,25 +140,23 @@ class ToxicityModel:
         words = sorted({*self.stems, *INSULTS, *THREATS}, key=lambda w: (-len(w), w))
         self.suspect = re.compile(r"(?<![^\W\d_])(?:" + "|".join(map(re.escape, words)) + ")")
         self.insult = tuple(self.stems)
-        self.symbols = {w: s for s, group in zip(_SYMBOLS, (INSULTS, THREATS, TARGETS, NEGATIONS, REPORTS))
+        self.symbols = {w: s for s, group in zip(_SYMBOLS, (INSULTS, THREATS, TARGETS, OBJECTS, NEGATIONS, REPORTS))
                         for w in group}
 
     def symbol(self, word: str) -> str:
         return "insult" if word.startswith(self.insult) else self.symbols.get(word, "other")
 
     def features(self, text: str) -> list[float]:
-        """Dampened counts of the matches in all clauses of a text."""
+        """Dampened counts of the matches in all clauses of a text, in proportion to its length."""
         counts: Counter[str] = Counter()
         text = text.lower()
         if self.suspect.search(text):
             for clause in _CLAUSE_END.split(text):
                 if self.suspect.search(clause):
-                    state = 0
-                    for word in _WORD.findall(clause):
-                        state, written = CLAUSE_MACHINE.step(state, self.symbol(word))
-                        if written.startswith(("insult", "threat")):
-                            counts.update(written.split("+"))
-        return [float(np.log1p(counts[f])) for f in FEATURES]
+                    for hit in clause_hits([self.symbol(word) for word in _WORD.findall(clause)]):
+                        counts.update(hit)
+        share = WORDS_PER_MATCH / max(WORDS_PER_MATCH, len(_WORD.findall(text))) if counts else 1
+        return [float(np.log1p(counts[f] * share)) for f in FEATURES]
 
     def score(self, text: str) -> float:
         x = BIAS + sum(w * f for w, f in zip(self.weights, self.features(text)))

@@ -9,6 +9,7 @@ under its rarest one, and a URL only runs the rules filed under its own tokens.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -16,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from tripmart.llm.columns import free_names
+
 _TOKEN = re.compile(r"[a-z0-9]+")
 
 
@@ -62,11 +65,10 @@ def url_path(url: Column) -> Column:
 
 def token_counts(pages: DataFrame, rules: list[UrlRule], host: str = "host", path: str = "path") -> dict[str, int]:
     """How many times the rules' tokens occur over all URLs; no larger than the rule list."""
-    wanted = sorted({t for rule in rules for t in rule.tokens})
+    wanted = pages.sparkSession.createDataFrame(sorted({(t,) for rule in rules for t in rule.tokens}), "token string")
     tokens = F.regexp_extract_all(F.lower(F.concat(host, path)), F.lit(r"[a-z0-9]+"), F.lit(0))
-    known = F.array(*map(F.lit, wanted)) if wanted else F.array().cast("array<string>")
-    counts = (pages.select(F.explode(F.array_intersect(tokens, known)).alias("token"))
-              .groupBy("token").count())
+    counts = (pages.select(F.explode(F.array_distinct(tokens)).alias("token")).groupBy("token").count()
+              .join(wanted, "token", "left_semi"))
     return {r["token"]: r["count"] for r in counts.collect()}
 
 
@@ -74,15 +76,22 @@ class RuleIndex:
     """Rules by their rarest token; rules without a token are tried on every URL."""
 
     def __init__(self, rules: list[UrlRule], counts: dict[str, int]):
-        self.filed: dict[str | None, list[tuple[re.Pattern, UrlRule]]] = {}
+        self.filed: dict[str | None, list[UrlRule]] = {}
+        self.compiled: dict[str, re.Pattern] = {}
         for rule in rules:
             rarest = min(rule.tokens, key=lambda t: (counts.get(t, 0), t), default=None)
-            self.filed.setdefault(rarest, []).append((re.compile(rule.pattern), rule))
+            self.filed.setdefault(rarest, []).append(rule)
+
+    def pattern(self, rule: UrlRule) -> re.Pattern:
+        """The rule's compiled expression; most rules of a long list are never tried."""
+        if rule.pattern not in self.compiled:
+            self.compiled[rule.pattern] = re.compile(rule.pattern)
+        return self.compiled[rule.pattern]
 
     def find(self, url: str) -> UrlRule | None:
         """The matching rule with the largest weight; the first by name among equals."""
         candidates = [c for t in {None, *_TOKEN.findall(url.lower())} for c in self.filed.get(t, ())]
-        fitting = [rule for pattern, rule in candidates if pattern.match(url)]
+        fitting = [rule for rule in candidates if self.pattern(rule).match(url)]
         return min(fitting, key=lambda r: (-r.weight, r.name), default=None)
 
 
@@ -98,11 +107,13 @@ def filter_urls(pages: DataFrame, rules: list[UrlRule], url_col: str = "url", de
     index = pages.sparkSession.sparkContext.broadcast((rules, token_counts(parts, rules)))
 
     @arrow_udf("struct<rule: string, verdict: string>")
-    def judge(hosts: pa.Array, paths: pa.Array) -> pa.Array:
+    def judge(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         filed = RuleIndex(*index.value)
-        found = [filed.find(h + p) for h, p in zip(hosts.to_pylist(), paths.to_pylist())]
-        return pa.array([{"rule": r.name if r else None, "verdict": r.verdict if r else default} for r in found],
-                        pa.struct([("rule", pa.string()), ("verdict", pa.string())]))
-
-    judged = parts.withColumn("_judged", judge("host", "path"))
-    return judged.withColumns({"rule": F.col("_judged.rule"), "verdict": F.col("_judged.verdict")}).drop("_judged")
+        for hosts, paths in batches:
+            found = [filed.find(h + p) for h, p in zip(hosts.to_pylist(), paths.to_pylist())]
+            yield pa.array([{"rule": r.name if r else None, "verdict": r.verdict if r else default} for r in found],
+                           pa.struct([("rule", pa.string()), ("verdict", pa.string())]))
+
+    judged, = free_names(parts, "judged")
+    decided = parts.withColumn(judged, judge("host", "path"))
+    return decided.withColumns({"rule": F.col(f"{judged}.rule"), "verdict": F.col(f"{judged}.verdict")}).drop(judged)

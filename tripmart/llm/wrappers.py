@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from tripmart.llm.columns import free_names
 from tripmart.llm.ragged import text_slices
 from tripmart.llm.urlfilter import url_host
 from tripmart.session import fresh_location
@@ -270,21 +271,23 @@ def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html",
         found.write.parquet(path)
         return pages.sparkSession.read.parquet(path)
 
-    hosted = pages.withColumn("_host", F.coalesce(url_host(F.col(url_col)), F.lit("")))
-    slots = stored(page_slots(hosted, "_host", html_col), "page-slots")
+    host, page, blocks, of_links, of_fixed, out = free_names(
+        pages, "page_host", "page_digest", "page_blocks", "link_places", "fixed_places", "left_out")
+    hosted = pages.withColumn(host, F.coalesce(url_host(F.col(url_col)), F.lit("")))
+    slots = stored(page_slots(hosted, host, html_col), "page-slots")
     links = stored(link_slots(align(slots)), "link-slots")
     fixed = stored(fixed_texts(slots), "fixed-texts")
-    of_links = slots.join(links, ["host", "path"], "left_semi").select("host", "page", "at", F.lit(True).alias("link"))
-    of_fixed = slots.join(fixed, ["host", "path", "text"], "left_semi").select("host", "page", "at", F.lit(False))
-    marked = stored(of_links.union(of_fixed).groupBy(F.col("host").alias("_host"), F.col("page").alias("_page"))
-                    .agg(F.collect_set(F.when(F.col("link"), F.col("at"))).alias("_links"),
-                         F.collect_set(F.when(~F.col("link"), F.col("at"))).alias("_fixed")), "marked-blocks")
+    linking = slots.join(links, ["host", "path"], "left_semi").select("host", "page", "at", F.lit(True).alias("link"))
+    fixing = slots.join(fixed, ["host", "path", "text"], "left_semi").select("host", "page", "at", F.lit(False))
+    marked = stored(linking.union(fixing).groupBy(F.col("host").alias(host), F.col("page").alias(page))
+                    .agg(F.collect_set(F.when(F.col("link"), F.col("at"))).alias(of_links),
+                         F.collect_set(F.when(~F.col("link"), F.col("at"))).alias(of_fixed)), "marked-blocks")
     # Only the texts and paths of the blocks go through the join, not the pages' sources.
-    cut = hosted.withColumns({"_page": F.md5(F.coalesce(html_col, F.lit(""))),
-                              "_blocks": F.transform(_main_blocks(F.col(html_col)), lambda b: F.struct(
+    cut = hosted.withColumns({page: F.md5(F.coalesce(html_col, F.lit(""))),
+                              blocks: F.transform(_main_blocks(F.col(html_col)), lambda b: F.struct(
                                   b["path"].alias("path"), b["text"].alias("text")))})
-    left_out = F.array_union("_links", _template_places(F.col("_blocks"), F.col("_fixed"), F.col("_links")))
-    kept = F.filter("_blocks", lambda _, i: ~F.coalesce(F.array_contains("_left_out", i), F.lit(False)))
-    return (cut.join(marked, ["_host", "_page"], "left").withColumn("_left_out", left_out)
+    left_out = F.array_union(of_links, _template_places(F.col(blocks), F.col(of_fixed), F.col(of_links)))
+    kept = F.filter(blocks, lambda _, i: ~F.coalesce(F.array_contains(out, i), F.lit(False)))
+    return (cut.join(marked, [host, page], "left").withColumn(out, left_out)
             .withColumn(text_col, F.array_join(F.transform(kept, lambda b: b["text"]), " "))
-            .drop("_host", "_page", "_blocks", "_links", "_fixed", "_left_out"))
+            .drop(host, page, blocks, of_links, of_fixed, out))

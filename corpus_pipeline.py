@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.llm.bpe import bpe_decode, bpe_encode
+from tripmart.llm.columns import free_names
 from tripmart.llm.decontaminate import drop_contaminated
 from tripmart.llm.pii import pseudonymize
 from tripmart.llm.queries import held_out, pseudonym_key, table, word_tokenizer
@@ -39,10 +40,11 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with pseudonyms for personal data; ``n_chars`` follows a changed text."""
-    clean = pseudonymize(docs, pseudonym_key(), count_col="_private")
+    private, = free_names(docs, "private")
+    clean = pseudonymize(docs, pseudonym_key(), count_col=private)
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        clean = clean.withColumn("n_chars", F.when(F.col("_private") > 0, length).otherwise(F.col("n_chars")))
+        clean = clean.withColumn("n_chars", F.when(F.col(private) > 0, length).otherwise(F.col("n_chars")))
     return clean.select(*docs.columns)
 
 

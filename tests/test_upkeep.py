@@ -1,18 +1,21 @@
 """Write modes, catching up with changed files, misfiled trips and named tables, on small made-up files."""
 
 import datetime as dt
+import json
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.rows import NAN, at, raw_frame, raw_row
-from tests.test_pipelines import T1, T2, layouts, zones
+from tests.test_pipelines import T1, T2, layouts, loaded_bronze, zones
 from tripmart.operators.conform import conform_schema
 from tripmart.plans.bronze import ingest_effects, ingest_window, scan_monthly_files
 from tripmart.plans.catalog_run import load_catalog_warehouse
 from tripmart.plans.catch_up import catch_up, changed_months, recover_misfiled_trips
+from tripmart.plans.gate import publish_checked_months
 from tripmart.plans.gold import load_gold_window, stored_facts
+from tripmart.plans.replay import replay_run_requests
 from tripmart.sources.catalog import create
 from tripmart.sources.warehouse import CatalogWarehouse, Warehouse
 
@@ -143,3 +146,47 @@ def test_named_tables_give_the_same_summary_twice(spark, tmp_path):
     assert load_catalog_warehouse(spark, layouts(spark), wh).collect() == first
     dates = spark.table(wh.gold("dim_date"))
     assert dates.count() == dates.select("date_id").distinct().count()
+
+
+def test_only_clean_months_are_published(spark, warehouse):
+    load_gold_window(spark, loaded_bronze(spark, warehouse), zones(spark), warehouse, "2023-12", "2024-01")
+    kept = {r.trip_id for r in stored_facts(spark, warehouse).collect()}
+    # December's older layout lacks a column; half of February's trips are no valid facts.
+    report = publish_checked_months(spark, zones(spark), warehouse, "2023-12", "2024-03", 0.4, 0.1).collect()
+    assert [(r.ingestion_month, r.status, r.breaches, r.fact_rows) for r in report] == [
+        ("2023-12", "held", 1, 2), ("2024-01", "published", 0, 2), ("2024-02", "held", 1, 0)]
+    breaches = {(r.ingestion_month, r.metric) for r in spark.read.parquet(warehouse.quality("breaches")).collect()}
+    assert breaches == {("2023-12", "null_rate:congestion_surcharge"), ("2024-02", "reject_rate")}
+    assert len(kept & {r.trip_id for r in stored_facts(spark, warehouse).collect()}) == 2
+    limits = publish_checked_months(spark, zones(spark), warehouse, "2024-02", "2024-02", 0.5, 0.1).collect()
+    assert [(r.status, r.fact_rows) for r in limits] == [("published", 1)]
+
+
+def test_replay_equals_running_every_request(spark, warehouse):
+    """Made-up requests; the plain way loads a second warehouse once per request."""
+    bodies = ['{"start_date": "2024-01", "end_date": "2024-02"}', '{"start_date": "2024-01", "end_date": "2024-02"}',
+              '{"start_date": "2024-02", "end_date": "2024-03", "write_mode": "append"}', '{"start_date": "x"}',
+              '{"start_date": "2023-12", "end_date": "2024-01", "write_mode": "ignore"}',
+              '{"start_date": "2024-03", "end_date": "2024-03", "write_mode": "errorifexists"}',
+              '{"start_date": "2024-02", "end_date": "2024-02", "write_mode": "errorifexists"}',
+              '{"start_date": "2024-04", "end_date": "2024-04"}',
+              '{"start_date": "2023-12", "end_date": "2024-02", "write_mode": "overwrite"}',
+              '{"start_date": "2024-02", "end_date": "2024-02", "write_mode": "append"}']
+    expected = ["done", "retry", "done", "invalid", "done", "done", "exists", "missing_file", "done", "done"]
+    rows = [(i, at(2024, 6, 1, 0, 0, i), b) for i, b in enumerate(bodies)]
+    requests = spark.createDataFrame(rows, "request_id long, received_at timestamp, body string")
+    plain = Warehouse(tempfile.mkdtemp(prefix="tripmart-wh-"))
+    for wh in (warehouse, plain):
+        ingest_window(spark, layouts(spark), wh, "2023-12", "2023-12", load_time=T1)
+    report = replay_run_requests(spark, requests, layouts(spark), warehouse, load_time=T2).orderBy("request_id").collect()
+    assert [r.outcome for r in report] == expected
+    for body, row in zip(bodies, report):
+        if row.outcome == "done":
+            wanted = json.loads(body)
+            effects = ingest_effects(spark, layouts(spark), plain, wanted["start_date"], wanted["end_date"],
+                                     wanted.get("write_mode", "replace_months")).collect()
+            assert row.months_loaded == sum(e.loaded for e in effects)
+        assert row.bronze_rows == spark.read.parquet(plain.bronze_table).count()
+    for path in ("bronze_table", "bronze_files"):
+        a, b = (spark.read.parquet(getattr(wh, path)).drop("ingestion_timestamp") for wh in (warehouse, plain))
+        assert sorted(map(str, a.collect())) == sorted(map(str, b.select(*a.columns).collect()))

@@ -148,7 +148,7 @@ def dq_threshold_breaches(bronze: DataFrame, max_reject_rate: float = 0.02,
     """Months whose rejection rate or a column's NULL rate is above its threshold (one pass)."""
     profile = _month_profile(bronze)
     reject = F.struct(F.lit("reject_rate").alias("metric"),
-                      (1 - F.col("valid") / F.col("rows")).cast("double").alias("value"),
+                      ((F.col("rows") - F.col("valid")) / F.col("rows")).cast("double").alias("value"),
                       F.lit(float(max_reject_rate)).alias("threshold"))
     nulls = [F.struct(F.lit(f"null_rate:{name}").alias("metric"),
                       (F.col(f"null{i}") / F.col("rows")).cast("double").alias("value"),

@@ -8,12 +8,13 @@ overwritten with an empty frame of the table's schema.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.session import checkpoint_root, fresh_location
+from tripmart.session import fresh_location
 from tripmart.sources.catalog import TableName, clear_named_partitions, create, insert, read_named
 
 WRITE_MODES = ("replace_months", "overwrite", "append", "ignore", "errorifexists")
@@ -41,14 +42,19 @@ def clear_partitions(df: DataFrame, root: str, partition_cols: Sequence[str],
         empty.write.mode("overwrite").parquet(_partition_path(root, values))
 
 
-def _completed(df: DataFrame) -> DataFrame:
-    """``df`` with all rows computed and stored in the checkpoint folder.
+@contextmanager
+def _completed(df: DataFrame) -> Iterator[DataFrame]:
+    """``df`` with all rows computed and stored aside while a table is overwritten.
 
     Spark empties an overwritten table before its job starts; a row that fails
-    must do so before that.
+    must do so before that.  The copy is removed once the table is written, and
+    kept if that fails: it may then be the only one.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = fresh_location(df.sparkSession, "overwrite")
+    df.write.parquet(path)
+    yield df.sparkSession.read.schema(df.schema).parquet(path)
+    folder = df.sparkSession._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(df.sparkSession._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
 
 
 def write_partitions(df: DataFrame, root: str, partition_cols: Sequence[str], mode: str,
@@ -70,9 +76,9 @@ def write_partitions(df: DataFrame, root: str, partition_cols: Sequence[str], mo
         if clear:
             clear_partitions(df, root, partition_cols, clear)
     elif mode == "overwrite":
-        ready = _completed(df)
-        ready.write.partitionBy(*partition_cols).mode(mode).option("partitionOverwriteMode", "static").parquet(root)
-        clear_partitions(ready, root, partition_cols, clear)
+        with _completed(df) as ready:
+            ready.write.partitionBy(*partition_cols).mode(mode).option("partitionOverwriteMode", "static").parquet(root)
+            clear_partitions(ready, root, partition_cols, clear)
     else:
         writer.mode(mode).option("partitionOverwriteMode", "static").parquet(root)
 
@@ -86,7 +92,8 @@ def _write_named_partitions(df: DataFrame, name: TableName, partition_cols: Sequ
     if mode in ("ignore", "errorifexists"):
         create(df, name, partition_cols, mode)
     elif mode == "overwrite":
-        insert(_completed(df), name, replace="all")
+        with _completed(df) as ready:
+            insert(ready, name, replace="all")
     else:
         insert(df, name, replace="partitions" if mode == "replace_months" else None)
         if mode == "replace_months":
@@ -123,16 +130,19 @@ def write_month_table(bronze: DataFrame, root: str, mode: str = "replace_months"
 
 def write_table(df: DataFrame, path: str, mode: str = "append") -> None:
     """Append to, replace, skip or refuse a whole unpartitioned table; a failed replace keeps the old rows."""
-    replaces = mode in ("replace_months", "overwrite")
-    if isinstance(path, TableName) and read_named(df.sparkSession, path) is not None:
-        if replaces or mode == "append":
-            insert(_completed(df) if replaces else df, path, replace="all" if replaces else None)
-        else:
-            create(df, path, mode=mode)
-    elif isinstance(path, TableName):
+    named = isinstance(path, TableName)
+    if named and read_named(df.sparkSession, path) is None:
         create(df, path)
-    elif replaces:
-        _completed(df).write.mode("overwrite").parquet(path)
+    elif mode in ("replace_months", "overwrite"):
+        with _completed(df) as ready:
+            if named:
+                insert(ready, path, replace="all")
+            else:
+                ready.write.mode("overwrite").parquet(path)
+    elif named and mode == "append":
+        insert(df, path)
+    elif named:
+        create(df, path, mode=mode)
     else:
         df.write.mode(mode).parquet(path)
 

@@ -12,7 +12,7 @@ from tripmart.operators.facts import valid_facts
 from tripmart.plans.bronze import ingest_window
 from tripmart.sources.contracts import BRONZE
 from tripmart.sources.warehouse import Warehouse
-from tripmart.streaming import ingest
+from tripmart.streaming import deliveries, ingest
 
 
 def landing(spark):
@@ -97,3 +97,45 @@ def test_batch_and_streamed_bronze_are_read_together(spark):
     ingest.start_bronze_ingest(spark, source, schema, wh.bronze_stream, f"{wh.root}/ck").awaitTermination()
     months = {r[0]: r[1] for r in wh.read_all_bronze(spark).groupBy("ingestion_month").count().collect()}
     assert months == {"2023-12": 1, "2024-01": 3, "2024-02": 1}
+
+
+def test_last_delivery_of_a_file_replaces_its_month(spark):
+    wh = Warehouse(tempfile.mkdtemp(prefix="tripmart-sent-"))
+    held = [raw_row(source_file=f"trips_{y}-{m:02}.parquet", tpep_pickup_datetime=at(y, m, 3, 8))
+            for y, m in ((2023, 12), (2024, 1), (2024, 3))]
+    ingest_window(spark, [raw_frame(spark, held)], wh, "2023-12", "2023-12")
+    ingest_window(spark, [raw_frame(spark, held)], wh, "2024-01", "2024-01")
+    ingest_window(spark, [raw_frame(spark, held)], wh, "2024-03", "2024-03")
+    before = {tuple(r) for r in wh.read_bronze(spark).where("ingestion_month = '2023-12'").collect()}
+    folder = f"{wh.root}/landing"
+
+    def january(fare):
+        return raw_row(fare_amount=fare)
+
+    stray = raw_row(source_file="trips_2024-03.parquet")  # the whole March file: a trip of January
+    february = raw_row(source_file="trips_2024-02.parquet", tpep_pickup_datetime=at(2024, 2, 2))
+
+    def send(name, delivery, *rows):
+        sent = raw_frame(spark, list(rows)).withColumn("delivery", F.lit(delivery))
+        sent.coalesce(1).write.parquet(f"{folder}/{name}")
+        return sent.schema
+
+    def load():
+        files = ingest.read_arriving_files(spark, f"{folder}/*", schema, 1)
+        deliveries.start_delivery_staging(spark, [files], f"{wh.root}/staging", f"{wh.root}/ck").awaitTermination()
+        return deliveries.publish_deliveries(spark, wh, f"{wh.root}/staging")
+
+    def fares(month="2024-01"):
+        return sorted(r.fare_amount for r in wh.read_bronze(spark).where(F.col("ingestion_month") == month).collect())
+
+    schema = send("a", 1, january(1.0), january(1.0), february)
+    send("b", 1, january(2.0), stray)
+    assert load() == ["2024-01", "2024-02", "2024-03"]
+    assert fares() == [1.0, 1.0, 2.0] and len(fares("2024-02")) == 1 and fares("2024-03") == []
+    assert load() == []
+    send("c", 2, january(2.0), january(1.0))
+    assert load() == ["2024-01"] and fares() == [1.0, 2.0]
+    send("d", 2, january(1.0))
+    send("e", 1, january(9.0))  # a late piece of the first delivery
+    assert load() == ["2024-01"] and fares() == [1.0, 1.0, 2.0]
+    assert {tuple(r) for r in wh.read_bronze(spark).where("ingestion_month = '2023-12'").collect()} == before

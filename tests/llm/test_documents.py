@@ -7,7 +7,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from tripmart.llm.decontaminate import drop_contaminated, find_benchmark_matches, text_words
-from tripmart.llm.merkle import differing_paragraphs, leaves, likeness, root, with_next_document
+from tripmart.llm.merkle import edited_paragraphs, leaves, likeness, root, with_next_document
 from tripmart.llm.pii import luhn_sum, pseudonymize
 from tripmart.llm.simhash import close_pairs, drop_near_duplicates, near_duplicate_groups, text_fingerprint
 from tripmart.llm.toxicity import FEATURES, ToxicityModel, clause_hits, fit_toxicity, toxicity_score
@@ -189,10 +189,27 @@ def test_merkle_root_and_branches(spark):
     row = spark.createDataFrame([(old, old.replace("five", "5"), old, None)], "a string, b string, c string, d string")
     a, b, c = (F.col(x) for x in "abc")
     got = row.select((root(a) == root(c)).alias("same"), (root(a) == root(b)).alias("edited"),
-                     differing_paragraphs(a, b).alias("where"), likeness(leaves(a), leaves(c)).alias("one"),
+                     likeness(leaves(a), leaves(c)).alias("one"),
                      likeness(leaves(a), leaves(b)).alias("less")).first()
     assert (got.same, got.edited, got.one) == (True, False, 1.0) and 0 < got.less < 1
-    assert [tuple(w) for w in got["where"]] == [(1, 0)]
+
+
+def test_edits_are_found_by_what_changed_not_by_place(spark):
+    old = "one two\nthree\n\nfour five six\nseven"
+    versions = {
+        "edited": (old.replace("five", "5"), {("old", 1, 0), ("new", 1, 0)}),
+        "equal": (old, set()),
+        "on top": ("zero\n" + old, {("new", 0, 0)}),
+        "section on top": ("zero\n\n" + old, {("new", 0, 0)}),
+        "repeated": (old + "\nseven", {("new", 1, 2)}),
+        "removed": ("one two\n\nfour five six\nseven", {("old", 0, 1)}),
+        "gone": (None, {("old", 0, 0), ("old", 0, 1), ("old", 1, 0), ("old", 1, 1), ("new", 0, 0)}),
+    }
+    docs = spark.createDataFrame([(k, old, new) for k, (new, _) in versions.items()], "id string, hash string, new string")
+    found = {k: set() for k in versions}
+    for r in edited_paragraphs(docs, "id", "hash", "new").collect():
+        found[r.id].add((r.version, r.section, r.paragraph))
+    assert found == {k: want for k, (_, want) in versions.items()}
 
 
 def test_likeness_survives_an_inserted_word(spark):

@@ -76,22 +76,34 @@ def written(root_hash: Column, leaf_hashes: Column) -> Column:
     return F.lower(F.concat(root_hash, F.lit(":"), F.array_join(digits, "")))
 
 
-def differing_paragraphs(old: Column, new: Column) -> Column:
-    """``array<struct<section: int, paragraph: int>>`` (from 0) where two texts' trees differ.
-
-    Sections with equal hashes are passed over; a place that only one of the
-    texts has differs.
+def edited_paragraphs(docs: DataFrame, id_col: str, old: str, new: str) -> DataFrame:
+    """The paragraphs that only one of two versions of a document has, found down their trees.
+
+    Returns ``id``, ``version`` (``old`` or ``new``), ``section`` and
+    ``paragraph``, both counted from 0.  Documents with equal roots are passed
+    over, then sections that both versions have, wherever they stand; only the
+    paragraphs of the others are compared.  The n-th copy of a branch is matched
+    with the n-th copy in the other version, so added repeats are found too.
+    NULL is an empty text.  Documents without an id, or with the same one, are
+    compared as one.
     """
-    def in_section(pair: Column, i: Column) -> Column:
-        same = F.zip_with(pair["a"]["paragraphs"], pair["b"]["paragraphs"], lambda a, b: a.eqNullSafe(b))
-        either = F.coalesce(same, F.transform(F.coalesce(pair["a"]["paragraphs"], pair["b"]["paragraphs"]),
-                                              lambda _: F.lit(False)))
-        marked = F.transform(either, lambda s, j: F.struct(i.alias("section"), j.alias("paragraph"), s.alias("same")))
-        changed = F.transform(F.filter(marked, lambda m: ~m["same"]), lambda m: F.struct(m["section"], m["paragraph"]))
-        return F.when(pair["a"]["hash"].eqNullSafe(pair["b"]["hash"]), F.slice(changed, 1, 0)).otherwise(changed)
-
-    pairs = F.zip_with(sections(old), sections(new), lambda a, b: F.struct(a.alias("a"), b.alias("b")))
-    return F.flatten(F.transform(pairs, in_section))
+    before, after = (F.coalesce(F.col(c), F.lit("")) for c in (old, new))
+    changed = docs.where(root(before) != root(after)).select(F.col(id_col).alias("id"), F.explode(F.array(
+        F.struct(F.lit("old").alias("version"), sections(before).alias("tree")),
+        F.struct(F.lit("new").alias("version"), sections(after).alias("tree")))).alias("side"))
+    branches = changed.select("id", "side.version", F.posexplode("side.tree").alias("section", "branch"))
+    branches = _in_one_version(branches.select("id", "version", "section", "branch.*"), ["section"])
+    paragraphs = branches.select("id", "version", "section", F.posexplode("paragraphs").alias("paragraph", "hash"))
+    return _in_one_version(paragraphs, ["section", "paragraph"]).drop("hash")
+
+
+def _in_one_version(branches: DataFrame, place: list[str]) -> DataFrame:
+    """The branches whose hash has no partner in the other version of the document."""
+    copies = Window.partitionBy("id", "version", "hash").orderBy(*place)
+    partners = Window.partitionBy("id", "hash", "copy")
+    return (branches.withColumn("copy", F.row_number().over(copies))
+            .withColumn("versions", F.size(F.collect_set("version").over(partners)))
+            .where("versions = 1").drop("copy", "versions"))
 
 
 def with_next_document(docs: DataFrame, id_col: str, carried: list[str]) -> DataFrame:

@@ -1,5 +1,6 @@
 """Streaming loads over a landing folder of small files written by the test."""
 
+import os
 import tempfile
 import time
 
@@ -73,6 +74,21 @@ def test_hourly_counts_count_late_rows(spark):
         assert got[key][0] == pickups and abs(got[key][1] - revenue) < 1e-9
 
 
+def test_hourly_counts_keep_their_state_in_few_parts(spark):
+    source, schema, _ = landing(spark)
+    out = tempfile.mkdtemp(prefix="tripmart-stream-")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        ingest.start_hourly_zone_counts(spark, source, schema, f"{out}/counts", f"{out}/ck").awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    parts = [p for p in os.listdir(f"{out}/ck/state/0") if p.isdigit()]
+    assert len(parts) == ingest.STATE_PARTITIONS
+    assert sum(r.pickups for r in ingest.latest_window_counts(spark, f"{out}/counts").collect()) == 4
+
+
 def test_bronze_to_facts_stream(spark):
     source, schema, batch = landing(spark)
     staging = tempfile.mkdtemp(prefix="tripmart-bronze-")

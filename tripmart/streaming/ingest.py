@@ -21,6 +21,10 @@ from tripmart.sources.contracts import BRONZE, FACT_COLUMN_NAMES
 from tripmart.sources.tables import try_scan_table
 
 
+#: Parts of the hourly counts' state.  Every batch writes files for each of them, however few rows changed.
+STATE_PARTITIONS = 12
+
+
 class BatchTableStored(ValueError):
     """A stream was pointed at a folder that a batch load wrote."""
 
@@ -104,16 +108,28 @@ def hourly_zone_counts(raw_stream: DataFrame) -> DataFrame:
 
 
 def start_hourly_zone_counts(spark: SparkSession, source: str, schema: StructType, out_path: str,
-                             checkpoint: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Emit updated window counts each batch into ``out_path/batch_id=N`` (idempotent on replay)."""
+                             checkpoint: str, max_files_per_trigger: int | None = None,
+                             state_partitions: int = STATE_PARTITIONS) -> StreamingQuery:
+    """Emit updated window counts each batch into ``out_path/batch_id=N`` (idempotent on replay).
+
+    The state is kept in at most ``state_partitions`` parts, fixed by the first
+    start.  It holds hours times zones, so more trips need no more parts; many
+    years of hours may.
+    """
     use_utc(spark)
     counts = hourly_zone_counts(read_arriving_files(spark, source, schema, max_files_per_trigger))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
 
-    return (counts.writeStream.outputMode("update").foreachBatch(write_batch)
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    writer = (counts.writeStream.outputMode("update").foreachBatch(write_batch)
+              .option("checkpointLocation", checkpoint).trigger(availableNow=True))
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", min(int(partitions), state_partitions))
+    try:
+        return writer.start()  # the query keeps the settings it was started with
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
 
 
 def latest_window_counts(spark: SparkSession, out_path: str) -> DataFrame:

@@ -81,3 +81,22 @@ def test_month_helpers():
     assert months.lagged_month(dt.date(2025, 2, 15)) == "2024-11"
     assert months.lagged_month(dt.date(2024, 1, 15)) == "2023-10"
     assert months.lagged_month(dt.date(2024, 10, 10)) == "2024-07"
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_file_month_of_odd_names(spark):
+    names = ["trips_2024-01.parquet", "trips_2024-1.parquet", "trips_2024-01.parquet.bak", "old_trips_2024-01.parquet",
+             "", None]
+    rows = spark.createDataFrame([(n,) for n in names], "source_file string")
+    assert [r[0] for r in rows.select(months.file_month(F.col("source_file"))).collect()] == ["2024-01"] + [None] * 5
+
+
+def test_month_filter_works_out_the_file_month_once(spark):
+    clocks = [dt.datetime(2023, 12, 31, 23, 59, 59, 999999), dt.datetime(2024, 1, 1),
+              dt.datetime(2024, 1, 31, 23, 59, 59, 999999), dt.datetime(2024, 2, 1), None]
+    kept = filter_event_month(conform_schema(raw_frame(spark, [raw_row(tpep_pickup_datetime=c) for c in clocks])))
+    assert sorted(r.tpep_pickup_datetime for r in kept.collect()) == clocks[1:3]
+    assert plan_of(kept).count("^trips_") <= 2  # once in the filter, once for the new column

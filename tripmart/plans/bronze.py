@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from tripmart.functions import months
 from tripmart.operators.conform import add_lineage, conform_layouts, filter_event_month, in_file_month
 from tripmart.sources import contracts, sinks
-from tripmart.session import checkpoint_root
 from tripmart.sources.tables import raw_files_of, scan_table
 from tripmart.sources.warehouse import MonthsAlreadyStored, Warehouse, months_to_load
 
@@ -143,8 +142,7 @@ def ingest_months(spark: SparkSession, layouts: list[DataFrame], warehouse: Ware
     if mode == "overwrite" and empty and before is not None:
         bronze = bronze.unionByName(before.select(*contracts.BRONZE.names).where(F.col("ingestion_month").isin(empty)))
     if mode == "append":
-        checkpoint_root(spark)
-        bronze = bronze.checkpoint()
+        bronze = sinks.store_aside(bronze, "appended")
     cleared = [m for m in wanted if m in counts and counts[m][1] == 0]
     sinks.write_month_table(bronze, warehouse.bronze_table, mode, clear_months=cleared)
     if observation is not None:

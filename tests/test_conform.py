@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.rows import raw_frame, raw_row
 from tripmart.functions import months
 from tripmart.operators.conform import AmbiguousColumn, conform_layouts, conform_schema, filter_event_month
+from tripmart.session import use_utc
 from tripmart.sources.contracts import TRIP_COLUMNS
 
 
@@ -100,3 +101,9 @@ def test_month_filter_works_out_the_file_month_once(spark):
     kept = filter_event_month(conform_schema(raw_frame(spark, [raw_row(tpep_pickup_datetime=c) for c in clocks])))
     assert sorted(r.tpep_pickup_datetime for r in kept.collect()) == clocks[1:3]
     assert plan_of(kept).count("^trips_") <= 2  # once in the filter, once for the new column
+
+
+def test_whole_trips_stay_out_of_whole_stage_code(spark):
+    use_utc(spark)
+    assert "*(" not in plan_of(conform_schema(raw_frame(spark, [raw_row()])))
+    assert "*(" in plan_of(spark.range(3).select(F.col("id") + 1))

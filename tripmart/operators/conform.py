@@ -106,7 +106,8 @@ def filter_event_month(df: DataFrame, month: Column | str | None = None,
     else:
         month_col = month
     cond = months.in_month(F.col(pickup), month if isinstance(month, str) else month_col)
-    return df.where(cond).withColumn("ingestion_month", month_col)
+    # Said on its own, the first condition reaches the Parquet scan.
+    return df.where(F.col(pickup).isNotNull() & cond).withColumn("ingestion_month", month_col)
 
 
 def add_lineage(df: DataFrame, load_time: _dt.datetime | None = None) -> DataFrame:

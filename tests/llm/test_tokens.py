@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tripmart.llm.bpe import bpe_decode, bpe_encode
-from tripmart.llm.packed import TextEncoder, pack, read_packed, unpack, write_packed
+from tripmart.llm.packed import TextEncoder, pack, read_packed, text_encoder, unpack, write_packed
 from tripmart.llm.tokencount import PieceCounter, count_tokens
 
 WORDS = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -60,6 +60,13 @@ def test_white_space_that_merges_into_tokens():
         library.encode(" " + w, add_special_tokens=False).ids for w in words]
 
 
+def test_later_tasks_find_the_words_of_earlier_ones():
+    spec = open(BYTES, encoding="utf-8").read()
+    text_encoder(spec)(pa.array(["some quixotic words"]))
+    ids = Tokenizer.from_file(BYTES).encode(" quixotic", add_special_tokens=False).ids
+    assert np.frombuffer(text_encoder(spec).recent.get("quixotic"), np.int32).tolist() == ids
+
+
 def test_packed_files_of_empty_table(spark, docs, tmp_path):
     write_packed(docs.limit(0), f"{tmp_path}/tokens", BYTES, end_id=2)
     assert read_packed(spark, f"{tmp_path}/tokens").count() == 0

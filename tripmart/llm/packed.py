@@ -9,8 +9,10 @@ it, in one step.  Blocks are rows of Parquet files in ascending document order.
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -66,17 +68,23 @@ class TextEncoder:
         self.stops = {s: self._whole(s) for s in (".", ",")}
         self.recent = RecentValues(RECENT_PIECES)
 
+    def _each(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of every text by itself, without the places of its tokens."""
+        found = self.library.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(one.ids, np.int32) for one in found]
+
     def _whole(self, text: str) -> bytes:
-        return np.array(self.library.encode(text, add_special_tokens=False).ids, np.int32).tobytes()
+        return self._each([text])[0].tobytes()
 
     def _words(self, words: list[str]) -> Iterator[bytes]:
         """Ids of words that each follow a space, encoded together and cut where tokens open a word."""
         for i in range(0, len(words), 200):
             some = words[i:i + 200]
-            ids = np.array(self.library.encode(" " + " ".join(some), add_special_tokens=False).ids, np.int32)
+            ids, = self._each([" " + " ".join(some)])
             cuts = np.flatnonzero(self.opens_word[ids])
             if len(cuts) == len(some):
-                yield from (ids[a:b].tobytes() for a, b in zip(cuts, [*cuts[1:], len(ids)]))
+                packed, places = ids.tobytes(), [*(4 * cuts).tolist(), 4 * len(ids)]
+                yield from (packed[a:b] for a, b in zip(places, places[1:]))
             else:  # a space became part of another token, so the cuts do not tell the words apart
                 yield from (self._whole(" " + word) for word in some)
 
@@ -90,7 +98,8 @@ class TextEncoder:
         new = list(dict.fromkeys(w for w, ids in zip(words, found) if ids is None))
         plain = [w for w in new if w and w[0] != "\n"]
         fresh = dict(zip(plain, self._words(plain)))
-        fresh.update({w: self._whole(w or " ") for w in new if not w or w[0] == "\n"})
+        others = [w for w in new if not w or w[0] == "\n"]
+        fresh.update({w: ids.tobytes() for w, ids in zip(others, self._each([w or " " for w in others]))})
         for word, ids in fresh.items():
             self.recent.put(word, ids)
         known = [fresh[w] if ids is None else ids for w, ids in zip(words, found)]
@@ -107,6 +116,16 @@ class TextEncoder:
         return rows
 
 
+@lru_cache(maxsize=1)
+def text_encoder(spec: str) -> TextEncoder:
+    """The encoder of this Python process; later tasks in it find the words of earlier ones.
+
+    Spark runs a task for every core, so the library starts no threads of its own.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return TextEncoder(spec)
+
+
 def write_packed(docs: DataFrame, path: str, tokenizer_path: str, end_id: int, id_col: str = "doc_id",
                  text_col: str = "text") -> None:
     """Encode every document, append ``end_id``, and store the ids as packed blocks under ``path``.
@@ -120,7 +139,7 @@ def write_packed(docs: DataFrame, path: str, tokenizer_path: str, end_id: int, i
     bits = max(Tokenizer.from_str(text).get_vocab_size() - 1, end_id, 1).bit_length()
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, block = TextEncoder(spec.value), TaskContext.get().partitionId(), 0
+        encoder, part, block = text_encoder(spec.value), TaskContext.get().partitionId(), 0
         for batch in batches:
             at = 0
             for texts in text_slices(batch.column(1), SLICE_BYTES):

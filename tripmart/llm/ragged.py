@@ -61,7 +61,7 @@ def encode_pieces(pieces: pa.ListArray, encode: Callable[[list[str]], list[bytes
     ``encode`` gives the ids of distinct pieces as packed 32-bit integers.
     """
     coded = pieces.flatten().dictionary_encode()
-    values = encode(coded.dictionary.to_pylist())
+    values = encode(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
     if not values:
         return np.zeros(0, np.int32), np.zeros(len(pieces) + 1, np.int64)
     codes = coded.indices.to_numpy()

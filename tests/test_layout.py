@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from tripmart.operators.facts import COPIES_PER_RUN, stable_trip_ids
 from tripmart.plans.summaries import month_summaries, span_answers, store_summaries
+from tripmart.session import one_partition_at_a_time, use_utc
 from tripmart.sources.curve import write_along_curve
+from tripmart.sources.sinks import write_clustered
 
 
 def made_up_facts(spark, n=6000, months=("2024-01", "2024-02"), hot=132):
@@ -94,3 +96,28 @@ def test_spans_are_answered_within_the_stated_error(spark, tmp_path):
         pairs = {(r[0], r[1]) for r in span if r[0] is not None}
         assert abs(answer.zone_pairs - len(pairs)) <= 0.05 * len(pairs)
     assert month_summaries(facts.limit(0)).count() == 0
+
+
+def test_month_tables_are_written_without_sorting_a_tasks_rows(spark, tmp_path):
+    use_utc(spark)
+    table = f"months_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE TABLE {table} (id BIGINT, month STRING) USING parquet PARTITIONED BY (month) "
+              f"LOCATION '{tmp_path}/months'")
+    insert = f"EXPLAIN INSERT INTO {table} SELECT id, CAST(id % 3 AS STRING) FROM range(100)"
+    try:
+        assert "Sort" not in spark.sql(insert).first()[0]
+        with one_partition_at_a_time(spark):
+            assert "Sort" in spark.sql(insert).first()[0]
+        assert "Sort" not in spark.sql(insert).first()[0]
+    finally:
+        spark.sql(f"DROP TABLE {table}")
+
+
+def test_clustered_files_stay_sorted_however_many_months_a_task_writes(spark, tmp_path):
+    use_utc(spark)
+    months = [f"{year}-{month:02}" for year in range(2020, 2024) for month in range(1, 13)]
+    write_clustered(made_up_facts(spark, n=50, months=months), f"{tmp_path}/facts")
+    for path in glob.glob(f"{tmp_path}/facts/*/*.parquet"):
+        zones = pq.ParquetFile(path).read(["pickup_location_id", "dropoff_location_id"]).to_pylist()
+        zones = [(z["pickup_location_id"] or 0, z["dropoff_location_id"]) for z in zones]  # NULL comes first
+        assert zones == sorted(zones)

@@ -60,7 +60,9 @@ def publish_deliveries(spark: SparkSession, warehouse: Warehouse, staging: str)
     staged = try_scan_table(spark, f"{staging}/rows")
     if staged is None:
         return []
-    last = staged.groupBy("file_month").agg(F.max(F.struct("delivery", "batch_id")).alias("last"))
+    # A largest pair is found by sorting, so the trips are first brought down to one row per delivery.
+    arrived = staged.groupBy("file_month", "delivery").agg(F.max("batch_id").alias("batch_id"))
+    last = arrived.groupBy("file_month").agg(F.max(F.struct("delivery", "batch_id")).alias("last"))
     last = last.select("file_month", "last.*")
     published = try_scan_table(spark, f"{staging}/published")
     if published is not None:

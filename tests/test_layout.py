@@ -11,7 +11,7 @@ from tripmart.operators.facts import COPIES_PER_RUN, stable_trip_ids
 from tripmart.plans.summaries import month_summaries, span_answers, store_summaries
 from tripmart.session import one_partition_at_a_time, use_utc
 from tripmart.sources.curve import write_along_curve
-from tripmart.sources.sinks import write_clustered
+from tripmart.sources.sinks import write_clustered, write_month_table
 
 
 def made_up_facts(spark, n=6000, months=("2024-01", "2024-02"), hot=132):
@@ -121,3 +121,14 @@ def test_clustered_files_stay_sorted_however_many_months_a_task_writes(spark, tm
         zones = pq.ParquetFile(path).read(["pickup_location_id", "dropoff_location_id"]).to_pylist()
         zones = [(z["pickup_location_id"] or 0, z["dropoff_location_id"]) for z in zones]  # NULL comes first
         assert zones == sorted(zones)
+
+
+def test_stored_clocks_are_plain_numbers(spark, tmp_path):
+    """The 12-byte form of a clock is slow to write, and a scan cannot skip rows by it."""
+    trips = use_utc(spark).sql("SELECT timestamp'2024-01-31 23:59:59.123456' AS pickup, '2024-01' AS ingestion_month")
+    root = str(tmp_path / "trips")
+    write_month_table(trips, root)
+    file, = glob.glob(f"{root}/ingestion_month=2024-01/*.parquet")
+    assert pq.ParquetFile(file).schema.column(0).physical_type == "INT64"
+    assert spark.conf.get("spark.sql.parquet.outputTimestampType") == "INT96"  # for what the user writes
+    assert spark.read.parquet(root).collect() == trips.collect()

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripmart.operators.conform import conform_layouts, filter_event_month, with_file_month
-from tripmart.session import use_utc
+from tripmart.session import plain_clocks, use_utc
 from tripmart.sources import contracts, sinks
 from tripmart.sources.tables import try_scan_table
 from tripmart.sources.warehouse import Warehouse
@@ -45,7 +45,8 @@ def start_delivery_staging(spark: SparkSession, raw_streams: Sequence[DataFrame]
 
     writer = stamped.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    with plain_clocks(spark):
+        return writer.start()
 
 
 def publish_deliveries(spark: SparkSession, warehouse: Warehouse, staging: str) -> list[str]:

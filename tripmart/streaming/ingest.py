@@ -16,7 +16,7 @@ from pyspark.sql.utils import AnalysisException
 
 from tripmart.operators.conform import conform_schema, filter_event_month
 from tripmart.operators.facts import fact_trips
-from tripmart.session import use_utc
+from tripmart.session import plain_clocks, use_utc
 from tripmart.sources.contracts import BRONZE, FACT_COLUMN_NAMES
 from tripmart.sources.tables import try_scan_table
 
@@ -74,7 +74,8 @@ def start_bronze_ingest(spark: SparkSession, source: str, schema: StructType, br
               .partitionBy("ingestion_month")
               .option("path", bronze_path).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    with plain_clocks(spark):
+        return writer.start()
 
 
 def fact_rows(bronze_stream: DataFrame) -> DataFrame:
@@ -88,10 +89,12 @@ def start_fact_load(spark: SparkSession, bronze_source: str, bronze_schema: Stru
     use_utc(spark)
     check_stream_target(spark, facts_path)
     facts = fact_rows(read_arriving_files(spark, bronze_source, bronze_schema, max_files_per_trigger))
-    return (facts.writeStream.format("parquet").outputMode("append")
-            .partitionBy("ingestion_month")
-            .option("path", facts_path).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+    writer = (facts.writeStream.format("parquet").outputMode("append")
+              .partitionBy("ingestion_month")
+              .option("path", facts_path).option("checkpointLocation", checkpoint)
+              .trigger(availableNow=True))
+    with plain_clocks(spark):
+        return writer.start()  # the query keeps the settings it was started with
 
 
 def hourly_zone_counts(raw_stream: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from tripmart.operators.facts import COPIES_PER_RUN, stable_trip_ids
 from tripmart.plans.summaries import month_summaries, span_answers, store_summaries
 from tripmart.session import one_partition_at_a_time, use_utc
 from tripmart.sources.curve import write_along_curve
-from tripmart.sources.sinks import write_clustered, write_month_table
+from tripmart.sources.sinks import cluster_by_month, write_clustered, write_month_table
 
 
 def made_up_facts(spark, n=6000, months=("2024-01", "2024-02"), hot=132):
@@ -132,3 +132,10 @@ def test_stored_clocks_are_plain_numbers(spark, tmp_path):
     assert pq.ParquetFile(file).schema.column(0).physical_type == "INT64"
     assert spark.conf.get("spark.sql.parquet.outputTimestampType") == "INT96"  # for what the user writes
     assert spark.read.parquet(root).collect() == trips.collect()
+
+
+def test_rows_are_compared_by_their_keys_alone(spark):
+    """A hash of whole rows only spreads them over tasks; in the sort it would be worked out at every comparison."""
+    plan = cluster_by_month(made_up_facts(spark, n=5))._jdf.queryExecution().optimizedPlan().toString()
+    sort, shuffle = (next(line for line in plan.splitlines() if word in line) for word in ("Sort [", "Repartition"))
+    assert "xxhash64" in shuffle and "xxhash64" not in sort

@@ -44,9 +44,12 @@ def scan_monthly_files(spark: SparkSession, template: str, window: list[str]) ->
 
 
 def conformed_files(layouts: list[DataFrame], wanted: list[str]) -> DataFrame:
-    """Conformed raw rows of the given months' files, with ``source_file`` and ``file_month``."""
+    """Conformed raw rows of the given months' files, with ``source_file`` and ``file_month``.
+
+    Only well-formed file names are left by then, so the month is cut out of them unchecked.
+    """
     tagged = [df if "file_month" in df.columns
-              else df.withColumn("file_month", months.file_month(F.col("source_file")))
+              else df.withColumn("file_month", months.month_in_name(F.col("source_file")))
               for df in raw_files_of(layouts, wanted)]
     return conform_layouts(tagged, carry=("source_file", "file_month"))
 
